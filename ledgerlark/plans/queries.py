@@ -190,3 +190,23 @@ def changes_missed_by_lookback(spark: SparkSession, tables_dir: str,
 def summary_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = read_tables(spark, tables_dir, "daily_sales_summary", "sales_orders")
     return R.summary_drift(t["daily_sales_summary"], t["sales_orders"])
+
+
+# -- scheduler tick ------------------------------------------------------------------------
+
+def run_all_jobs(spark: SparkSession, tables_dir: str, as_of: Clock | None = None,
+                 store_root: str | None = None) -> DataFrame:
+    """Run one scheduler tick and return the five log rows it appended.
+
+    The rate, summary, overdue, low-stock and cleanup jobs run in that order
+    against a table store seeded from ``tables_dir`` (the seed is never
+    written); each job writes its table before its log row. ``store_root``
+    defaults to a new folder below the session's checkpoint folder.
+    """
+    from ledgerlark.plans.runlog import log_rows, run_tick
+    from ledgerlark.session import work_folder
+    from ledgerlark.sources.store import TableStore
+
+    store = TableStore(spark, store_root or work_folder(spark, "tick"), seed=tables_dir)
+    entries = run_tick(store, clock(spark, as_of))
+    return log_rows(spark, entries)

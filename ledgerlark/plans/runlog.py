@@ -49,12 +49,29 @@ def log_rows(spark: SparkSession, entries: list[LogEntry]) -> DataFrame:
 
 def append_log(store: TableStore, entry: LogEntry) -> None:
     """Append one row to the job log with an id above the current maximum."""
-    logs = store.read("cron_job_logs")
-    next_id = max_id(logs) + 1
+    next_id = max_id(store.read("cron_job_logs")) + 1
     row = log_rows(store.spark, [entry]).select(F.lit(next_id).cast("long").alias("id"), "*")
     store.append("cron_job_logs", row.select(*CRON_JOB_LOGS.columns))
 
 
+def log_job_success(logs: DataFrame, job_name: str, message: str, as_of: Clock) -> DataFrame:
+    """The job log with one ``success`` row appended (id above the maximum)."""
+    return _with_log_row(logs, LogEntry(job_name, to_instant(as_of), "success", message))
+
+
+def log_job_error(logs: DataFrame, job_name: str, error: BaseException | str,
+                  as_of: Clock) -> DataFrame:
+    """The job log with one ``error`` row appended, its message cut to 500 characters."""
+    text = error_text(error) if isinstance(error, BaseException) else str(error)[:MESSAGE_LIMIT]
+    return _with_log_row(logs, LogEntry(job_name, to_instant(as_of), "error", text))
+
+
+def _with_log_row(logs: DataFrame, entry: LogEntry) -> DataFrame:
+    next_id = max_id(logs) + 1
+    row = log_rows(logs.sparkSession, [entry]).select(F.lit(next_id).cast("long").alias("id"), "*")
+    return logs.unionByName(row.select(*CRON_JOB_LOGS.columns))
+
+
 def error_text(exc: BaseException) -> str:
     text = f"{type(exc).__name__}: {exc}".strip() or "".join(traceback.format_exception(exc))
     return text[:MESSAGE_LIMIT]
