@@ -210,3 +210,52 @@ def run_all_jobs(spark: SparkSession, tables_dir: str, as_of: Clock | None = Non
     store = TableStore(spark, store_root or work_folder(spark, "tick"), seed=tables_dir)
     entries = run_tick(store, clock(spark, as_of))
     return log_rows(spark, entries)
+
+
+# -- replays of the schedules -------------------------------------------------------------
+
+def roll_rates_forward(spark: SparkSession, tables_dir: str, as_of: Clock | None = None,
+                       steps: int = 60) -> DataFrame:
+    """Every rate appended by running the rate job once a minute for an hour."""
+    from ledgerlark.plans.replays import roll_rates_forward as roll
+    t = read_tables(spark, tables_dir, "exchange_rates", "rate_adjustments")
+    return roll(t["exchange_rates"], t["rate_adjustments"], clock(spark, as_of), steps)
+
+
+def _at(day, hour: int):
+    import datetime as dt
+    return dt.datetime(day.year, day.month, day.day, hour, tzinfo=dt.timezone.utc)
+
+
+def replay_low_stock_hourly(spark: SparkSession, tables_dir: str,
+                            as_of: Clock | None = None) -> DataFrame:
+    """Alerts raised by the hourly low-stock run over the week before the clock.
+
+    Ticks run on the hour from 01:00 seven days before the clock's date up
+    to the clock.
+    """
+    import datetime as dt
+
+    from ledgerlark.plans.replays import replay_low_stock_hourly as replay
+    now = clock(spark, as_of)
+    first = _at(now.astimezone(dt.timezone.utc).date() - dt.timedelta(days=7), 1)
+    last = now.replace(minute=0, second=0, microsecond=0)
+    t = read_tables(spark, tables_dir, "inventory", "stock_changes", "products", "stock_alerts")
+    return replay(t["inventory"], t["stock_changes"], t["products"], t["stock_alerts"],
+                  first, last)
+
+
+def replay_sales_summary_daily(spark: SparkSession, tables_dir: str,
+                               as_of: Clock | None = None, days: int = 30) -> DataFrame:
+    """The summary left by the nightly 01:00 summary run over the last ``days`` days."""
+    import datetime as dt
+
+    from ledgerlark.plans.replays import replay_sales_summary_daily as replay
+    now = clock(spark, as_of)
+    today = now.astimezone(dt.timezone.utc).date()
+    last = _at(today, 1)
+    if last > now:
+        last -= dt.timedelta(days=1)
+    first = last - dt.timedelta(days=days - 1)
+    t = read_tables(spark, tables_dir, "sales_orders", "order_changes", "daily_sales_summary")
+    return replay(t["sales_orders"], t["order_changes"], t["daily_sales_summary"], first, last)
