@@ -259,3 +259,62 @@ def replay_sales_summary_daily(spark: SparkSession, tables_dir: str,
     first = last - dt.timedelta(days=days - 1)
     t = read_tables(spark, tables_dir, "sales_orders", "order_changes", "daily_sales_summary")
     return replay(t["sales_orders"], t["order_changes"], t["daily_sales_summary"], first, last)
+
+
+# -- streams -----------------------------------------------------------------------------
+
+def _stream_work(spark: SparkSession, purpose: str) -> str:
+    from ledgerlark.session import work_folder
+    return work_folder(spark, purpose)
+
+
+def stream_order_merge(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The order table kept current from the order change feed read as a stream."""
+    from ledgerlark.streaming import jobs as S
+    versions = S.order_versions(spark, tables_dir, work_dir or _stream_work(spark, "order-merge"))
+    versions.run_available()
+    return S.merged_orders(_t(spark, tables_dir, "sales_orders"), versions)
+
+
+def stream_inventory_merge(spark: SparkSession, tables_dir: str,
+                           work_dir: str | None = None) -> DataFrame:
+    """Inventory kept current from the stock change feed read as a stream."""
+    from ledgerlark.streaming import jobs as S
+    levels = S.stock_levels(spark, tables_dir, work_dir or _stream_work(spark, "inventory-merge"))
+    levels.run_available()
+    return S.merged_inventory(_t(spark, tables_dir, "inventory"), levels)
+
+
+def stream_latest_rates(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The current rate of every pair from the rate history read as a stream."""
+    from ledgerlark.streaming import jobs as S
+    rates = S.rate_observations(spark, tables_dir, work_dir or _stream_work(spark, "latest-rates"))
+    rates.run_available()
+    return S.current_rates(rates)
+
+
+def stream_sales_summary(spark: SparkSession, tables_dir: str, as_of: Clock | None = None,
+                         work_dir: str | None = None) -> DataFrame:
+    """The recent days of the summary, kept current as order changes stream in."""
+    from ledgerlark.sources.store import TableStore
+    from ledgerlark.streaming import jobs as S
+    work = work_dir or _stream_work(spark, "sales-summary")
+    versions = S.order_versions(spark, tables_dir, work)
+    versions.run_available()
+    store = TableStore(spark, f"{work}/tables", seed=tables_dir)
+    return S.refresh_sales_summary(store, _t(spark, tables_dir, "sales_orders"), versions,
+                                   clock(spark, as_of))
+
+
+def stream_low_stock_alerts(spark: SparkSession, tables_dir: str, as_of: Clock | None = None,
+                            work_dir: str | None = None) -> DataFrame:
+    """Low positions of the stream-merged inventory and their open-alert cover."""
+    from ledgerlark.sources.store import TableStore
+    from ledgerlark.streaming import jobs as S
+    work = work_dir or _stream_work(spark, "low-stock")
+    levels = S.stock_levels(spark, tables_dir, work)
+    levels.run_available()
+    store = TableStore(spark, f"{work}/tables", seed=tables_dir)
+    t = read_tables(spark, tables_dir, "inventory", "products")
+    return S.refresh_low_stock_alerts(store, t["inventory"], t["products"], levels,
+                                      clock(spark, as_of))
