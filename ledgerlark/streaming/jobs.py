@@ -42,11 +42,16 @@ def stock_levels(spark: SparkSession, feed_dir: str, work_dir: str,
 
 def rate_observations(spark: SparkSession, feed_dir: str, work_dir: str,
                       max_files_per_trigger: int | None = None) -> VersionStream:
-    """The latest observation per pair: greatest fetched_at, then greatest id."""
+    """The latest observation per pair: greatest fetched_at, then greatest id.
+
+    Pairs are few, so the stream keeps per-pair state and emits a pair's row
+    only when its latest observation changes.
+    """
     feed = stream_table(spark, feed_dir, "exchange_rates", max_files_per_trigger)
     return VersionStream(spark, feed, tuple(J.PAIR),
                          (F.unix_micros("fetched_at"), F.col("id")),
-                         f"{work_dir}/latest_rates", f"{work_dir}/latest_rates.checkpoint")
+                         f"{work_dir}/latest_rates", f"{work_dir}/latest_rates.checkpoint",
+                         stateful=True)
 
 
 def merged_orders(orders: DataFrame, versions: VersionStream) -> DataFrame:

@@ -1,18 +1,22 @@
-"""Newest-version-wins state for change feeds read as streams.
+"""Newest-version-wins streams for change feeds.
 
 A feed row is a full new version of a key, ordered by one or two integer
-order columns (a source sequence number, or a time and an id). The stream
-keeps, per key, the greatest order applied so far and emits a row only when
-a batch brings a newer version, so late arrivals and repeated deliveries
-never undo or repeat a change, in any batching.
-
-Each micro-batch is first reduced per input partition to one row per key (a
-stateless ``mapInPandas`` before the shuffle, the streaming counterpart of a
-map-side combine: a key holding a large share of the feed sends one row per
-Arrow batch, not all of its rows). ``applyInPandasWithState`` then compares
-with the stored order and updates it. The emitted versions go to a Parquet
-file sink, whose commit log makes every batch count exactly once, also after
-a restart from the checkpoint; readers take the newest emitted row per key.
+order columns (a source sequence number, or a time and an id). Whatever the
+batching, arrival order or repeated delivery, the current version of a key
+is the emitted row with the greatest order.
+
+Each micro-batch is reduced per Arrow batch to one row per key (a vectorized
+``mapInPandas``, so a key holding a large share of the feed writes one row
+per batch, not all of its rows) and appended to a Parquet file sink, whose
+commit log makes every batch count exactly once, also after a restart from
+the checkpoint. Readers take the newest emitted row per key inside the JVM
+(a per-partition group limit before the shuffle), so a late row never
+undoes a newer one and a replayed batch changes nothing.
+
+With ``stateful=True`` the stream also keeps, per key, the greatest order
+applied so far (``applyInPandasWithState``) and emits a row only when a key's
+current version changes. That costs one Python call per key and batch, so it
+suits feeds with few keys, such as currency pairs.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,11 +52,20 @@ def _newest_in_frame(pdf: pd.DataFrame, keys: list[str], order: list[str]) -> pd
     return ranked.groupby(keys, sort=False, dropna=False).tail(1)
 
 
-def newest_versions(stream: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """A stream of the rows that advance their key's newest version.
+def _top_position(pdf: pd.DataFrame, order: list[str]) -> tuple[int, tuple[int, ...]]:
+    """Row position and order tuple of the greatest order in ``pdf``."""
+    columns = [pdf[c].to_numpy(dtype=np.int64) for c in order]
+    i = int(columns[0].argmax()) if len(columns) == 1 else int(np.lexsort(columns[::-1])[-1])
+    return i, tuple(int(c[i]) for c in columns)
+
+
+def newest_versions(stream: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                    stateful: bool = False) -> DataFrame:
+    """A stream of candidate newest versions per key (see the module docstring).
 
     ``order`` holds one or two integer-valued columns; a row is newer when
-    its order tuple is greater. The result has the input's columns.
+    its order tuple is greater. The result has the input's columns plus the
+    order columns.
     """
     keys = list(keys)
     ordered = _with_order(stream, order)
@@ -64,20 +78,19 @@ def newest_versions(stream: DataFrame, keys: Sequence[str], order: Sequence[Colu
                 yield _newest_in_frame(pdf, keys, order_cols)
 
     reduced = ordered.mapInPandas(reduce_batches, schema)
+    if not stateful:
+        return reduced
     state_schema = T.StructType([T.StructField(c, T.LongType()) for c in order_cols])
 
     def advance(key, frames, state):
-        best = None
+        best, newest = None, None
         for pdf in frames:
             if not len(pdf):
                 continue
-            top = _newest_in_frame(pdf, keys, order_cols)
-            if best is None or tuple(top[order_cols].iloc[0]) > tuple(best[order_cols].iloc[0]):
-                best = top
-        if best is None:
-            return
-        newest = tuple(int(v) for v in best[order_cols].iloc[0])
-        if state.exists and tuple(state.get) >= newest:
+            i, order = _top_position(pdf, order_cols)
+            if newest is None or order > newest:
+                best, newest = pdf.iloc[[i]], order
+        if best is None or (state.exists and tuple(state.get) >= newest):
             return
         state.update(newest)
         yield best
@@ -102,9 +115,10 @@ class VersionStream:
     order: tuple[Column, ...]
     sink: str
     checkpoint: str
+    stateful: bool = False
 
     def run_available(self, timeout_seconds: float | None = None) -> None:
-        versions = newest_versions(self.feed, self.keys, self.order)
+        versions = newest_versions(self.feed, self.keys, self.order, self.stateful)
         query = (versions.writeStream.format("parquet")
                  .option("path", self.sink)
                  .option("checkpointLocation", self.checkpoint)

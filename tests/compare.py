@@ -48,7 +48,7 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
 
 
 def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
-    table = con.execute(sql).to_arrow_table()
+    table = con.sql(sql).to_arrow_table()
     cols = table.column_names
     return cols, normalized(zip(*[table.column(c).to_pylist() for c in cols]))
 
