@@ -24,14 +24,22 @@ def assign_ids(rows: DataFrame, start_after: int, order_by: Sequence[str | Colum
     (one small row per range, broadcast by construction). The result equals a
     global ``row_number`` and does not depend on the input partitioning; rows
     equal in every order column are interchangeable.
+
+    The numbered ranges are checkpointed to the session's checkpoint folder
+    before the offsets are taken, so the input is computed once and the ids
+    cannot change if a lost executor forces a recomputation.
     """
+    from ledgerlark.session import checkpoint_root
+
     spark = rows.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
     ranged = (rows.repartitionByRange(n, *order)
                   .sortWithinPartitions(*order)
                   .withColumn("__range", F.spark_partition_id())
-                  .withColumn("__pos", F.monotonically_increasing_id()))
+                  .withColumn("__pos", F.monotonically_increasing_id())
+                  .checkpoint(eager=True))
     ranged = ranged.withColumn(
         "__local", F.col("__pos") - F.shiftleft(F.col("__range").cast("long"), 33))
     sizes = ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("__size"))

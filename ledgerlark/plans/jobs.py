@@ -3,15 +3,16 @@
 Each job returns a :class:`JobOutput`: the DataFrames it would write (a new
 state of a table, or rows to append), the rows whose count goes into its log
 message, and the result a caller shows. Nothing here reads a clock, writes a
-file or collects table data; :mod:`ledgerlark.plans.runlog` performs the writes
-and keeps the job log.
+table or collects table data (only scalar maxima of ids reach the driver, and
+id assignment checkpoints its numbered rows to the session's checkpoint
+folder); :mod:`ledgerlark.plans.runlog` performs the writes and keeps the log.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlark.functions.clock import (Clock, days_before, instant,
@@ -115,14 +116,19 @@ def recent_daily_totals(orders: DataFrame, as_of: Clock, lookback_days: int = 7)
 
 
 def upsert_summary(summary: DataFrame, daily: DataFrame, as_of: Clock) -> DataFrame:
-    """Upsert per-date measures into the summary; new dates get new ids."""
+    """Upsert per-date measures into the summary; new dates get new ids.
+
+    The summary holds one row per calendar day, so new ids come from a
+    ``row_number`` over the new dates in the same pass as the upsert.
+    """
     source = daily.withColumn("generated_at", instant(as_of))
     merged = upsert(summary, source, ["summary_date"],
                     ["total_orders", "total_revenue", "avg_order_value", "generated_at"])
-    kept = merged.filter(~F.col(INSERTED)).drop(INSERTED)
-    inserted = assign_ids(merged.filter(F.col(INSERTED)).drop(INSERTED),
-                          max_id(summary), ["summary_date"])
-    return kept.unionByName(inserted).select(*DAILY_SALES_SUMMARY.columns)
+    new_dates = Window.partitionBy(F.col(INSERTED)).orderBy("summary_date")
+    new_id = F.lit(max_id(summary)) + F.row_number().over(new_dates)
+    return merged.withColumn("id", F.when(F.col(INSERTED), new_id.cast("long"))
+                                    .otherwise(F.col("id"))) \
+                 .select(*DAILY_SALES_SUMMARY.columns)
 
 
 def daily_sales_summary(orders: DataFrame, summary: DataFrame, as_of: Clock,
