@@ -22,6 +22,7 @@ from ledgerlark.operators.ids import assign_ids, max_id
 from ledgerlark.operators.latest import latest_observation
 from ledgerlark.operators.mutations import (CHANGED, INSERTED, delete_expired,
                                             update_where, upsert)
+from ledgerlark.operators.quality import apply_defaults
 from ledgerlark.operators.relational import (daily_rollup, stock_positions,
                                              suppress_existing)
 from ledgerlark.sources.schemas import (DAILY_SALES_SUMMARY, EXCHANGE_RATES,
@@ -88,9 +89,13 @@ def next_rates(rates: DataFrame, adjustments: DataFrame) -> DataFrame:
 
 
 def update_exchange_rates(rates: DataFrame, adjustments: DataFrame, as_of: Clock) -> JobOutput:
-    """Append one new rate per pair, stamped with the run time, above the max id."""
-    stepped = next_rates(rates, adjustments).withColumn("fetched_at", instant(as_of))
-    new = assign_ids(stepped, max_id(rates), PAIR).select(*EXCHANGE_RATES.columns)
+    """Append one new rate per pair, stamped with the run time, above the max id.
+
+    ``fetched_at`` is omitted from the new rows and takes its default, the
+    run time, as in an insert with a partial column list.
+    """
+    stepped = apply_defaults(next_rates(rates, adjustments), EXCHANGE_RATES, as_of)
+    new = assign_ids(stepped.drop("id"), max_id(rates), PAIR).select(*EXCHANGE_RATES.columns)
     return JobOutput(RATES_JOB, new, [Write("exchange_rates", new, "append", "*")],
                      RATES_MESSAGE)
 
@@ -172,9 +177,10 @@ def new_low_stock_alerts(inventory: DataFrame, products: DataFrame, alerts: Data
     """New alerts, one per raising stock row, before ids are given."""
     low = low_positions(inventory, products)
     raising = suppress_existing(low, alerts, ["product_id", "warehouse"], open_alert_filter())
-    return raising.select(
-        "product_id", "warehouse", F.col("quantity").alias("current_qty"), "reorder_level",
-        F.lit("open").alias("alert_status"), instant(as_of).alias("created_at"))
+    rows = raising.select("product_id", "warehouse", F.col("quantity").alias("current_qty"),
+                          "reorder_level")
+    # alert_status and created_at are omitted and take their defaults: 'open' and the run time.
+    return apply_defaults(rows, STOCK_ALERTS, as_of).drop("id")
 
 
 def check_low_stock(inventory: DataFrame, products: DataFrame, alerts: DataFrame,
