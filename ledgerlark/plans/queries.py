@@ -318,3 +318,22 @@ def stream_low_stock_alerts(spark: SparkSession, tables_dir: str, as_of: Clock |
     t = read_tables(spark, tables_dir, "inventory", "products")
     return S.refresh_low_stock_alerts(store, t["inventory"], t["products"], levels,
                                       clock(spark, as_of))
+
+
+# -- further monitoring ---------------------------------------------------------------------
+
+def stale_rate_pairs(spark: SparkSession, tables_dir: str, as_of: Clock | None = None) -> DataFrame:
+    """Pairs whose latest rate is more than a day old at the clock."""
+    return R.stale_rate_pairs(_t(spark, tables_dir, "exchange_rates"), clock(spark, as_of))
+
+
+def open_alert_backlog(spark: SparkSession, tables_dir: str, as_of: Clock | None = None) -> DataFrame:
+    """Open alerts per warehouse, their age, and how many positions are still low."""
+    t = read_tables(spark, tables_dir, "stock_alerts", "inventory", "products")
+    return R.open_alert_backlog(t["stock_alerts"], t["inventory"], t["products"],
+                                clock(spark, as_of))
+
+
+def overdue_aging(spark: SparkSession, tables_dir: str, as_of: Clock | None = None) -> DataFrame:
+    """Overdue invoices after the overdue run, by days past due."""
+    return R.overdue_aging(_t(spark, tables_dir, "invoices"), clock(spark, as_of))

@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlark.functions.clock import Clock, days_before, midnight_days_before_today
+from ledgerlark.functions.clock import (Clock, days_before, instant,
+                                        midnight_days_before_today, today)
 from ledgerlark.functions.money import mean_half_up
 from ledgerlark.operators.latest import latest_observation, newest_by_seq
-from ledgerlark.operators.relational import daily_rollup, most_recent
+from ledgerlark.operators.relational import broadcast_if_small, daily_rollup, most_recent
 from ledgerlark.plans.jobs import PAIR, counted_orders, low_positions, open_alert_filter
 
 
+#: Largest list of summary dates broadcast to the order scan (one row per day).
+DATE_LIST_LIMIT = 100_000
+
+
 # -- latest rows ----------------------------------------------------------------
 
 def recent_run_details(runs: DataFrame, n: int = 10) -> DataFrame:
@@ -111,10 +116,12 @@ def summary_drift(summary: DataFrame, orders: DataFrame) -> DataFrame:
     """Stored summary rows whose measures differ from the orders of their date.
 
     Only the stored dates are recomputed: the orders are first reduced to the
-    dates present in the summary (a semi-join the planner can broadcast, as
-    the summary holds one row per calendar day).
+    dates present in the summary. The summary holds one row per calendar
+    day, so the date list is broadcast after a size check; a busy date then
+    never becomes one hot partition of a shuffle join.
     """
     dates = summary.select(F.col("summary_date").alias("__d")).distinct()
+    dates, _ = broadcast_if_small(dates, DATE_LIST_LIMIT)
     counted = counted_orders(orders)
     on_dates = counted.join(dates, F.to_date("order_date") == F.col("__d"), "left_semi")
     actual = daily_rollup(on_dates, "order_date", "total_amount")
@@ -136,6 +143,70 @@ def summary_drift(summary: DataFrame, orders: DataFrame) -> DataFrame:
     return out.filter(differs)
 
 
+def stale_rate_pairs(rates: DataFrame, as_of: Clock, max_age_hours: int = 24) -> DataFrame:
+    """Pairs whose latest observation is older than ``max_age_hours`` at the clock.
+
+    A pair stops updating when its feed dies; the rate job keeps copying its
+    last rate forward, and after the 30-day trim the pair disappears. This
+    report catches it first: pair, last observation, its age in hours, and
+    the pair's stored rows.
+    """
+    per_pair = rates.groupBy(*PAIR).agg(F.max("fetched_at").alias("last_fetched_at"),
+                                        F.count(F.lit(1)).alias("rows"))
+    age = (F.unix_micros(instant(as_of)) - F.unix_micros("last_fetched_at")) / 3.6e9
+    return per_pair.filter(F.col("last_fetched_at") < days_before_hours(as_of, max_age_hours)) \
+        .select(*PAIR, "last_fetched_at", age.alias("age_hours"), "rows")
+
+
+def days_before_hours(as_of: Clock, hours: int):
+    return instant(as_of) - F.make_dt_interval(hours=F.lit(hours))
+
+
+def open_alert_backlog(alerts: DataFrame, inventory: DataFrame, products: DataFrame,
+                       as_of: Clock) -> DataFrame:
+    """Open alerts per warehouse: how many, how old, and how many are still low.
+
+    No job resolves an alert, so open alerts pile up. Each open alert (status
+    exactly 'open') is matched to its position's current stock rows; it is
+    still low when any of them is low now. Output per warehouse: open alerts,
+    still low, oldest and newest creation time, and the mean age in hours.
+    """
+    open_alerts = alerts.filter(open_alert_filter())
+    low_now = low_positions(inventory, products).select("product_id", "warehouse").distinct() \
+        .withColumn("__low", F.lit(True))
+    joined = open_alerts.join(low_now, ["product_id", "warehouse"], "left")
+    age = (F.unix_micros(instant(as_of)) - F.unix_micros("created_at")) / 3.6e9
+    return joined.groupBy("warehouse").agg(
+        F.count(F.lit(1)).alias("open_alerts"),
+        F.count(F.when(F.col("__low"), 1)).alias("still_low"),
+        F.min("created_at").alias("oldest_created_at"),
+        F.max("created_at").alias("newest_created_at"),
+        F.avg(age).alias("mean_age_hours"))
+
+
+AGING_BUCKETS = ((1, 30, "1-30"), (31, 60, "31-60"), (61, 90, "61-90"))
+
+
+def overdue_aging(invoices: DataFrame, as_of: Clock) -> DataFrame:
+    """Overdue invoices once the overdue job has run, by days past due.
+
+    Buckets are 1-30, 31-60, 61-90 and over 90 days past the due date at
+    the clock's date. Output per bucket: invoices and their total amount.
+    """
+    from ledgerlark.plans.jobs import mark_overdue
+
+    overdue = mark_overdue(invoices, as_of).filter(F.col("status") == "overdue") \
+        .filter(F.col("due_date").isNotNull())
+    days = F.datediff(today(as_of), F.col("due_date"))
+    bucket = F.lit("over 90")
+    for low, high, label in reversed(AGING_BUCKETS):
+        bucket = F.when(days.between(low, high), F.lit(label)).otherwise(bucket)
+    bucket = F.when(days < 1, F.lit("not yet due")).otherwise(bucket)
+    return overdue.groupBy(bucket.alias("days_past_due")).agg(
+        F.count(F.lit(1)).alias("invoices"),
+        F.sum("amount").cast("decimal(18,2)").alias("total_amount"))
+
+
 RUN_TO_LOG_NAME = "job_"
 
 

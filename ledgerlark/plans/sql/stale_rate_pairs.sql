@@ -1,0 +1,6 @@
+-- Pairs whose latest observation is older than 24 hours at 2026-07-01 12:00 UTC.
+SELECT base_currency, quote_currency, max(fetched_at) AS last_fetched_at,
+       (epoch_us(TIMESTAMPTZ '2026-07-01 12:00:00+00') - epoch_us(max(fetched_at))) / 3.6e9 AS age_hours,
+       count(*) AS rows
+FROM exchange_rates GROUP BY base_currency, quote_currency
+HAVING max(fetched_at) < TIMESTAMPTZ '2026-06-30 12:00:00+00'
