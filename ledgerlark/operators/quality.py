@@ -1,7 +1,7 @@
 """The schema's rules as table-level Spark checks.
 
-The database enforced these on every write; Parquet enforces none of them,
-so they run as jobs before a table is published. Each check returns one row
+Parquet files enforce none of the schema's rules, so they run as jobs before
+a table is published. Each check returns one row
 per violation; the row-local rules (nulls, lengths, overflow, domains) are
 evaluated together in a single scan per table, and the two rules that need
 other rows (uniqueness, foreign keys) aggregate before they shuffle.

@@ -1,7 +1,7 @@
 """Declared tables: Spark schema plus the schema's rules, kept as plain data.
 
 Every scan, check, default and write in the package is driven by these specs,
-so a table's contract is stated in exactly one place.
+so a table's rules are stated in exactly one place.
 """
 
 from __future__ import annotations
@@ -193,7 +193,7 @@ JOB_RUN_DETAILS = TableSpec(
     sort_by=("start_time",),
 )
 
-#: The eight tables whose rules the database enforced; parents come first.
+#: The eight tables that carry schema rules; parents come first.
 SCHEMA_TABLES: tuple[TableSpec, ...] = (
     PRODUCTS, SALES_ORDERS, INVENTORY, STOCK_ALERTS, INVOICES, EXCHANGE_RATES,
     DAILY_SALES_SUMMARY, CRON_JOB_LOGS,
