@@ -46,7 +46,7 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
     ids and defaults, see ``__inserted``); all other target rows stay as they
     are. Values are picked by a match marker, not ``coalesce``, so a null in
     the source overwrites. A source holding a key twice fails the query, as
-    the database refuses to change one row twice in one statement.
+    one statement must never change a row twice.
     """
     src_cols = [c for c in source.columns if c not in keys]
     renamed = {c: f"__src_{c}" for c in src_cols}
