@@ -108,6 +108,22 @@ class TableStore:
             self._fs.create(self._Path(path, "_SUCCESS"), False).close()
         return staged
 
+    def replace_at(self, table: str, version: int, df: DataFrame) -> tuple[str, bool]:
+        """Write ``df`` as exactly ``version`` of ``table`` unless it is committed.
+
+        Returns the path and whether it was written. A caller that derives
+        the version from its input (a stream's batch id) makes a repeated
+        call a no-op, so a replayed batch changes nothing.
+        """
+        path = self.version_path(table, version)
+        if version in self.versions(table):
+            return path, False
+        if self._fs.exists(self._Path(path)):
+            raise FileExistsError(f"{path} holds an unfinished write; it is left for inspection")
+        self._write(df, spec_for(table), path, "errorifexists", mark=False)
+        self._fs.create(self._Path(path, "_SUCCESS"), False).close()
+        return path, True
+
     def append(self, table: str, rows: DataFrame) -> str:
         """Add ``rows`` to the current version of ``table``."""
         spec = spec_for(table)

@@ -66,17 +66,28 @@ def current_rates(rates: VersionStream) -> DataFrame:
     return rates.latest().select(*J.PAIR, "id", "rate", "fetched_at")
 
 
+def _batch_version(stream: VersionStream) -> int | None:
+    """Store version that reflects the stream up to its last committed batch."""
+    batch = stream.last_committed_batch()
+    return None if batch is None else batch + 2   # version 1 is the state before any batch
+
+
 def refresh_sales_summary(store: TableStore, orders: DataFrame, versions: VersionStream,
                           as_of: Clock) -> DataFrame:
     """Upsert the recent days from the merged orders into the store's summary.
 
-    Returns the upserted rows: one per date of the window with a counted
-    order, measured over the current order state.
+    The new summary is written as the store version of the stream's last
+    committed batch; if that version exists (a replayed run) nothing is
+    written. Returns the window's rows: one per date with a counted order,
+    measured over the current order state.
     """
     current = merged_orders(orders, versions)
     totals = J.recent_daily_totals(current, as_of)
-    store.replace("daily_sales_summary",
-                  J.upsert_summary(store.read("daily_sales_summary"), totals, as_of))
+    version = _batch_version(versions)
+    if version is not None:
+        summary = store.read("daily_sales_summary")
+        store.replace_at("daily_sales_summary", version,
+                         J.upsert_summary(summary, totals, as_of))
     return totals.withColumn("generated_at", instant(as_of))
 
 
@@ -84,11 +95,15 @@ def refresh_low_stock_alerts(store: TableStore, inventory: DataFrame, products:
                              levels: VersionStream, as_of: Clock) -> DataFrame:
     """Open alerts for low positions of the merged inventory without repeats.
 
-    Returns the low positions with whether an open alert covers them after
-    the new alerts are appended to the store's alerts.
+    Alerts already open block new ones. The alert table with the new alerts
+    is written as the store version of the stream's last committed batch, so
+    a replayed run adds no alert. Returns the low positions and whether an
+    open alert covers them afterwards.
     """
     current = merged_inventory(inventory, levels)
-    alerts = store.read("stock_alerts")
-    new = J.check_low_stock(current, products, alerts, as_of).result
-    store.append("stock_alerts", new)
+    version = _batch_version(levels)
+    if version is not None:
+        alerts = store.read("stock_alerts")
+        new = J.check_low_stock(current, products, alerts, as_of).result
+        store.replace_at("stock_alerts", version, alerts.unionByName(new))
     return low_stock_positions(current, products, store.read("stock_alerts"))

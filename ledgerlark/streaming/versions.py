@@ -136,6 +136,17 @@ class VersionStream:
         if query.exception() is not None:
             raise query.exception()
 
+    def last_committed_batch(self) -> int | None:
+        """Id of the last micro-batch whose output is committed, from the checkpoint."""
+        jvm = self.spark.sparkContext._jvm
+        commits = jvm.org.apache.hadoop.fs.Path(f"{self.checkpoint}/commits")
+        fs = commits.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(commits):
+            return None
+        ids = [int(st.getPath().getName()) for st in fs.listStatus(commits)
+               if st.getPath().getName().isdigit()]
+        return max(ids) if ids else None
+
     def emitted(self) -> DataFrame:
         """Every committed version row, order columns included."""
         schema = _with_order(self.feed, self.order).schema

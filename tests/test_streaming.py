@@ -5,8 +5,10 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlark.plans import merges as M
+from ledgerlark.plans import jobs as J
 from ledgerlark.plans.jobs import latest_rates
 from ledgerlark.sources.scan import read_table
 from ledgerlark.streaming import jobs as S
@@ -76,3 +78,48 @@ def test_stream_merge_equals_batch_merge(spark, odd):
     streamed = S.merged_inventory(inventory, levels)
     batch = M.merge_stock_changes(inventory, read_table(spark, odd, "stock_changes"))
     assert spark_rows(streamed) == spark_rows(batch)
+
+
+def test_summary_refresh_per_run_and_replay(spark, odd):
+    from ledgerlark.sources.store import TableStore
+    feed, parts = split_feed(odd, "order_changes", 3)
+    work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    store = TableStore(spark, os.path.join(work, "tables"), seed=odd)
+    orders = read_table(spark, odd, "sales_orders")
+    as_of = "2026-07-01 12:00:00+00:00"
+    for i, part in enumerate(parts):
+        deliver(feed, "order_changes", i, part)
+        versions = S.order_versions(spark, feed, work, max_files_per_trigger=1)
+        versions.run_available()
+        S.refresh_sales_summary(store, orders, versions, as_of)
+    written = store.versions("daily_sales_summary")
+    assert written == [2, 3, 4]                      # one version per committed batch
+    again = S.order_versions(spark, feed, work)
+    again.run_available()
+    S.refresh_sales_summary(store, orders, again, as_of)
+    assert store.versions("daily_sales_summary") == written
+    batch = J.daily_sales_summary(M.merge_order_changes(orders, read_table(spark, odd, "order_changes")),
+                                  read_table(spark, odd, "daily_sales_summary"), as_of).result
+    assert spark_rows(store.read("daily_sales_summary").drop("id")) == spark_rows(batch.drop("id"))
+
+
+def test_alert_refresh_covers_every_low_row(spark, odd):
+    from ledgerlark.sources.store import TableStore
+    feed, parts = split_feed(odd, "stock_changes", 2)
+    work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    store = TableStore(spark, os.path.join(work, "tables"), seed=odd)
+    inventory = read_table(spark, odd, "inventory")
+    products = read_table(spark, odd, "products")
+    for i, part in enumerate(parts):
+        deliver(feed, "stock_changes", i, part)
+        levels = S.stock_levels(spark, feed, work)
+        levels.run_available()
+        out = S.refresh_low_stock_alerts(store, inventory, products, levels, "2026-07-01 12:00:00")
+    assert out.filter(~F.col("has_open_alert")).count() == 0
+    before = store.read("stock_alerts").count()
+    replay = S.stock_levels(spark, feed, work)
+    replay.run_available()
+    S.refresh_low_stock_alerts(store, inventory, products, replay, "2026-07-01 12:00:00")
+    assert store.read("stock_alerts").count() == before
+    alerts = store.read("stock_alerts")
+    assert alerts.select("id").distinct().count() == alerts.count()
