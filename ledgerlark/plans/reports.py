@@ -239,8 +239,9 @@ def swallowed_errors(runs: DataFrame, logs: DataFrame) -> DataFrame:
         F.lit(None).cast(r.schema["run"].dataType).alias("run"),
         F.struct("id", "run_at", "message").alias("err"))
     events = r.unionByName(e).withColumn("day", F.to_date("t"))
-    # Runs sort before errors at the same instant: a run starting then counts.
-    order = [F.col("t"), F.col("err").isNotNull()]
+    # Runs sort before errors at the same instant (a run starting then counts),
+    # and runs starting together by runid, so the greater runid is carried.
+    order = [F.col("t"), F.col("err").isNotNull(), F.col("run.runid")]
     within = Window.partitionBy("job_name", "day").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     carried = events.withColumn("same_day_run", F.last("run", ignorenulls=True).over(within))
