@@ -183,21 +183,51 @@ def apply_defaults(rows: DataFrame, spec: TableSpec, as_of: Clock) -> DataFrame:
 
 # -- all rules --------------------------------------------------------------------------------
 
+def row_local_violations(raw: DataFrame, spec: TableSpec) -> DataFrame:
+    """All row-local violations of one table in a single scan.
+
+    One row per violating row, rule and column (and value, for domains):
+    ``table_name, rule, column_name, row_id, value``. Nulls, lengths and
+    overflow are judged on the values as stored, so an overflowing number
+    counts as overflow, not as a null.
+    """
+    stored = {f.name: f.dataType for f in raw.schema.fields}
+
+    def hit(rule: str, column: str, cond, value=None):
+        return F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name"),
+                                     (value if value is not None else F.lit(None).cast("string"))
+                                     .alias("value")))
+
+    hits = []
+    for c in spec.required:
+        hits.append(hit("not_null", c, F.col(c).isNull()))
+    for c, limit in spec.lengths.items():
+        hits.append(hit("length", c, F.char_length(F.col(c)) > limit))
+    for field in spec.schema.fields:
+        fits = _fits(field.name, stored[field.name], field.dataType)
+        if fits is not None:
+            hits.append(hit("overflow", field.name, ~fits))
+    for c, allowed in spec.domains.items():
+        hits.append(hit("domain", c, F.col(c).isNotNull() & ~F.col(c).isin(*allowed),
+                        F.col(c).cast("string")))
+    out = _explode_hits(raw, spec, hits).distinct()
+    return out.select(F.lit(spec.name).alias("table_name"), "rule", "column_name", "row_id",
+                      "value")
+
+
 def violation_counts(raw: DataFrame, spec: TableSpec,
                      parents: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name, rule, violations`` for one table, absent rules omitted.
 
-    The row-local rules share one scan of ``raw``; the typed view used by
-    the other rules is ``raw`` cast to the declared types.
+    The row-local rules share one scan of ``raw``; uniqueness and foreign
+    keys run on ``raw`` cast to the declared types.
     """
     typed = conform_types(raw, spec)
     parts = [
-        check_types(raw, spec).select("table_name", "rule"),
-        check_not_null(typed, spec).select("table_name", F.lit("not_null").alias("rule")),
+        row_local_violations(raw, spec).select("table_name", "rule"),
         check_unique(typed, spec).select("table_name", F.lit("unique").alias("rule")),
         check_foreign_keys(typed, spec, parents).select("table_name",
                                                          F.lit("foreign_key").alias("rule")),
-        check_domain(typed, spec).select("table_name", F.lit("domain").alias("rule")),
     ]
     return reduce(DataFrame.unionByName, parts).groupBy("table_name", "rule").agg(
         F.count(F.lit(1)).alias("violations"))
