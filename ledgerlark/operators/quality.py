@@ -119,19 +119,19 @@ def check_unique(df: DataFrame, spec: TableSpec) -> DataFrame:
 
     Values compare exactly; rows with a null in the key are skipped. Output:
     ``table_name, key_columns, key_value, rows`` with composite values joined
-    by '|' and dates as yyyy-MM-dd. All keys of a table share one scan and
-    one aggregation; partial counts collapse hot keys before the shuffle.
+    by '|' and dates as yyyy-MM-dd. Each key is counted on its typed columns
+    (fixed-width hashing, partial counts before the shuffle, so a hot key
+    collapses map-side); only the repeated values are turned into text.
     """
-    entries = []
+    outs = []
     for key in (spec.key, *spec.unique):
         present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
+        counts = df.filter(present).groupBy(*key).agg(F.count(F.lit(1)).alias("rows"))
         value = F.concat_ws("|", *[F.col(c).cast("string") for c in key])
-        entries.append(F.when(present, F.struct(F.lit(",".join(key)).alias("key_columns"),
-                                                value.alias("key_value"))))
-    keyed = df.select(F.explode(F.array_compact(F.array(*entries))).alias("k")).select("k.*")
-    counts = keyed.groupBy("key_columns", "key_value").agg(F.count(F.lit(1)).alias("rows"))
-    return counts.filter(F.col("rows") > 1).select(
-        F.lit(spec.name).alias("table_name"), "key_columns", "key_value", "rows")
+        outs.append(counts.filter(F.col("rows") > 1).select(
+            F.lit(spec.name).alias("table_name"), F.lit(",".join(key)).alias("key_columns"),
+            value.alias("key_value"), "rows"))
+    return reduce(DataFrame.unionByName, outs)
 
 
 def check_foreign_keys(child: DataFrame, spec: TableSpec,

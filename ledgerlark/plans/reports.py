@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerlark.functions.clock import (Clock, days_before, instant,
                                         midnight_days_before_today, today)
-from ledgerlark.functions.money import mean_half_up
 from ledgerlark.operators.latest import latest_observation, newest_by_seq
 from ledgerlark.operators.relational import broadcast_if_small, daily_rollup, most_recent
 from ledgerlark.plans.jobs import PAIR, counted_orders, low_positions, open_alert_filter
@@ -268,11 +267,3 @@ def swallowed_errors(runs: DataFrame, logs: DataFrame) -> DataFrame:
         F.col("err.message").alias("error_message"),
         ((F.unix_micros(F.col("err.run_at")) - F.unix_micros(F.col("run.start_time"))) / 1e6)
         .alias("seconds_after_start"))
-
-
-__all__ = [
-    "recent_run_details", "recent_job_logs", "recent_exchange_rates", "job_last_runs",
-    "job_status_counts", "run_durations", "overdue_invoices", "low_stock_positions",
-    "daily_order_rollup", "pairs_lost_by_cleanup", "changes_missed_by_lookback",
-    "summary_drift", "swallowed_errors", "mean_half_up",
-]
