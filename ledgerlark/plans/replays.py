@@ -17,15 +17,10 @@ from pyspark.sql import functions as F
 
 from ledgerlark.functions.clock import Clock, to_instant
 from ledgerlark.functions.money import mean_half_up, round_half_up
-from ledgerlark.operators.relational import broadcast_if_small
 from ledgerlark.plans.jobs import PAIR, latest_rates
 
 MICROS = {"minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_000}
 
-#: Largest per-date table marked for broadcast; one row per calendar day.
-DATE_TABLE_LIMIT = 100_000
-
-
 def tick_index(ts_col, first: dt.datetime, last: dt.datetime, unit: str):
     """Index of the first tick at or after ``ts`` (0 for times before the first
     tick); null for times after the last tick, which no tick sees."""
@@ -198,21 +193,45 @@ def replay_sales_summary_daily(orders: DataFrame, changes: DataFrame, summary: D
                     F.datediff(F.col("summary_date"), F.lit(first_day)) + lookback_days)
     counted = counted.withColumn("reach", reach).filter(
         (F.col("reach") >= 0) & (F.col("from_tick") <= F.col("reach")))
-    last_tick_of = counted.groupBy("summary_date").agg(
-        F.max(F.least(F.col("to_tick") - 1, F.col("reach"))).alias("at"))
-    last_tick_of, _ = broadcast_if_small(last_tick_of, DATE_TABLE_LIMIT)
-    at = counted.join(last_tick_of, "summary_date").filter(
-        (F.col("from_tick") <= F.col("at")) & (F.col("at") < F.col("to_tick")))
-    measures = at.groupBy("summary_date", "at").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("total")) \
-        .select("summary_date", F.col("n").cast("int").alias("total_orders"),
-                F.col("total").cast("decimal(16,2)").alias("total_revenue"),
-                mean_half_up(F.col("total"), F.col("n")).alias("avg_order_value"),
-                tick_time("at", first, "day").alias("generated_at"))
-    kept = summary.join(measures.select("summary_date"), "summary_date", "left_anti") \
-        .select("summary_date", "total_orders", "total_revenue", "avg_order_value",
-                "generated_at")
-    return kept.unionByName(measures)
+    # A difference array per date: +1 and +amount where a counted version
+    # starts, -1 and -amount where it ends within the date's reach. After a
+    # partial aggregation there is at most one row per date and tick.
+    start = F.struct(F.col("from_tick").alias("tick"), F.lit(1).alias("dn"),
+                     F.col("total_amount").alias("damount"))
+    end = F.struct(F.col("to_tick").alias("tick"), F.lit(-1).alias("dn"),
+                   (-F.col("total_amount")).alias("damount"))
+    events = F.when(F.col("to_tick") <= F.col("reach"), F.array(start, end)) \
+        .otherwise(F.array(start))
+    deltas = counted.select("summary_date", "reach", F.explode(events).alias("e")) \
+        .groupBy("summary_date", "reach", F.col("e.tick").alias("tick")) \
+        .agg(F.sum("e.dn").alias("dn"), F.sum("e.damount").alias("damount"))
+    by_tick = Window.partitionBy("summary_date").orderBy("tick")
+    running = by_tick.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    segments = deltas.select(
+        "summary_date", "reach", "tick",
+        F.sum("dn").over(running).alias("n"), F.sum("damount").over(running).alias("total"),
+        F.lead("tick").over(by_tick).alias("next_tick"))
+    # Each segment holds from its tick up to the next event; the date's last
+    # upsert is the latest tick, within reach, of a segment with orders.
+    segments = segments.filter(F.col("n") > 0).withColumn(
+        "at", F.least(F.coalesce(F.col("next_tick"), F.col("reach") + 1) - 1, F.col("reach")))
+    last_upsert = segments.groupBy("summary_date").agg(
+        F.max(F.struct("at", "n", "total")).alias("u"))
+    measures = last_upsert.select(
+        "summary_date", F.col("u.n").cast("int").alias("total_orders"),
+        F.col("u.total").cast("decimal(16,2)").alias("total_revenue"),
+        mean_half_up(F.col("u.total"), F.col("u.n")).alias("avg_order_value"),
+        tick_time("u.at", first, "day").alias("generated_at"))
+    # One outer join keeps stored dates never upserted and takes the
+    # measures of upserted ones, so the measures are computed once.
+    stored = summary.select("summary_date", *[F.col(c).alias(f"__stored_{c}") for c in MEASURES])
+    joined = stored.join(measures.withColumn("__upserted", F.lit(True)), "summary_date", "full_outer")
+    upserted = F.coalesce(F.col("__upserted"), F.lit(False))
+    return joined.select("summary_date", *[
+        F.when(upserted, F.col(c)).otherwise(F.col(f"__stored_{c}")).alias(c) for c in MEASURES])
+
+
+MEASURES = ("total_orders", "total_revenue", "avg_order_value", "generated_at")
 
 
 __all__ = ["roll_rates_forward", "replay_low_stock_hourly", "replay_sales_summary_daily",
