@@ -104,14 +104,15 @@ def replay_low_stock_hourly(inventory: DataFrame, changes: DataFrame, products:
         Window.unboundedPreceding, Window.currentRow)
     states = per_tick.withColumn("state", F.max("best").over(so_far)) \
                      .select(*POSITION, "tick", F.col("state.quantity").alias("quantity"))
-    low_state = states.join(levels, "product_id") \
-        .filter((F.col("quantity") <= F.col("reorder_level")) & F.col("is_active"))
-    first_low = low_state.groupBy(*POSITION).agg(
-        F.min(F.struct("tick", "quantity", "reorder_level")).alias("hit")) \
-        .select(*POSITION, F.col("hit.tick").alias("tick"),
-                F.col("hit.quantity").alias("quantity"),
-                F.col("hit.reorder_level").alias("reorder_level"))
-    first_seen = per_tick.groupBy(*POSITION).agg(F.min("tick").alias("first_change"))
+    # One pass per position: its first visible change, and its first low state.
+    is_low = (F.col("quantity") <= F.col("reorder_level")) & F.col("is_active")
+    per_position = states.join(levels, "product_id", "left").groupBy(*POSITION).agg(
+        F.min("tick").alias("first_change"),
+        F.min(F.when(is_low, F.struct("tick", "quantity", "reorder_level"))).alias("hit"))
+    first_seen = per_position.select(*POSITION, "first_change")
+    first_low = per_position.filter(F.col("hit").isNotNull()).select(
+        *POSITION, F.col("hit.tick").alias("tick"), F.col("hit.quantity").alias("quantity"),
+        F.col("hit.reorder_level").alias("reorder_level"))
 
     stored = inventory.select("id", *POSITION, "quantity").join(levels, "product_id")
     stored = stored.join(first_seen, POSITION, "left")
