@@ -77,10 +77,12 @@ def purge_run_details(spark: SparkSession, tables_dir: str, as_of: Clock | None
 
 
 def trim_job_logs(spark: SparkSession, tables_dir: str, as_of: Clock | None = None) -> DataFrame:
+    """The job log without rows older than the seven-day retention (null run times kept)."""
     return J.trim_job_logs(_t(spark, tables_dir, "cron_job_logs"), clock(spark, as_of))
 
 
 def trim_rate_history(spark: SparkSession, tables_dir: str, as_of: Clock | None = None) -> DataFrame:
+    """The rate history without rows older than the thirty-day retention; no pair is spared."""
     return J.trim_rate_history(_t(spark, tables_dir, "exchange_rates"), clock(spark, as_of))
 
 
@@ -92,28 +94,34 @@ def scan_sales_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- merges and latest rows ----------------------------------------------------------------
 
 def merge_order_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order table after the newest change of each order (greatest seq) is applied."""
     t = read_tables(spark, tables_dir, "sales_orders", "order_changes")
     return M.merge_order_changes(t["sales_orders"], t["order_changes"])
 
 
 def merge_stock_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inventory after the newest level of each product and warehouse is applied."""
     t = read_tables(spark, tables_dir, "inventory", "stock_changes")
     return M.merge_stock_changes(t["inventory"], t["stock_changes"])
 
 
 def latest_rate_per_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each currency pair's latest observation (greatest fetched_at, then id)."""
     return J.latest_rates(_t(spark, tables_dir, "exchange_rates"))
 
 
 def latest_order_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest change per order from the order change feed."""
     return M.latest_order_changes(_t(spark, tables_dir, "order_changes"))
 
 
 def latest_stock_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest level per product and warehouse from the stock change feed."""
     return M.latest_stock_levels(_t(spark, tables_dir, "stock_changes"))
 
 
 def stock_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stock row next to its product's reorder level and active flag."""
     from ledgerlark.operators.relational import stock_positions as positions
     t = read_tables(spark, tables_dir, "inventory", "products")
     return positions(t["inventory"], t["products"]).select(
@@ -121,73 +129,89 @@ def stock_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def low_stock_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Low stock rows of active products and whether an open alert covers them."""
     t = read_tables(spark, tables_dir, "inventory", "products", "stock_alerts")
     return R.low_stock_positions(t["inventory"], t["products"], t["stock_alerts"])
 
 
 def daily_order_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order count, revenue and average per order date, over every date."""
     return R.daily_order_rollup(_t(spark, tables_dir, "sales_orders"))
 
 
 # -- reports -------------------------------------------------------------------------------
 
 def recent_run_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scheduler's ten latest runs, to see whether jobs fire and how they end."""
     return R.recent_run_details(_t(spark, tables_dir, "job_run_details"))
 
 
 def recent_job_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten latest rows of the job log."""
     return R.recent_job_logs(_t(spark, tables_dir, "cron_job_logs"))
 
 
 def recent_exchange_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight latest rate observations overall."""
     return R.recent_exchange_rates(_t(spark, tables_dir, "exchange_rates"))
 
 
 def overdue_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices whose stored status is exactly 'overdue'."""
     return R.overdue_invoices(_t(spark, tables_dir, "invoices"))
 
 
 def list_stock_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stock alert as stored, open and resolved."""
     return _t(spark, tables_dir, "stock_alerts")
 
 
 def list_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily sales summary as stored."""
     return _t(spark, tables_dir, "daily_sales_summary")
 
 
 def job_last_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each job's latest log row, to see at a glance whether it still fires."""
     return R.job_last_runs(_t(spark, tables_dir, "cron_job_logs"))
 
 
 def job_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log rows per job and status with first and last run time."""
     return R.job_status_counts(_t(spark, tables_dir, "cron_job_logs"))
 
 
 def run_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per scheduled job: runs, failures, unfinished runs and run times."""
     return R.run_durations(_t(spark, tables_dir, "job_run_details"))
 
 
 def swallowed_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors the jobs logged during runs the scheduler recorded as succeeded."""
     t = read_tables(spark, tables_dir, "job_run_details", "cron_job_logs")
     return R.swallowed_errors(t["job_run_details"], t["cron_job_logs"])
 
 
 def overdue_after_marking(spark: SparkSession, tables_dir: str, as_of: Clock | None = None) -> DataFrame:
+    """Invoices that are overdue once the overdue job has run at the clock."""
     marked = mark_overdue_invoices(spark, tables_dir, as_of)
     return R.overdue_invoices(marked)
 
 
 def pairs_lost_by_cleanup(spark: SparkSession, tables_dir: str, as_of: Clock | None = None) -> DataFrame:
+    """Currency pairs the thirty-day rate trim would erase entirely."""
     return R.pairs_lost_by_cleanup(_t(spark, tables_dir, "exchange_rates"), clock(spark, as_of))
 
 
 def changes_missed_by_lookback(spark: SparkSession, tables_dir: str,
                                as_of: Clock | None = None) -> DataFrame:
+    """Orders whose newest change dates them before the summary window."""
     return R.changes_missed_by_lookback(_t(spark, tables_dir, "order_changes"),
                                         clock(spark, as_of))
 
 
 def summary_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored summary dates whose measures differ from their orders."""
     t = read_tables(spark, tables_dir, "daily_sales_summary", "sales_orders")
     return R.summary_drift(t["daily_sales_summary"], t["sales_orders"])
 

@@ -62,7 +62,7 @@ def _raw_checked(spark: SparkSession, tables_dir: str, spec: TableSpec) -> DataF
     return raw
 
 
-def violation_counts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+def _counts_and_raw(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
     raws = {s.name: _raw_checked(spark, tables_dir, s) for s in SCHEMA_TABLES}
     parents = {p: Q.conform_types(raws[p], next(s for s in SCHEMA_TABLES if s.name == p))
                for p in PARENTS}
@@ -72,7 +72,7 @@ def violation_counts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, d
 
 def validate_all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Violations per table and rule, over every rule of the eight tables."""
-    return violation_counts(spark, tables_dir)[0]
+    return _counts_and_raw(spark, tables_dir)[0]
 
 
 def load_tables(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -86,7 +86,7 @@ def load_tables(spark: SparkSession, tables_dir: str, store: TableStore | None =
     """
     from ledgerlark.session import work_folder
 
-    counts, raws = violation_counts(spark, tables_dir)
+    counts, raws = _counts_and_raw(spark, tables_dir)
     per_table = {r["table_name"]: int(r["n"]) for r in
                  counts.groupBy("table_name").agg(F.sum("violations").alias("n")).collect()}
     read_counts = _union([raws[s.name].agg(F.count(F.lit(1)).alias("n"))
