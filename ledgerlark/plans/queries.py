@@ -10,13 +10,21 @@ performs the writes and logging against a table store.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlark.functions.clock import SNAPSHOT_CLOCK, Clock, to_instant
+from ledgerlark.operators.relational import stock_positions as positions
 from ledgerlark.plans import jobs as J
 from ledgerlark.plans import merges as M
+from ledgerlark.plans import replays as P
 from ledgerlark.plans import reports as R
+from ledgerlark.plans.runlog import log_rows, run_tick
+from ledgerlark.session import work_folder
 from ledgerlark.sources.scan import read_table, read_tables
+from ledgerlark.sources.store import TableStore
+from ledgerlark.streaming import jobs as S
 
 CLOCK_SETTING = "ledgerlark.as_of"
 
@@ -122,7 +130,6 @@ def latest_stock_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stock_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stock row next to its product's reorder level and active flag."""
-    from ledgerlark.operators.relational import stock_positions as positions
     t = read_tables(spark, tables_dir, "inventory", "products")
     return positions(t["inventory"], t["products"]).select(
         "id", "product_id", "warehouse", "quantity", "reorder_level", "is_active")
@@ -227,9 +234,6 @@ def run_all_jobs(spark: SparkSession, tables_dir: str, as_of: Clock | None = Non
     written); each job writes its table before its log row. ``store_root``
     defaults to a new folder below the session's checkpoint folder.
     """
-    from ledgerlark.plans.runlog import log_rows, run_tick
-    from ledgerlark.session import work_folder
-    from ledgerlark.sources.store import TableStore
 
     store = TableStore(spark, store_root or work_folder(spark, "tick"), seed=tables_dir)
     entries = run_tick(store, clock(spark, as_of))
@@ -241,13 +245,12 @@ def run_all_jobs(spark: SparkSession, tables_dir: str, as_of: Clock | None = Non
 def roll_rates_forward(spark: SparkSession, tables_dir: str, as_of: Clock | None = None,
                        steps: int = 60) -> DataFrame:
     """Every rate appended by running the rate job once a minute for an hour."""
-    from ledgerlark.plans.replays import roll_rates_forward as roll
     t = read_tables(spark, tables_dir, "exchange_rates", "rate_adjustments")
-    return roll(t["exchange_rates"], t["rate_adjustments"], clock(spark, as_of), steps)
+    return P.roll_rates_forward(t["exchange_rates"], t["rate_adjustments"],
+                                clock(spark, as_of), steps)
 
 
 def _at(day, hour: int):
-    import datetime as dt
     return dt.datetime(day.year, day.month, day.day, hour, tzinfo=dt.timezone.utc)
 
 
@@ -258,23 +261,20 @@ def replay_low_stock_hourly(spark: SparkSession, tables_dir: str,
     Ticks run on the hour from 01:00 seven days before the clock's date up
     to the clock.
     """
-    import datetime as dt
 
-    from ledgerlark.plans.replays import replay_low_stock_hourly as replay
     now = clock(spark, as_of)
     first = _at(now.astimezone(dt.timezone.utc).date() - dt.timedelta(days=7), 1)
     last = now.replace(minute=0, second=0, microsecond=0)
     t = read_tables(spark, tables_dir, "inventory", "stock_changes", "products", "stock_alerts")
-    return replay(t["inventory"], t["stock_changes"], t["products"], t["stock_alerts"],
+    return P.replay_low_stock_hourly(t["inventory"], t["stock_changes"], t["products"],
+                                     t["stock_alerts"],
                   first, last)
 
 
 def replay_sales_summary_daily(spark: SparkSession, tables_dir: str,
                                as_of: Clock | None = None, days: int = 30) -> DataFrame:
     """The summary left by the nightly 01:00 summary run over the last ``days`` days."""
-    import datetime as dt
 
-    from ledgerlark.plans.replays import replay_sales_summary_daily as replay
     now = clock(spark, as_of)
     today = now.astimezone(dt.timezone.utc).date()
     last = _at(today, 1)
@@ -282,19 +282,18 @@ def replay_sales_summary_daily(spark: SparkSession, tables_dir: str,
         last -= dt.timedelta(days=1)
     first = last - dt.timedelta(days=days - 1)
     t = read_tables(spark, tables_dir, "sales_orders", "order_changes", "daily_sales_summary")
-    return replay(t["sales_orders"], t["order_changes"], t["daily_sales_summary"], first, last)
+    return P.replay_sales_summary_daily(t["sales_orders"], t["order_changes"],
+                                        t["daily_sales_summary"], first, last)
 
 
 # -- streams -----------------------------------------------------------------------------
 
 def _stream_work(spark: SparkSession, purpose: str) -> str:
-    from ledgerlark.session import work_folder
     return work_folder(spark, purpose)
 
 
 def stream_order_merge(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """The order table kept current from the order change feed read as a stream."""
-    from ledgerlark.streaming import jobs as S
     versions = S.order_versions(spark, tables_dir, work_dir or _stream_work(spark, "order-merge"))
     versions.run_available()
     return S.merged_orders(_t(spark, tables_dir, "sales_orders"), versions)
@@ -303,7 +302,6 @@ def stream_order_merge(spark: SparkSession, tables_dir: str, work_dir: str | Non
 def stream_inventory_merge(spark: SparkSession, tables_dir: str,
                            work_dir: str | None = None) -> DataFrame:
     """Inventory kept current from the stock change feed read as a stream."""
-    from ledgerlark.streaming import jobs as S
     levels = S.stock_levels(spark, tables_dir, work_dir or _stream_work(spark, "inventory-merge"))
     levels.run_available()
     return S.merged_inventory(_t(spark, tables_dir, "inventory"), levels)
@@ -311,7 +309,6 @@ def stream_inventory_merge(spark: SparkSession, tables_dir: str,
 
 def stream_latest_rates(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """The current rate of every pair from the rate history read as a stream."""
-    from ledgerlark.streaming import jobs as S
     rates = S.rate_observations(spark, tables_dir, work_dir or _stream_work(spark, "latest-rates"))
     rates.run_available()
     return S.current_rates(rates)
@@ -320,8 +317,6 @@ def stream_latest_rates(spark: SparkSession, tables_dir: str, work_dir: str | No
 def stream_sales_summary(spark: SparkSession, tables_dir: str, as_of: Clock | None = None,
                          work_dir: str | None = None) -> DataFrame:
     """The recent days of the summary, kept current as order changes stream in."""
-    from ledgerlark.sources.store import TableStore
-    from ledgerlark.streaming import jobs as S
     work = work_dir or _stream_work(spark, "sales-summary")
     versions = S.order_versions(spark, tables_dir, work)
     versions.run_available()
@@ -333,8 +328,6 @@ def stream_sales_summary(spark: SparkSession, tables_dir: str, as_of: Clock | No
 def stream_low_stock_alerts(spark: SparkSession, tables_dir: str, as_of: Clock | None = None,
                             work_dir: str | None = None) -> DataFrame:
     """Low positions of the stream-merged inventory and their open-alert cover."""
-    from ledgerlark.sources.store import TableStore
-    from ledgerlark.streaming import jobs as S
     work = work_dir or _stream_work(spark, "low-stock")
     levels = S.stock_levels(spark, tables_dir, work)
     levels.run_available()
