@@ -234,7 +234,6 @@ def run_all_jobs(spark: SparkSession, tables_dir: str, as_of: Clock | None = Non
     written); each job writes its table before its log row. ``store_root``
     defaults to a new folder below the session's checkpoint folder.
     """
-
     store = TableStore(spark, store_root or work_folder(spark, "tick"), seed=tables_dir)
     entries = run_tick(store, clock(spark, as_of))
     return log_rows(spark, entries)
@@ -261,20 +260,17 @@ def replay_low_stock_hourly(spark: SparkSession, tables_dir: str,
     Ticks run on the hour from 01:00 seven days before the clock's date up
     to the clock.
     """
-
     now = clock(spark, as_of)
     first = _at(now.astimezone(dt.timezone.utc).date() - dt.timedelta(days=7), 1)
     last = now.replace(minute=0, second=0, microsecond=0)
     t = read_tables(spark, tables_dir, "inventory", "stock_changes", "products", "stock_alerts")
     return P.replay_low_stock_hourly(t["inventory"], t["stock_changes"], t["products"],
-                                     t["stock_alerts"],
-                  first, last)
+                                     t["stock_alerts"], first, last)
 
 
 def replay_sales_summary_daily(spark: SparkSession, tables_dir: str,
                                as_of: Clock | None = None, days: int = 30) -> DataFrame:
     """The summary left by the nightly 01:00 summary run over the last ``days`` days."""
-
     now = clock(spark, as_of)
     today = now.astimezone(dt.timezone.utc).date()
     last = _at(today, 1)
