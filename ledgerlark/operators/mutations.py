@@ -7,13 +7,26 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlark.operators.ids import assign_ids, max_id
+from ledgerlark.operators.quality import apply_defaults
+
 #: Boolean column marking rows an operator inserted or changed.
 CHANGED = "__changed"
 INSERTED = "__inserted"
 
 
-def append_rows(target: DataFrame, rows: DataFrame) -> DataFrame:
-    """``INSERT ... SELECT``: the target followed by the new rows, by column name."""
+def append_rows(target: DataFrame, rows: DataFrame, spec=None, as_of=None,
+                id_order: Sequence[str] | None = None) -> DataFrame:
+    """``INSERT ... SELECT``: the target followed by the new rows, by column name.
+
+    With ``spec``, columns the rows omit take their declared defaults (the
+    run time for ``"as_of"`` defaults); with ``id_order``, the new rows get
+    consecutive ids above the target's greatest id in that order.
+    """
+    if spec is not None:
+        rows = apply_defaults(rows, spec, as_of)
+    if id_order is not None:
+        rows = assign_ids(rows.drop("id"), max_id(target), list(id_order))
     return target.unionByName(rows.select(*target.columns))
 
 

@@ -7,8 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlark.functions.clock import SNAPSHOT_CLOCK, Clock
 from ledgerlark.operators import quality as Q
-from ledgerlark.sources.scan import read_raw, read_table, schema_problems
+from ledgerlark.sources.scan import read_raw, read_table
 from ledgerlark.sources.schemas import SCHEMA_TABLES, TableSpec
 from ledgerlark.sources.store import TableStore
 
@@ -54,16 +55,31 @@ def conform_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _union([Q.check_types(read_raw(spark, tables_dir, s.name), s) for s in SCHEMA_TABLES])
 
 
-def _raw_checked(spark: SparkSession, tables_dir: str, spec: TableSpec) -> DataFrame:
-    raw = read_raw(spark, tables_dir, spec.name)
-    missing = [p for p in schema_problems(raw.schema, spec) if p.endswith("is missing")]
-    if missing:
-        raise ValueError("; ".join(missing))
-    return raw
-
+def _raw_checked(spark: SparkSession, tables_dir: str, spec: TableSpec,
+                 as_of: Clock | None = None) -> DataFrame:
+    """A table as stored; omitted columns take their declared defaults.
 
-def _counts_and_raw(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
-    raws = {s.name: _raw_checked(spark, tables_dir, s) for s in SCHEMA_TABLES}
+    A column without a default that a file omits fails the load, as an
+    insert without a value for a required column would.
+    """
+    raw = read_raw(spark, tables_dir, spec.name)
+    absent = [c for c in spec.columns if c not in raw.columns]
+    if not absent:
+        return raw
+    unfilled = [c for c in absent if c not in spec.defaults and c not in spec.nullable]
+    if unfilled:
+        raise ValueError("; ".join(f"{spec.name}.{c} is missing" for c in unfilled))
+    filled = Q.apply_defaults(raw.select(*[c for c in raw.columns if c in spec.columns]),
+                              spec, as_of or SNAPSHOT_CLOCK)
+    stored = {f.name: f.dataType for f in raw.schema.fields}
+    # Present columns keep their stored types, so the type rules still see them.
+    return filled.select(*[F.col(c).cast(stored[c]).alias(c) if c in stored else F.col(c)
+                           for c in spec.columns])
+
+
+def _counts_and_raw(spark: SparkSession, tables_dir: str, as_of: Clock | None = None
+                    ) -> tuple[DataFrame, dict[str, DataFrame]]:
+    raws = {s.name: _raw_checked(spark, tables_dir, s, as_of) for s in SCHEMA_TABLES}
     parents = {p: Q.conform_types(raws[p], next(s for s in SCHEMA_TABLES if s.name == p))
                for p in PARENTS}
     counts = _union([Q.violation_counts(raws[s.name], s, parents) for s in SCHEMA_TABLES])
@@ -75,7 +91,8 @@ def validate_all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _counts_and_raw(spark, tables_dir)[0]
 
 
-def load_tables(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+def load_tables(spark: SparkSession, tables_dir: str, store: TableStore | None = None,
+                as_of: Clock | None = None) -> DataFrame:
     """Read, check and publish the eight schema tables, parents first.
 
     A table is written whole to ``store`` only when its checks find nothing;
@@ -86,7 +103,7 @@ def load_tables(spark: SparkSession, tables_dir: str, store: TableStore | None =
     """
     from ledgerlark.session import work_folder
 
-    counts, raws = _counts_and_raw(spark, tables_dir)
+    counts, raws = _counts_and_raw(spark, tables_dir, as_of)
     per_table = {r["table_name"]: int(r["n"]) for r in
                  counts.groupBy("table_name").agg(F.sum("violations").alias("n")).collect()}
     read_counts = _union([raws[s.name].agg(F.count(F.lit(1)).alias("n"))

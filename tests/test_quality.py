@@ -1,12 +1,18 @@
 """Rule checks on small tables with injected violations."""
 
 import datetime as dt
+import os
+import tempfile
 from decimal import Decimal as D
 
+import pytest
+
 
 from ledgerlark.operators import quality as Q
+from ledgerlark.operators.mutations import append_rows
+from ledgerlark.plans.validation import _raw_checked
 from ledgerlark.sources.schemas import (CRON_JOB_LOGS, DAILY_SALES_SUMMARY, INVENTORY,
-                                        PRODUCTS, STOCK_ALERTS)
+                                        PRODUCTS, STOCK_ALERTS, TableSpec)
 
 UTC = dt.timezone.utc
 AS_OF = dt.datetime(2026, 7, 1, 12, tzinfo=UTC)
@@ -82,3 +88,26 @@ def test_violation_counts_per_rule(spark):
               Q.violation_counts(raw, STOCK_ALERTS, {"products": products}).collect()}
     assert counts == {"not_null": 1, "unique": 1, "foreign_key": 1, "domain": 1}
     assert "length" not in counts
+
+
+def test_load_fills_omitted_defaulted_columns(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="load-", dir="/tmp")
+    logs = spark.read.parquet(os.path.join(sf0001, "cron_job_logs.parquet"))
+    logs.drop("run_at", "status").write.parquet(os.path.join(folder, "cron_job_logs.parquet"))
+    filled = _raw_checked(spark, folder, CRON_JOB_LOGS, AS_OF)
+    assert filled.columns == CRON_JOB_LOGS.columns
+    assert filled.filter(filled.status != "success").count() == 0
+    logs.drop("job_name").write.parquet(os.path.join(folder, "broken.parquet"))
+    spec = TableSpec("broken", CRON_JOB_LOGS.schema, defaults=CRON_JOB_LOGS.defaults,
+                     nullable=CRON_JOB_LOGS.nullable)
+    with pytest.raises(ValueError, match="job_name is missing"):
+        _raw_checked(spark, folder, spec, AS_OF)
+
+
+def test_append_rows_with_defaults_and_ids(spark):
+    target = spark.createDataFrame([(7, 1, "MAIN", 5, 10, "open", AS_OF)], STOCK_ALERTS.schema)
+    rows = spark.createDataFrame([(2, "WH-1", 3, 10), (1, "WH-1", 4, 10)],
+                                 "product_id long, warehouse string, current_qty int, reorder_level int")
+    out = append_rows(target, rows, STOCK_ALERTS, AS_OF, ["product_id", "warehouse"]).collect()
+    new = sorted((r.id, r.product_id, r.alert_status) for r in out if r.id != 7)
+    assert new == [(8, 1, "open"), (9, 2, "open")]
