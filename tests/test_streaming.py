@@ -123,3 +123,29 @@ def test_alert_refresh_covers_every_low_row(spark, odd):
     assert store.read("stock_alerts").count() == before
     alerts = store.read("stock_alerts")
     assert alerts.select("id").distinct().count() == alerts.count()
+
+
+def test_rate_stream_emits_only_when_latest_changes(spark, odd):
+    feed, parts = split_feed(odd, "exchange_rates", 3)
+    work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    newest_first = sorted(parts, key=lambda p: max(p.column("fetched_at").to_pylist()),
+                          reverse=True)
+    counts = []
+    for i, part in enumerate(newest_first):
+        deliver(feed, "exchange_rates", i, part)
+        stream = S.rate_observations(spark, feed, work)
+        stream.run_available()
+        counts.append(stream.emitted().count())
+    # Plain-Python version: per delivered file, a pair emits when its newest
+    # (fetched_at, id) in the file beats everything seen before.
+    seen, expected = {}, []
+    for part in newest_first:
+        frame = part.to_pandas()
+        emitted = 0
+        for (base, quote), rows in frame.groupby(["base_currency", "quote_currency"]):
+            top = max(zip(rows["fetched_at"], rows["id"]))
+            if (base, quote) not in seen or top > seen[(base, quote)]:
+                seen[(base, quote)] = top
+                emitted += 1
+        expected.append((expected[-1] if expected else 0) + emitted)
+    assert counts == expected
