@@ -14,8 +14,14 @@ def max_id(df: DataFrame, column: str = "id") -> int:
     return int(value) if value is not None else 0
 
 
+#: Up to this many new rows are numbered by one ordered ``row_number``; a
+#: checked bound, so that task sorts at most this many rows.
+SINGLE_TASK_LIMIT = 100_000
+
+
 def assign_ids(rows: DataFrame, start_after: int, order_by: Sequence[str | Column],
-               id_col: str = "id", partitions: int | None = None) -> DataFrame:
+               id_col: str = "id", partitions: int | None = None,
+               single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
     """Give ``rows`` ids ``start_after + 1, + 2, ...`` in ``order_by`` order, no gaps.
 
     A global ``row_number`` would pull every row into one task. Instead the
@@ -25,16 +31,25 @@ def assign_ids(rows: DataFrame, start_after: int, order_by: Sequence[str | Colum
     global ``row_number`` and does not depend on the input partitioning; rows
     equal in every order column are interchangeable.
 
-    The numbered ranges are checkpointed to the session's checkpoint folder
-    before the offsets are taken, so the input is computed once and the ids
-    cannot change if a lost executor forces a recomputation.
+    The new rows are first checkpointed to the session's checkpoint folder,
+    so their plan runs once and the ids cannot change if a lost executor
+    forces a recomputation. Most runs add few rows (one per currency pair, a
+    few alerts): up to ``single_task_limit`` of them are numbered by a single
+    ordered ``row_number`` over the checkpoint; more take the range path,
+    whose numbered ranges are checkpointed again before the offsets are
+    taken.
     """
     from ledgerlark.session import checkpoint_root
 
     spark = rows.sparkSession
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    cols = [c for c in rows.columns if c != id_col]
+    rows = rows.checkpoint(eager=True)
+    if rows.count() <= single_task_limit:
+        numbered = F.lit(start_after) + F.row_number().over(Window.orderBy(*order))
+        return rows.select(numbered.cast("long").alias(id_col), *cols)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (rows.repartitionByRange(n, *order)
                   .sortWithinPartitions(*order)
                   .withColumn("__range", F.spark_partition_id())
@@ -48,5 +63,4 @@ def assign_ids(rows: DataFrame, start_after: int, order_by: Sequence[str | Colum
                                        .alias("__offset"))
     numbered = ranged.join(F.broadcast(offsets), "__range")
     new_id = (F.lit(start_after) + F.col("__offset") + F.col("__local") + 1).cast("long")
-    cols = [c for c in rows.columns if c != id_col]
     return numbered.select(new_id.alias(id_col), *cols)

@@ -197,9 +197,12 @@ def test_assign_ids_equals_global_row_number(spark):
     expected = sorted(base.collect(), key=lambda r: (r.a, r.w, r.x))
     for parts in (1, 3, 16):
         shuffled = base.repartition(parts)
-        got = assign_ids(shuffled, 100, ["a", "w", "x"], partitions=parts + 2).orderBy("id").collect()
+        got = assign_ids(shuffled, 100, ["a", "w", "x"], partitions=parts + 2,
+                         single_task_limit=10).orderBy("id").collect()
         assert [r.id for r in got] == list(range(101, 5101))
         assert [(r.a, r.w, r.x) for r in got] == [(r.a, r.w, r.x) for r in expected]
+    small = assign_ids(base.limit(50), 7, ["a", "w", "x"]).orderBy("id").collect()
+    assert [r.id for r in small] == list(range(8, 58))
 
 
 def test_mean_half_up_matches_integer_rounding(spark):
