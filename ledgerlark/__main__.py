@@ -3,11 +3,15 @@
     python -m ledgerlark list
     python -m ledgerlark run daily_sales_summary --tables /data/erp [--as-of ...] [--out path]
     python -m ledgerlark tick --tables /data/erp --store /data/erp-store [--as-of ...]
+    python -m ledgerlark stream summary --tables /data/erp --work /data/erp-stream [--every 60]
 
 ``run`` shows the first rows, or with ``--out`` writes the whole result as
 Parquet to a new folder. ``tick`` runs the rate, summary, overdue, low-stock
 and cleanup jobs against the store (seeded from ``--tables``) and prints the
-log rows they appended.
+log rows they appended. ``stream`` keeps one table current from its change
+feed: each round processes the feed files that arrived (resuming from the
+checkpoint in ``--work``), then refreshes the summary, alerts or merged
+table; ``--rounds`` bounds the loop (0 runs until stopped).
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+import time
 
 from ledgerlark.plans import queries, validation
 
@@ -32,6 +37,25 @@ def available() -> dict:
     return found
 
 
+def _summary(spark, tables, work, as_of):
+    return queries.stream_sales_summary(spark, tables, as_of=as_of, work_dir=work)
+
+
+def _alerts(spark, tables, work, as_of):
+    return queries.stream_low_stock_alerts(spark, tables, as_of=as_of, work_dir=work)
+
+
+#: What ``stream`` can keep current; each round resumes the same checkpoint.
+STREAM_TARGETS = {
+    "summary": _summary,
+    "alerts": _alerts,
+    "orders": lambda spark, tables, work, as_of: queries.stream_order_merge(spark, tables, work),
+    "inventory": lambda spark, tables, work, as_of: queries.stream_inventory_merge(
+        spark, tables, work),
+    "rates": lambda spark, tables, work, as_of: queries.stream_latest_rates(spark, tables, work),
+}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m ledgerlark")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -46,7 +70,14 @@ def main(argv: list[str] | None = None) -> int:
     tick.add_argument("--tables", required=True)
     tick.add_argument("--store", required=True)
     tick.add_argument("--as-of")
-    for p in (run, tick):
+    stream = sub.add_parser("stream", help="keep a table current from its change feed")
+    stream.add_argument("target", choices=sorted(STREAM_TARGETS))
+    stream.add_argument("--tables", required=True)
+    stream.add_argument("--work", required=True)
+    stream.add_argument("--as-of")
+    stream.add_argument("--every", type=float, default=60.0)
+    stream.add_argument("--rounds", type=int, default=1)
+    for p in (run, tick, stream):
         p.add_argument("--master", default="local[*]")
     args = parser.parse_args(argv)
 
@@ -66,6 +97,16 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{entry.job_name}\t{entry.status}\t{entry.message}")
         return 0
 
+    if args.command == "stream":
+        done = 0
+        while True:
+            result = STREAM_TARGETS[args.target](spark, args.tables, args.work, args.as_of)
+            done += 1
+            print(f"round {done}: {result.count()} rows current", flush=True)
+            if args.rounds and done >= args.rounds:
+                return 0
+            time.sleep(args.every)
+
     fn = available().get(args.query)
     if fn is None:
         print(f"unknown query {args.query!r}; see 'list'", file=sys.stderr)
