@@ -137,7 +137,8 @@ EXCHANGE_RATES = TableSpec(
                    ("rate", DEC(18, 6)), ("fetched_at", TS)),
     lengths={"base_currency": 3, "quote_currency": 3},
     defaults={"fetched_at": "as_of"},
-    sort_by=("base_currency", "quote_currency", "fetched_at"),
+    # Time first: retention, recent-rate and replay filters skip row groups.
+    sort_by=("fetched_at", "base_currency", "quote_currency"),
 )
 
 DAILY_SALES_SUMMARY = TableSpec(
@@ -159,7 +160,7 @@ CRON_JOB_LOGS = TableSpec(
     lengths={"job_name": 100, "status": 20, "message": 500},
     domains={"status": LOG_STATUSES},
     defaults={"run_at": "as_of", "status": "success"},
-    sort_by=("job_name", "run_at"),
+    sort_by=("run_at", "job_name"),
 )
 
 # Inputs that feed the jobs but carry no schema rules of their own.
