@@ -5,7 +5,11 @@ the newest version per key by :mod:`ledgerlark.streaming.versions`. The
 tables are then the stored tables merged with those versions: a run of a
 stream (``trigger(availableNow=True)``) commits the new versions exactly
 once, and the summary upsert or alert check runs over the merged state after
-each run. Re-running with nothing new changes nothing; a stopped stream
+each run. A run without ``max_files_per_trigger`` commits exactly one
+micro-batch, so then the refresh follows every micro-batch; with a rate
+limit a run may commit several and the refresh follows the last. The
+refreshed table is written as the store version of the last committed
+batch, so re-running with nothing new changes nothing, and a stopped stream
 resumes from its checkpoint.
 """
 
