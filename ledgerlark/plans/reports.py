@@ -220,11 +220,11 @@ def swallowed_errors(runs: DataFrame, logs: DataFrame) -> DataFrame:
     The jobs catch their own failures, so the scheduler sees success while
     the job log holds an error. Each error row is matched to the run of its
     schedule that was the latest to start at or before the error (an as-of
-    join). To keep every group small, the join runs per job and UTC day:
+    join). To keep every group small, the join runs per job and hour:
     runs and errors are unioned and the newest earlier run is carried
-    forward within the day by a window; an error with no run earlier that
-    day takes the day's predecessor run, looked up from a per-day summary of
-    at most one row per job and day. Output: one row per error whose matched
+    forward within the hour by a window; an error with no run earlier that
+    hour takes the hour's predecessor run, looked up from a per-hour summary of
+    at most one row per job and hour. Output: one row per error whose matched
     run succeeded.
     """
     r = runs.select(
@@ -237,26 +237,26 @@ def swallowed_errors(runs: DataFrame, logs: DataFrame) -> DataFrame:
         "job_name", F.col("run_at").alias("t"),
         F.lit(None).cast(r.schema["run"].dataType).alias("run"),
         F.struct("id", "run_at", "message").alias("err"))
-    events = r.unionByName(e).withColumn("day", F.to_date("t"))
+    events = r.unionByName(e).withColumn("hour", F.date_trunc("hour", "t"))
     # Runs sort before errors at the same instant (a run starting then counts),
     # and runs starting together by runid, so the greater runid is carried.
     order = [F.col("t"), F.col("err").isNotNull(), F.col("run.runid")]
-    within = Window.partitionBy("job_name", "day").orderBy(*order).rowsBetween(
+    within = Window.partitionBy("job_name", "hour").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    carried = events.withColumn("same_day_run", F.last("run", ignorenulls=True).over(within))
+    carried = events.withColumn("same_hour_run", F.last("run", ignorenulls=True).over(within))
     errors = carried.filter(F.col("err").isNotNull())
-    # One row per job and day that has runs or errors, with the day's last run;
-    # carrying it forward over the days gives each day its predecessor run.
-    day_last = (r.withColumn("day", F.to_date("t")).groupBy("job_name", "day")
+    # One row per job and hour that has runs or errors, with the hour's last run;
+    # carrying it forward over the hours gives each hour its predecessor run.
+    hour_last = (r.withColumn("hour", F.date_trunc("hour", "t")).groupBy("job_name", "hour")
                  .agg(F.max("run").alias("last_run")))
-    error_days = errors.select("job_name", "day").distinct()
-    days = day_last.join(error_days, ["job_name", "day"], "full_outer")
-    earlier = Window.partitionBy("job_name").orderBy("day").rowsBetween(
+    error_hours = errors.select("job_name", "hour").distinct()
+    hours = hour_last.join(error_hours, ["job_name", "hour"], "full_outer")
+    earlier = Window.partitionBy("job_name").orderBy("hour").rowsBetween(
         Window.unboundedPreceding, -1)
-    prior = days.withColumn("prior_run", F.last("last_run", ignorenulls=True).over(earlier)) \
-                .select("job_name", "day", "prior_run")
-    resolved = errors.join(prior, ["job_name", "day"], "left").select(
-        "job_name", "err", F.coalesce("same_day_run", "prior_run").alias("run"))
+    prior = hours.withColumn("prior_run", F.last("last_run", ignorenulls=True).over(earlier)) \
+                .select("job_name", "hour", "prior_run")
+    resolved = errors.join(prior, ["job_name", "hour"], "left").select(
+        "job_name", "err", F.coalesce("same_hour_run", "prior_run").alias("run"))
     matched = resolved.filter(F.col("run").isNotNull())
     return matched.filter(F.col("run.status") == "succeeded").select(
         F.col("run.runid").alias("runid"), F.col("run.jobid").alias("jobid"),
