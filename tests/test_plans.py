@@ -80,3 +80,16 @@ def test_reruns_at_one_clock_change_nothing(spark, odd):
     trimmed = J.trim_job_logs(logs, "2026-07-01 12:00:00")
     assert trimmed.count() == J.trim_job_logs(trimmed, "2026-07-01 12:00:00").count()
 
+
+
+@pytest.mark.parametrize("name", [
+    "daily_sales_summary", "mark_overdue_invoices", "latest_rate_per_pair",
+    "merge_order_changes", "low_stock_positions", "stock_positions", "summary_drift",
+    "swallowed_errors", "replay_low_stock_hourly", "replay_sales_summary_daily",
+    "daily_order_rollup", "job_status_counts", "run_durations", "pairs_lost_by_cleanup"])
+def test_no_single_partition_step_over_whole_tables(spark, sf001, name):
+    # Single-partition steps are allowed only on inputs bounded by construction
+    # (top-k after its limit, per-range offsets, the partial counts of a global
+    # aggregate as in cleanup) or by a checked count.
+    plan = plan_of(getattr(Q, name)(spark, sf001))
+    assert "SinglePartition" not in plan
