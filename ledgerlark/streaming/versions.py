@@ -36,6 +36,9 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from ledgerlark.operators.latest import latest_per_key
 
 ORDER_COLS = ("__order_0", "__order_1")
+#: Time of the micro-batch that emitted a row (``current_timestamp()`` is
+#: fixed per micro-batch); compaction uses it to tell old rows from new.
+BATCH_AT = "__batch_at"
 
 # The per-batch functions below run in Python workers; shipping them by value
 # means executors need pandas but not this package on their path.
@@ -44,7 +47,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def _with_order(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     cols = [c.cast("long").alias(ORDER_COLS[i]) for i, c in enumerate(order)]
-    return df.select("*", *cols)
+    return df.select("*", *cols, F.current_timestamp().alias(BATCH_AT))
 
 
 def _newest_in_frame(pdf: pd.DataFrame, keys: list[str], order: list[str]) -> pd.DataFrame:
@@ -65,7 +68,7 @@ def newest_versions(stream: DataFrame, keys: Sequence[str], order: Sequence[Colu
 
     ``order`` holds one or two integer-valued columns; a row is newer when
     its order tuple is greater. The result has the input's columns plus the
-    order columns.
+    order columns and the emitting batch's time.
     """
     keys = list(keys)
     ordered = _with_order(stream, order)
@@ -148,12 +151,62 @@ class VersionStream:
         return max(ids) if ids else None
 
     def emitted(self) -> DataFrame:
-        """Every committed version row, order columns included."""
+        """Every committed version row, order columns and batch time included."""
         schema = _with_order(self.feed, self.order).schema
         return self.spark.read.schema(schema).parquet(self.sink)
 
-    def latest(self) -> DataFrame:
+    # -- compaction -----------------------------------------------------------------
+    @property
+    def _snapshots(self) -> str:
+        return f"{self.sink}.snapshots"
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self._snapshots)
+        return jvm, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _snapshot_numbers(self) -> list[int]:
+        jvm, fs = self._fs()
+        folder = jvm.org.apache.hadoop.fs.Path(self._snapshots)
+        if not fs.exists(folder):
+            return []
+        found = []
+        for status in fs.listStatus(folder):
+            name = status.getPath().getName()
+            if name.startswith("v") and name[1:].isdigit() and fs.exists(
+                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(name[1:]))
+        return sorted(found)
+
+    def _current(self) -> DataFrame:
+        """Rows a reader needs: the newest snapshot and the rows emitted after it."""
         emitted = self.emitted()
-        order_cols = [c for c in ORDER_COLS if c in emitted.columns]
-        newest = latest_per_key(emitted, list(self.keys), [F.col(c).desc() for c in order_cols])
-        return newest.drop(*order_cols)
+        numbers = self._snapshot_numbers()
+        if not numbers:
+            return emitted
+        snapshot = self.spark.read.schema(emitted.schema).parquet(
+            f"{self._snapshots}/v{numbers[-1]:08d}")
+        cutoff = snapshot.agg(F.max(BATCH_AT)).first()[0]
+        newer = emitted if cutoff is None else emitted.filter(F.col(BATCH_AT) > F.lit(cutoff))
+        return snapshot.unionByName(newer)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        order_cols = [c for c in ORDER_COLS if c in rows.columns]
+        return latest_per_key(rows, list(self.keys), [F.col(c).desc() for c in order_cols])
+
+    def compact(self) -> str:
+        """Fold everything emitted so far into a snapshot of one row per key.
+
+        Later reads take the snapshot plus the rows of later batches only, so
+        their cost stays proportional to the keys, not to the feed's history.
+        Rows emitted while compacting are read again later, which changes
+        nothing as the newest row per key is idempotent.
+        """
+        numbers = self._snapshot_numbers()
+        path = f"{self._snapshots}/v{(numbers[-1] + 1) if numbers else 1:08d}"
+        self._newest(self._current()).write.parquet(path)
+        return path
+
+    def latest(self) -> DataFrame:
+        """The newest version per key, without the helper columns."""
+        return self._newest(self._current()).drop(*ORDER_COLS, BATCH_AT)

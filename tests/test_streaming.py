@@ -149,3 +149,20 @@ def test_rate_stream_emits_only_when_latest_changes(spark, odd):
                 emitted += 1
         expected.append((expected[-1] if expected else 0) + emitted)
     assert counts == expected
+
+
+def test_compaction_keeps_the_newest_versions(spark, odd):
+    feed, parts = split_feed(odd, "stock_changes", 3)
+    work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    deliver(feed, "stock_changes", 0, parts[0])
+    levels = S.stock_levels(spark, feed, work)
+    levels.run_available()
+    levels.compact()
+    for i, part in enumerate(parts[1:], start=1):
+        deliver(feed, "stock_changes", i, part)
+        levels = S.stock_levels(spark, feed, work)
+        levels.run_available()
+    expected = M.latest_stock_levels(read_table(spark, odd, "stock_changes"))
+    assert spark_rows(levels.latest().select(*expected.columns)) == spark_rows(expected)
+    levels.compact()
+    assert spark_rows(levels.latest().select(*expected.columns)) == spark_rows(expected)
