@@ -56,6 +56,22 @@ STREAM_TARGETS = {
 }
 
 
+def _feed(name):
+    from ledgerlark.streaming import jobs as S
+    return {"orders": S.order_versions, "stock": S.stock_levels,
+            "rates": S.rate_observations}[name]
+
+
+#: The newest-version stream behind each target, for compaction.
+STREAM_FEEDS = {
+    "summary": lambda spark, tables, work: _feed("orders")(spark, tables, work),
+    "orders": lambda spark, tables, work: _feed("orders")(spark, tables, work),
+    "alerts": lambda spark, tables, work: _feed("stock")(spark, tables, work),
+    "inventory": lambda spark, tables, work: _feed("stock")(spark, tables, work),
+    "rates": lambda spark, tables, work: _feed("rates")(spark, tables, work),
+}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m ledgerlark")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -77,6 +93,8 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--as-of")
     stream.add_argument("--every", type=float, default=60.0)
     stream.add_argument("--rounds", type=int, default=1)
+    stream.add_argument("--compact-every", type=int, default=0,
+                        help="fold the stream's sink into a snapshot every N rounds")
     for p in (run, tick, stream):
         p.add_argument("--master", default="local[*]")
     args = parser.parse_args(argv)
@@ -103,6 +121,8 @@ def main(argv: list[str] | None = None) -> int:
             result = STREAM_TARGETS[args.target](spark, args.tables, args.work, args.as_of)
             done += 1
             print(f"round {done}: {result.count()} rows current", flush=True)
+            if args.compact_every and done % args.compact_every == 0:
+                STREAM_FEEDS[args.target](spark, args.tables, args.work).compact()
             if args.rounds and done >= args.rounds:
                 return 0
             time.sleep(args.every)
