@@ -22,6 +22,7 @@ import sys
 import time
 
 from ledgerlark.plans import queries, validation
+from ledgerlark.streaming import jobs as S
 
 
 def available() -> dict:
@@ -56,19 +57,13 @@ STREAM_TARGETS = {
 }
 
 
-def _feed(name):
-    from ledgerlark.streaming import jobs as S
-    return {"orders": S.order_versions, "stock": S.stock_levels,
-            "rates": S.rate_observations}[name]
-
-
 #: The newest-version stream behind each target, for compaction.
 STREAM_FEEDS = {
-    "summary": lambda spark, tables, work: _feed("orders")(spark, tables, work),
-    "orders": lambda spark, tables, work: _feed("orders")(spark, tables, work),
-    "alerts": lambda spark, tables, work: _feed("stock")(spark, tables, work),
-    "inventory": lambda spark, tables, work: _feed("stock")(spark, tables, work),
-    "rates": lambda spark, tables, work: _feed("rates")(spark, tables, work),
+    "summary": S.order_versions,
+    "orders": S.order_versions,
+    "alerts": S.stock_levels,
+    "inventory": S.stock_levels,
+    "rates": S.rate_observations,
 }
 
 
