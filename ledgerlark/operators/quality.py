@@ -47,27 +47,30 @@ FK_COLUMNS = "table_name string, column_name string, row_id bigint, missing_valu
 
 # -- row-local rules -----------------------------------------------------------------
 
-def check_not_null(df: DataFrame, spec: TableSpec) -> DataFrame:
+def check_not_null(df: DataFrame, spec: TableSpec, distinct: bool = True) -> DataFrame:
     """Nulls in required columns: ``table_name, column_name, row_id``.
 
-    Empty strings are values. Exactly repeated rows give one output row.
+    Empty strings are values. Exactly repeated rows give one output row;
+    with ``distinct=False`` the caller removes repeats (once, over a union).
     """
     hits = [F.when(F.col(c).isNull(), F.struct(F.lit(c).alias("column_name")))
             for c in spec.required]
     if not hits:
         return _empty(df, NOT_NULL_COLUMNS)
-    out = _explode_hits(df, spec, hits).distinct()
+    out = _explode_hits(df, spec, hits)
+    out = out.distinct() if distinct else out
     return out.select(F.lit(spec.name).alias("table_name"), "column_name", "row_id")
 
 
-def check_domain(df: DataFrame, spec: TableSpec) -> DataFrame:
+def check_domain(df: DataFrame, spec: TableSpec, distinct: bool = True) -> DataFrame:
     """Values outside their allowed lists, compared exactly; nulls are not checked."""
     hits = [F.when(F.col(c).isNotNull() & ~F.col(c).isin(*allowed),
                    F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")))
             for c, allowed in spec.domains.items()]
     if not hits:
         return _empty(df, DOMAIN_COLUMNS)
-    out = _explode_hits(df, spec, hits).distinct()
+    out = _explode_hits(df, spec, hits)
+    out = out.distinct() if distinct else out
     return out.select(F.lit(spec.name).alias("table_name"), "column_name", "row_id", "value")
 
 
@@ -79,7 +82,7 @@ def _fits(column: str, stored: T.DataType, declared: T.DataType) -> Column | Non
     return c.isNull() | c.try_cast(declared).isNotNull()
 
 
-def check_types(raw: DataFrame, spec: TableSpec) -> DataFrame:
+def check_types(raw: DataFrame, spec: TableSpec, distinct: bool = True) -> DataFrame:
     """Over-long strings ('length', with the length in code points, trailing
     spaces counted) and numbers that do not fit their declared type
     ('overflow', null length). ``raw`` holds the columns as stored, so wider
@@ -101,7 +104,8 @@ def check_types(raw: DataFrame, spec: TableSpec) -> DataFrame:
                     F.lit(None).cast("int").alias("length"))))
     if not hits:
         return _empty(raw, TYPE_COLUMNS)
-    out = _explode_hits(raw, spec, hits).distinct()
+    out = _explode_hits(raw, spec, hits)
+    out = out.distinct() if distinct else out
     return out.select(F.lit(spec.name).alias("table_name"), "column_name", "row_id", "rule",
                       "length")
 

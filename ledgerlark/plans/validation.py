@@ -27,7 +27,7 @@ def _typed(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every null in a required column of the eight schema tables."""
     t = _typed(spark, tables_dir)
-    return _union([Q.check_not_null(t[s.name], s) for s in SCHEMA_TABLES])
+    return _union([Q.check_not_null(t[s.name], s, distinct=False) for s in SCHEMA_TABLES]).distinct()
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,12 +47,14 @@ def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def check_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status values outside their allowed lists."""
     t = _typed(spark, tables_dir)
-    return _union([Q.check_domain(t[s.name], s) for s in SCHEMA_TABLES if s.domains])
+    return _union([Q.check_domain(t[s.name], s, distinct=False)
+                   for s in SCHEMA_TABLES if s.domains]).distinct()
 
 
 def conform_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strings over their length limits and numbers that overflow their type."""
-    return _union([Q.check_types(read_raw(spark, tables_dir, s.name), s) for s in SCHEMA_TABLES])
+    return _union([Q.check_types(read_raw(spark, tables_dir, s.name), s, distinct=False)
+                   for s in SCHEMA_TABLES]).distinct()
 
 
 def _raw_checked(spark: SparkSession, tables_dir: str, spec: TableSpec,
