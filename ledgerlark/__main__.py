@@ -81,6 +81,8 @@ def main(argv: list[str] | None = None) -> int:
     tick.add_argument("--tables", required=True)
     tick.add_argument("--store", required=True)
     tick.add_argument("--as-of")
+    tick.add_argument("--parallel", action="store_true",
+                      help="run the four jobs before cleanup concurrently")
     stream = sub.add_parser("stream", help="keep a table current from its change feed")
     stream.add_argument("target", choices=sorted(STREAM_TARGETS))
     stream.add_argument("--tables", required=True)
@@ -106,7 +108,7 @@ def main(argv: list[str] | None = None) -> int:
         from ledgerlark.plans.runlog import run_tick
         from ledgerlark.sources.store import TableStore
         store = TableStore(spark, args.store, seed=args.tables)
-        for entry in run_tick(store, queries.clock(spark, args.as_of)):
+        for entry in run_tick(store, queries.clock(spark, args.as_of), parallel=args.parallel):
             print(f"{entry.job_name}\t{entry.status}\t{entry.message}")
         return 0
 

@@ -226,16 +226,18 @@ def summary_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- scheduler tick ------------------------------------------------------------------------
 
 def run_all_jobs(spark: SparkSession, tables_dir: str, as_of: Clock | None = None,
-                 store_root: str | None = None) -> DataFrame:
+                 store_root: str | None = None, parallel: bool = True) -> DataFrame:
     """Run one scheduler tick and return the five log rows it appended.
 
     The rate, summary, overdue, low-stock and cleanup jobs run in that order
     against a table store seeded from ``tables_dir`` (the seed is never
-    written); each job writes its table before its log row. ``store_root``
+    written); each job writes its table before its log row. The four jobs
+    before cleanup touch disjoint tables, so by default their data work runs
+    concurrently while their log rows keep the schedule order. ``store_root``
     defaults to a new folder below the session's checkpoint folder.
     """
     store = TableStore(spark, store_root or work_folder(spark, "tick"), seed=tables_dir)
-    entries = run_tick(store, clock(spark, as_of))
+    entries = run_tick(store, clock(spark, as_of), parallel=parallel)
     return log_rows(spark, entries)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import traceback
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -107,43 +108,69 @@ def write_outputs(store: TableStore, output: J.JobOutput) -> int | None:
     return counted
 
 
-def run_job(store: TableStore, build: Callable[[TableStore], J.JobOutput], job_name: str,
-            as_of: Clock, catches_errors: bool = True) -> LogEntry:
-    """Build, write and log one job run; see the module docstring."""
+def execute_job(store: TableStore, build: Callable[[TableStore], J.JobOutput], job_name: str,
+                as_of: Clock, catches_errors: bool = True) -> LogEntry:
+    """Build and write one job run and return its log entry, without logging it."""
     run_at = to_instant(as_of)
     try:
         output = build(store)
         n = write_outputs(store, output)
-        entry = LogEntry(job_name, run_at, "success", output.message.format(n=n))
+        return LogEntry(job_name, run_at, "success", output.message.format(n=n))
     except Exception as exc:
         if not catches_errors:
             raise
-        entry = LogEntry(job_name, run_at, "error", error_text(exc))
+        return LogEntry(job_name, run_at, "error", error_text(exc))
+
+
+def run_job(store: TableStore, build: Callable[[TableStore], J.JobOutput], job_name: str,
+            as_of: Clock, catches_errors: bool = True) -> LogEntry:
+    """Build, write and log one job run; see the module docstring."""
+    entry = execute_job(store, build, job_name, as_of, catches_errors)
     append_log(store, entry)
     return entry
 
 
 # -- the scheduled jobs against a store ------------------------------------------------
 
+def _rates(as_of):
+    return lambda s: J.update_exchange_rates(s.read("exchange_rates"),
+                                             s.read("rate_adjustments"), as_of)
+
+
+def _summary(as_of):
+    return lambda s: J.daily_sales_summary(s.read("sales_orders"),
+                                           s.read("daily_sales_summary"), as_of)
+
+
+def _overdue(as_of):
+    return lambda s: J.mark_overdue_invoices(s.read("invoices"), as_of)
+
+
+def _low_stock(as_of):
+    return lambda s: J.check_low_stock(s.read("inventory"), s.read("products"),
+                                       s.read("stock_alerts"), as_of)
+
+
+#: The four jobs that catch their errors, in schedule order; they touch
+#: disjoint tables apart from the log.
+CATCHING_JOBS = ((J.RATES_JOB, _rates), (J.SUMMARY_JOB, _summary),
+                 (J.OVERDUE_JOB, _overdue), (J.LOW_STOCK_JOB, _low_stock))
+
+
 def run_update_exchange_rates(store: TableStore, as_of: Clock) -> LogEntry:
-    return run_job(store, lambda s: J.update_exchange_rates(
-        s.read("exchange_rates"), s.read("rate_adjustments"), as_of), J.RATES_JOB, as_of)
+    return run_job(store, _rates(as_of), J.RATES_JOB, as_of)
 
 
 def run_daily_sales_summary(store: TableStore, as_of: Clock) -> LogEntry:
-    return run_job(store, lambda s: J.daily_sales_summary(
-        s.read("sales_orders"), s.read("daily_sales_summary"), as_of), J.SUMMARY_JOB, as_of)
+    return run_job(store, _summary(as_of), J.SUMMARY_JOB, as_of)
 
 
 def run_mark_overdue_invoices(store: TableStore, as_of: Clock) -> LogEntry:
-    return run_job(store, lambda s: J.mark_overdue_invoices(s.read("invoices"), as_of),
-                   J.OVERDUE_JOB, as_of)
+    return run_job(store, _overdue(as_of), J.OVERDUE_JOB, as_of)
 
 
 def run_check_low_stock(store: TableStore, as_of: Clock) -> LogEntry:
-    return run_job(store, lambda s: J.check_low_stock(
-        s.read("inventory"), s.read("products"), s.read("stock_alerts"), as_of),
-        J.LOW_STOCK_JOB, as_of)
+    return run_job(store, _low_stock(as_of), J.LOW_STOCK_JOB, as_of)
 
 
 def run_cleanup(store: TableStore, as_of: Clock) -> LogEntry:
@@ -163,5 +190,22 @@ TICK = (run_update_exchange_rates, run_daily_sales_summary, run_mark_overdue_inv
         run_check_low_stock, run_cleanup)
 
 
-def run_tick(store: TableStore, as_of: Clock) -> list[LogEntry]:
-    return [run(store, as_of) for run in TICK]
+def run_tick(store: TableStore, as_of: Clock, parallel: bool = False) -> list[LogEntry]:
+    """One scheduler tick: the rate, summary, overdue and low-stock jobs, then cleanup.
+
+    With ``parallel`` the four jobs' data work runs concurrently (they read
+    and write disjoint tables), and their log rows are still appended in
+    schedule order, each after its job's data is written; cleanup runs last.
+    """
+    if not parallel:
+        return [run(store, as_of) for run in TICK]
+    with ThreadPoolExecutor(max_workers=len(CATCHING_JOBS)) as pool:
+        futures = [pool.submit(execute_job, store, build(as_of), name, as_of)
+                   for name, build in CATCHING_JOBS]
+        entries = []
+        for future in futures:
+            entry = future.result()
+            append_log(store, entry)
+            entries.append(entry)
+    entries.append(run_cleanup(store, as_of))
+    return entries

@@ -94,3 +94,16 @@ def test_replace_together_publishes_all_or_none(spark, store):
     with pytest.raises(Exception):
         store.replace_together({"cron_job_logs": good, "exchange_rates": bad})
     assert store.versions("cron_job_logs") == [] and store.versions("exchange_rates") == []
+
+
+def test_parallel_tick_matches_sequential(spark, sf0001):
+    from tests.compare import spark_rows
+    stores = [TableStore(spark, tempfile.mkdtemp(prefix="store-", dir="/tmp"), seed=sf0001)
+              for _ in range(2)]
+    seq = L.run_tick(stores[0], AS_OF)
+    par = L.run_tick(stores[1], AS_OF, parallel=True)
+    assert [(e.job_name, e.status, e.message) for e in seq] == \
+        [(e.job_name, e.status, e.message) for e in par]
+    for table in ("exchange_rates", "daily_sales_summary", "invoices", "stock_alerts",
+                  "cron_job_logs"):
+        assert spark_rows(stores[0].read(table)) == spark_rows(stores[1].read(table))
