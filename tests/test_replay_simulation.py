@@ -1,4 +1,4 @@
-"""The hourly low-stock replay against a tick-by-tick simulation in plain Python."""
+"""The schedule replays against tick-by-tick simulations in plain Python."""
 
 import datetime as dt
 import random
@@ -6,8 +6,9 @@ from decimal import Decimal as D
 
 import pytest
 
-from ledgerlark.plans.replays import replay_low_stock_hourly
-from ledgerlark.sources.schemas import INVENTORY, PRODUCTS, STOCK_ALERTS, STOCK_CHANGES
+from ledgerlark.plans.replays import replay_low_stock_hourly, replay_sales_summary_daily
+from ledgerlark.sources.schemas import (DAILY_SALES_SUMMARY, INVENTORY, ORDER_CHANGES,
+                                        PRODUCTS, SALES_ORDERS, STOCK_ALERTS, STOCK_CHANGES)
 
 UTC = dt.timezone.utc
 FIRST = dt.datetime(2026, 6, 30, 1, tzinfo=UTC)
@@ -74,3 +75,74 @@ def test_replay_matches_tick_by_tick(spark, seed):
         spark.createDataFrame(alerts, STOCK_ALERTS.schema), TICKS[0], TICKS[-1])
     got = sorted(tuple(r) for r in df.collect())
     assert got == simulate(products, inventory, changes, alerts)
+
+
+DAYS = [dt.datetime(2026, 6, 27, 1, tzinfo=UTC) + dt.timedelta(days=d) for d in range(5)]
+
+
+def random_orders(seed):
+    rnd = random.Random(seed)
+    base = dt.datetime(2026, 6, 15, tzinfo=UTC)
+    orders = []
+    for oid in range(1, 25):
+        when = base + dt.timedelta(hours=rnd.randint(0, 24 * 20))
+        row = (oid, f"SO-{oid}", 1, rnd.choice(["confirmed", "cancelled", "draft"]), when,
+               "THB", D(rnd.randint(-500, 5000)) / 100)
+        orders.append(row)
+        if rnd.random() < 0.15:
+            orders.append(row)                            # exact repeat
+    changes, seq = [], 0
+    for cid in range(30):
+        seq += 1
+        oid = rnd.randint(1, 30)                          # ids above 24 are new orders
+        when = base + dt.timedelta(hours=rnd.randint(0, 24 * 20))
+        at = DAYS[0] + dt.timedelta(hours=rnd.randint(-30, 24 * 5))
+        changes.append((cid, oid, f"SO-{oid}", 1, rnd.choice(["shipped", "cancelled"]), when,
+                        D(rnd.randint(0, 9000)) / 100, at, seq))
+    rnd.shuffle(changes)
+    summary = [(7, dt.date(2026, 6, 25), 1, D("1.00"), D("1.00"), DAYS[0]),
+               (8, dt.date(2026, 6, 10), 2, D("3.00"), D("1.50"), DAYS[0])]
+    return orders, changes, summary
+
+
+def simulate_summary(orders, changes, summary):
+    state = {r[0]: r for r in summary_rows(summary)}
+    stored = {o[0]: (o[3], o[4], o[6]) for o in orders}
+    for tick in DAYS:
+        newest = {}
+        for c in changes:
+            if c[7] <= tick and (c[1] not in newest or c[8] > newest[c[1]][0]):
+                newest[c[1]] = (c[8], (c[4], c[5], c[6]))
+        current = dict(stored)
+        current.update({oid: v for oid, (_, v) in newest.items()})
+        start = tick.date() - dt.timedelta(days=7)
+        per_day = {}
+        for status, when, amount in current.values():
+            day = when.astimezone(UTC).date()
+            if status != "cancelled" and day >= start:
+                n, total = per_day.get(day, (0, D(0)))
+                per_day[day] = (n + 1, total + amount)
+        for day, (n, total) in per_day.items():
+            cents = int(total * 100)
+            q = (2 * abs(cents) + n) // (2 * n)
+            avg = (D(q) if cents >= 0 else -D(q)) / 100
+            state[day] = (day, n, total, avg, tick.replace(tzinfo=None))
+    return sorted(state.values())
+
+
+def summary_rows(summary):
+    return [(s[1], s[2], s[3], s[4], s[5].replace(tzinfo=None)) for s in summary]
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_summary_replay_matches_tick_by_tick(spark, seed):
+    orders, changes, summary = random_orders(seed)
+    df = replay_sales_summary_daily(
+        spark.createDataFrame(orders, SALES_ORDERS.schema),
+        spark.createDataFrame(changes, ORDER_CHANGES.schema),
+        spark.createDataFrame(summary, DAILY_SALES_SUMMARY.schema), DAYS[0], DAYS[-1])
+    got = sorted((r.summary_date, r.total_orders, r.total_revenue, r.avg_order_value,
+                  r.generated_at) for r in df.collect())
+    want = simulate_summary(orders, changes, summary)
+    assert [(d, n, t.normalize(), a.normalize(), g) for d, n, t, a, g in got] == \
+        [(d, n, D(t).normalize(), D(a).normalize(), g) for d, n, t, a, g in want]
