@@ -1,4 +1,7 @@
-"""Boundary cases of the jobs on small hand-built tables, including odd rows."""
+"""Boundary cases of the jobs on small hand-built tables, including odd rows.
+
+All rows here are made up for the tests.
+"""
 
 import datetime as dt
 from decimal import Decimal as D

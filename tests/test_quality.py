@@ -1,4 +1,4 @@
-"""Rule checks on small tables with injected violations."""
+"""Rule checks on small tables with injected violations (rows made up for the tests)."""
 
 import datetime as dt
 import os

@@ -16,6 +16,7 @@ TICKS = [FIRST + dt.timedelta(hours=h) for h in range(6)]
 
 
 def random_tables(seed):
+    # Random rows made up for the test, with the odd cases the feeds promise.
     rnd = random.Random(seed)
     products = []
     for pid in range(1, 7):
@@ -81,6 +82,7 @@ DAYS = [dt.datetime(2026, 6, 27, 1, tzinfo=UTC) + dt.timedelta(days=d) for d in
 
 
 def random_orders(seed):
+    # Random orders and changes made up for the test.
     rnd = random.Random(seed)
     base = dt.datetime(2026, 6, 15, tzinfo=UTC)
     orders = []

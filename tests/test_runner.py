@@ -49,6 +49,7 @@ def test_tick_writes_tables_then_logs(spark, store, sf0001):
 
 
 def test_failed_job_logs_error_and_changes_nothing(spark, store):
+    # A rate history corrupted on purpose for the test: rates stored as text.
     rates = store.read("exchange_rates").withColumn("rate", F.col("rate").cast("string"))
     rates.write.parquet(store.version_path("exchange_rates", 1))
     logs_before = store.read("cron_job_logs").count()
@@ -66,6 +67,7 @@ def test_failed_job_logs_error_and_changes_nothing(spark, store):
 
 
 def test_cleanup_raises_without_log_row(spark, store):
+    # Corrupted on purpose for the test: the time column holds text.
     bad = store.read("exchange_rates").withColumn("fetched_at", F.lit("x"))
     bad.write.parquet(store.version_path("exchange_rates", 1))
     before = store.read("cron_job_logs").count()

@@ -20,6 +20,7 @@ def test_scan_keeps_values_and_repeats(spark, odd):
 
 
 def test_scan_fails_on_missing_or_retyped_column(spark, sf0001):
+    # Files broken on purpose for the test: one lacks a column, one retypes it.
     orders = read_table(spark, sf0001, "sales_orders")
     folder = tempfile.mkdtemp(prefix="scan-", dir="/tmp")
     missing, retyped = os.path.join(folder, "missing"), os.path.join(folder, "retyped")

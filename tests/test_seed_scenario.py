@@ -26,6 +26,7 @@ def date(n):
 
 
 def seed_tables(spark, adjustment):
+    # The ERP rows below are made up for the test.
     rows = {
         "products": [(i, 1, f"SKU-{i}", f"product {i}", D("10.00"), D("5.00"), level, True)
                      for i, level in enumerate([15, 10, 8, 100, 30, 40, 25, 60], start=1)],
