@@ -140,10 +140,10 @@ def test_overdue_marking_edges(spark):
 
 def test_low_stock_rules(spark):
     products = frame(spark, PRODUCTS, [
-        (1, 1, "S1", "a", D("1"), D("1"), 10, True),
-        (2, 1, "S2", "b", D("1"), D("1"), 10, False),
-        (3, 1, "S3", "c", D("1"), D("1"), None, True),
-        (4, 1, "S4", "d", D("1"), D("1"), 10, True)])
+        (1, 1, "SKU-1", "a", D("1"), D("1"), 10, True),
+        (2, 1, "SKU-2", "b", D("1"), D("1"), 10, False),
+        (3, 1, "SKU-3", "c", D("1"), D("1"), None, True),
+        (4, 1, "SKU-4", "d", D("1"), D("1"), 10, True)])
     inventory = frame(spark, INVENTORY, [
         (1, 1, "MAIN", 10, ts(2024, 3, 1)),     # equal to level: low
         (2, 2, "MAIN", 1, ts(2024, 3, 1)),      # inactive product
