@@ -352,3 +352,8 @@ def open_alert_backlog(spark: SparkSession, tables_dir: str, as_of: Clock | None
 def overdue_aging(spark: SparkSession, tables_dir: str, as_of: Clock | None = None) -> DataFrame:
     """Overdue invoices after the overdue run, by days past due."""
     return R.overdue_aging(_t(spark, tables_dir, "invoices"), clock(spark, as_of))
+
+
+def rate_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each pair's latest rate, its previous observation and the move between them."""
+    return R.rate_moves(_t(spark, tables_dir, "exchange_rates"))

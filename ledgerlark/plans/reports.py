@@ -157,6 +157,30 @@ def stale_rate_pairs(rates: DataFrame, as_of: Clock, max_age_hours: int = 24) ->
         .select(*PAIR, "last_fetched_at", age.alias("age_hours"), "rows")
 
 
+def rate_moves(rates: DataFrame) -> DataFrame:
+    """Each pair's latest rate next to its previous observation, and the move.
+
+    The two newest rows per pair (greatest fetched_at, then id; exact repeats
+    are one row) come from a per-pair top-2, which Spark limits before the
+    shuffle, so a pair holding a large share of the history sends only its
+    local winners. Pairs with one observation have no previous rate.
+    """
+    distinct = rates.dropDuplicates(["id"])
+    window = Window.partitionBy(*PAIR).orderBy(F.col("fetched_at").desc(), F.col("id").desc())
+    top = distinct.withColumn("__n", F.row_number().over(window)).filter(F.col("__n") <= 2)
+    pairs = top.groupBy(*PAIR).agg(
+        F.max(F.when(F.col("__n") == 1, F.struct("fetched_at", "rate"))).alias("last"),
+        F.max(F.when(F.col("__n") == 2, F.struct("fetched_at", "rate"))).alias("prev"))
+    change = F.col("last.rate") - F.col("prev.rate")
+    return pairs.select(
+        *PAIR, F.col("last.fetched_at").alias("fetched_at"), F.col("last.rate").alias("rate"),
+        F.col("prev.fetched_at").alias("previous_fetched_at"),
+        F.col("prev.rate").alias("previous_rate"),
+        change.cast("decimal(18,6)").alias("change"),
+        F.when(F.col("prev.rate") != 0, F.round(change / F.col("prev.rate") * 100, 4))
+         .cast("double").alias("change_pct"))
+
+
 def days_before_hours(as_of: Clock, hours: int):
     return instant(as_of) - F.make_dt_interval(hours=F.lit(hours))
 
