@@ -6,9 +6,11 @@ from decimal import Decimal as D
 
 import pytest
 
-from ledgerlark.plans.replays import replay_low_stock_hourly, replay_sales_summary_daily
-from ledgerlark.sources.schemas import (DAILY_SALES_SUMMARY, INVENTORY, ORDER_CHANGES,
-                                        PRODUCTS, SALES_ORDERS, STOCK_ALERTS, STOCK_CHANGES)
+from ledgerlark.plans.replays import (replay_low_stock_hourly, replay_sales_summary_daily,
+                                     roll_rates_forward)
+from ledgerlark.sources.schemas import (DAILY_SALES_SUMMARY, EXCHANGE_RATES, INVENTORY,
+                                        ORDER_CHANGES, PRODUCTS, RATE_ADJUSTMENTS,
+                                        SALES_ORDERS, STOCK_ALERTS, STOCK_CHANGES)
 
 UTC = dt.timezone.utc
 FIRST = dt.datetime(2026, 6, 30, 1, tzinfo=UTC)
@@ -148,3 +150,54 @@ def test_summary_replay_matches_tick_by_tick(spark, seed):
     want = simulate_summary(orders, changes, summary)
     assert [(d, n, t.normalize(), a.normalize(), g) for d, n, t, a, g in got] == \
         [(d, n, D(t).normalize(), D(a).normalize(), g) for d, n, t, a, g in want]
+
+
+CLOCK = dt.datetime(2026, 7, 1, 12, tzinfo=UTC)
+
+
+def random_rates(seed):
+    # Random rate rows made up for the test: future stamps, equal times, repeats.
+    rnd = random.Random(seed)
+    rates, rid = [], 1
+    for base in ("USD", "EUR", "usd"):
+        for _ in range(rnd.randint(1, 4)):
+            minutes = rnd.choice([-120, -5, 0, 3, 7, 7, 20])
+            row = (rid, base, "THB", D(rnd.randint(1, 4_000_000)) / 10**6,
+                   CLOCK + dt.timedelta(minutes=minutes))
+            rates.append(row)
+            if rnd.random() < 0.2:
+                rates.append(row)
+            rid += 1
+    adjustments = [(b, "THB", D(rnd.randint(-500, 499)) / 10**5) for b in ("USD", "EUR")]
+    return rates, adjustments
+
+
+def simulate_rates(rates, adjustments, steps):
+    delta = {(b, q): d for b, q, d in adjustments}
+    history = list(rates)
+    next_id = max(r[0] for r in rates) + 1
+    out = []
+    for k in range(1, steps + 1):
+        at = CLOCK + dt.timedelta(minutes=k - 1)
+        latest = {}
+        for r in history:
+            key = (r[1], r[2])
+            if key not in latest or (r[4], r[0]) > (latest[key][4], latest[key][0]):
+                latest[key] = r
+        for key in sorted(latest):
+            rate = latest[key][3] * (1 + delta.get(key, D(0)))
+            rounded = rate.quantize(D("0.000001"), rounding="ROUND_HALF_UP")
+            history.append((next_id, key[0], key[1], rounded, at))
+            next_id += 1
+            out.append((key[0], key[1], k, rounded, at.replace(tzinfo=None)))
+    return sorted(out)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_rate_roll_matches_minute_by_minute(spark, seed):
+    rates, adjustments = random_rates(seed)
+    df = roll_rates_forward(spark.createDataFrame(rates, EXCHANGE_RATES.schema),
+                            spark.createDataFrame(adjustments, RATE_ADJUSTMENTS.schema),
+                            CLOCK, steps=15)
+    got = sorted(tuple(r) for r in df.collect())
+    assert got == simulate_rates(rates, adjustments, 15)
