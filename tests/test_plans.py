@@ -45,8 +45,10 @@ def test_batch_jobs_run_without_python(spark, sf001, name):
         assert node not in plan
 
 
-def test_latest_per_key_limits_before_the_shuffle(spark, sf001):
-    plan = plan_of(Q.latest_rate_per_pair(spark, sf001))
+@pytest.mark.parametrize("name", ["latest_rate_per_pair", "rate_moves", "job_last_runs",
+                                  "latest_order_changes", "latest_stock_levels"])
+def test_latest_per_key_limits_before_the_shuffle(spark, sf001, name):
+    plan = plan_of(getattr(Q, name)(spark, sf001))
     assert plan.count("WindowGroupLimit") >= 2
 
 
