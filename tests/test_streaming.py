@@ -166,3 +166,15 @@ def test_compaction_keeps_the_newest_versions(spark, odd):
     assert spark_rows(levels.latest().select(*expected.columns)) == spark_rows(expected)
     levels.compact()
     assert spark_rows(levels.latest().select(*expected.columns)) == spark_rows(expected)
+
+
+def test_feed_file_with_another_type_fails_the_stream(spark, odd):
+    feed, parts = split_feed(odd, "order_changes", 2)
+    deliver(feed, "order_changes", 0, parts[0])
+    # A feed file broken on purpose for the test: seq arrives as text.
+    broken = parts[1].set_column(parts[1].schema.get_field_index("seq"), "seq",
+                                 parts[1].column("seq").cast("string"))
+    deliver(feed, "order_changes", 1, broken)
+    work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    with pytest.raises(Exception):
+        S.order_versions(spark, feed, work).run_available()
