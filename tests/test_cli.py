@@ -21,3 +21,14 @@ def test_run_shows_and_writes(spark, sf0001, capsys):
                  "2026-07-01T12:00:00Z", "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
     assert main(["run", "no_such_query", "--tables", sf0001]) == 2
+
+
+def test_tick_prints_the_five_log_rows(spark, sf0001, capsys):
+    store = tempfile.mkdtemp(prefix="cli-store-", dir="/tmp")
+    assert main(["tick", "--tables", sf0001, "--store", store, "--parallel",
+                 "--as-of", "2026-07-01T12:00:00Z"]) == 0
+    lines = [line.split("\t") for line in capsys.readouterr().out.strip().splitlines()]
+    assert [line[0] for line in lines] == [
+        "job_update_exchange_rates", "job_daily_sales_summary", "job_mark_overdue_invoices",
+        "job_check_low_stock", "job_cleanup"]
+    assert {line[1] for line in lines} == {"success"}
