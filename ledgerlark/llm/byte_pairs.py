@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlark.llm.storage import table, vocabulary_path
+from ledgerlark.llm.storage import extended, table, vocabulary_path
 from ledgerlark.llm.token_counts import SPLIT_PATTERN
 
 #: Pieces whose ids a Python worker remembers; it then starts anew. About 200 bytes each.
@@ -246,17 +246,17 @@ def _map_column(df: DataFrame, path: str, source: str, target: str, kind: str, c
     """
     with open(path, "rb") as file:
         shared = df.sparkSession.sparkContext.broadcast(file.read())
-    others = [c for c in df.columns if c != target]
-    schema = df.select(*[f"`{c}`" for c in others]).schema.add(target, kind)
-    place = others.index(source)
+    df = df.drop(target)
+    schema = extended(df, **{target: kind})
+    place = df.columns.index(source)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = vocabulary(shared.value)
         for batch in batches:
             made = convert(pairs, batch.column(place))
-            yield pa.RecordBatch.from_arrays([*batch.columns, made], names=[*others, target])
+            yield pa.RecordBatch.from_arrays([*batch.columns, made], names=schema.names)
 
-    return df.select(*[f"`{c}`" for c in others]).mapInArrow(run, schema)
+    return df.mapInArrow(run, schema)
 
 
 def encode_texts(df: DataFrame, path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgerlark.session import work_folder
 
@@ -27,3 +28,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """A tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def extended(df: DataFrame, **kinds: str) -> StructType:
+    """The schema of ``df`` with more columns, given as name=type."""
+    schema = StructType(list(df.schema.fields))
+    for name, kind in kinds.items():
+        schema = schema.add(name, kind)
+    return schema

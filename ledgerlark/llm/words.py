@@ -42,7 +42,8 @@ def _letter_values(fold_case: bool) -> np.ndarray:
     return mix((letters + np.uint64(1)) * np.uint64(_BASE))
 
 
-_LETTERS = {fold: _letter_values(fold) for fold in (False, True)}
+#: Value of each byte in a hash; in FOLDED_LETTERS, A-Z count as a-z.
+LETTERS, FOLDED_LETTERS = _letter_values(False), _letter_values(True)
 
 
 @lru_cache(maxsize=2)
@@ -108,10 +109,10 @@ def find_words(part: TextSlice, fold_case: bool = False) -> Words:
     closes[:-1] &= ~inside[1:] | opens[1:]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     rows = np.searchsorted(part.bounds, starts, side="right") - 1
-    return Words(starts, ends, rows, _hash_ranges(part.data, starts, ends, _LETTERS[fold_case]))
+    return Words(starts, ends, rows, hash_ranges(part.data, starts, ends, FOLDED_LETTERS if fold_case else LETTERS))
 
 
-def _hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                  letters: np.ndarray) -> np.ndarray:
     """Hash byte ranges as differences of one running polynomial sum per block."""
     hashes = np.empty(len(starts), dtype=np.uint64)
@@ -144,3 +145,15 @@ def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 def per_row(rows: np.ndarray, count: int, weights: np.ndarray | None = None) -> np.ndarray:
     """Count entries, or sum their weights, for each of ``count`` rows."""
     return np.bincount(rows, weights=weights, minlength=count)
+
+
+def range_sums(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Sum of an array over each text of a slice."""
+    sums = np.zeros(len(flags) + 1, dtype=np.float64 if flags.dtype.kind == "f" else np.int64)
+    np.cumsum(flags, out=sums[1:])
+    return sums[bounds[1:]] - sums[bounds[:-1]]
+
+
+def row_keys(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """One 64-bit key for each pair of row and hash."""
+    return mix(hashes + rows.astype(np.uint64) * np.uint64(_BASE))
