@@ -32,7 +32,5 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 def extended(df: DataFrame, **kinds: str) -> StructType:
     """The schema of ``df`` with more columns, given as name=type."""
-    schema = StructType(list(df.schema.fields))
-    for name, kind in kinds.items():
-        schema = schema.add(name, kind)
-    return schema
+    added = StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in kinds.items()))
+    return StructType([*df.schema.fields, *added.fields])
