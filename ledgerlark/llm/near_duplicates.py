@@ -6,11 +6,12 @@ with equal shingle sets are one class from the start. For the others:
 1. Inverted lists map a retained value to the classes that hold it. Two similar sketches share so
    many values that they still share one among the few rarest of each, so only those are listed,
    and text that many documents quote makes no long lists.
-2. Within a list, classes are compared with a few of its members, not with each other. A list is
-   done when the others are linked to such a member or too far from it to matter; the Jaccard
-   distance is a metric, which shows who can still be linked with whom.
-3. The K smallest values of both sketches together estimate the similarity and filter the pairs.
-4. The full shingle sets of the remaining pairs decide.
+2. Every class is compared with the head of its lists, the class whose values are the most usual:
+   of a group of edited copies, that is the original. The K smallest values of both sketches
+   together estimate the similarity and filter these pairs; the full shingle sets decide.
+3. A class linked to the head is done with that list unless others, not linked to it, are near
+   enough to matter: the Jaccard distance is a metric. What remains of a list is compared in
+   blocks of bounded size, which return only as many links as connect them.
 
 Links are joined into connected components.
 """
@@ -21,7 +22,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlark.llm import words as W
@@ -31,9 +32,9 @@ from ledgerlark.llm.storage import extended, stored, table
 #: Values in a sketch.
 SKETCH = 64
 #: Standard errors by which a pair at the threshold may fall short in a sketch.
-ERRORS = 4.5
-#: Lists of at most this many classes are compared in full after the first round.
-SHORT_LIST = 8
+ERRORS = 3.5
+#: Classes of a list that are compared with each other, or with as many others, in one place.
+BLOCK = 256
 
 
 def _shingle_sets(part: W.TextSlice, size: int) -> Iterator[np.ndarray]:
@@ -128,7 +129,9 @@ def _slack(share: float) -> float:
 
 
 def _rare_lists(classes: DataFrame, share: float) -> DataFrame:
-    """Inverted lists over the rarest retained values of each class: ``value``, ``set_id``.
+    """Inverted lists over the rarest retained values: ``value``, ``set_id``, ``usual``.
+
+    ``usual`` says how many classes hold the values of this one.
 
     Sketches of a similar pair share at least ``least`` values. Ordered alike, two sets that share
     so many also share one among their first ``size - least + 1``. Values of one class only come
@@ -143,10 +146,12 @@ def _rare_lists(classes: DataFrame, share: float) -> DataFrame:
     shared = values.join(common, "value").groupBy("set_id").agg(
         F.sort_array(F.collect_list(F.struct("holders", "value"))).alias("shared"))
     places = shared.join(classes.select("set_id", F.size("sketch").alias("held")), "set_id").select(
-        "set_id", "shared", (size - least + 1 - (size - F.size("shared"))).cast("int").alias("places"))
+        "set_id", "shared",
+        F.aggregate("shared", F.lit(0).cast("long"), lambda n, x: n + x["holders"]).alias("usual"),
+        (size - least + 1 - (size - F.size("shared"))).cast("int").alias("places"))
     return places.where("places > 0").select(
-        "set_id", F.explode(F.slice("shared", F.lit(1), F.col("places"))).alias("entry")).select(
-        F.col("entry.value").alias("value"), "set_id")
+        "set_id", "usual", F.explode(F.slice("shared", F.lit(1), F.col("places"))).alias("entry")
+    ).select(F.col("entry.value").alias("value"), "set_id", "usual")
 
 
 def _estimate(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -162,6 +167,14 @@ def _estimate(pairs: DataFrame, classes: DataFrame) -> DataFrame:
         "a", "b", (common / F.size("smallest")).alias("seen"), ratio.alias("ratio"))
 
 
+def _sets_of(wanted: DataFrame, classes: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """The full shingle sets of the classes named in ``wanted``, from one document of each."""
+    owners = wanted.join(classes, "set_id").select(F.col("doc_id").alias("owner")).distinct()
+    texts = docs.join(owners, docs["doc_id"].eqNullSafe(F.col("owner")), "left_semi")
+    sets = _full_sets(texts, size).join(wanted, "set_id", "left_semi")
+    return stored(wanted.sparkSession, sets.dropDuplicates(["set_id"]), "duplicate-sets")
+
+
 def _judge(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int,
            percent: int) -> DataFrame:
     """Whether each pair of classes is linked, and a distance: exact for links, else a least one."""
@@ -171,10 +184,7 @@ def _judge(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int,
     likely = (F.col("seen") >= share - _slack(share)) & (F.col("ratio") >= share)
     close = judged.where(likely).select("a", "b")
     wanted = close.select(F.col("a").alias("set_id")).union(close.select("b")).distinct()
-    owners = wanted.join(classes, "set_id").select(F.col("doc_id").alias("owner")).distinct()
-    texts = docs.join(owners, docs["doc_id"].eqNullSafe(F.col("owner")), "left_semi")
-    sets = _full_sets(texts, size).join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"])
-    sets = stored(spark, sets, "duplicate-sets")
+    sets = _sets_of(wanted, classes, docs, size)
     both = close.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left")), "a"
                       ).join(sets.select(F.col("set_id").alias("b"),
                                          F.col("shingles").alias("right")), "b")
@@ -182,42 +192,85 @@ def _judge(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int,
     exact = _similarities(both).select("a", "b", linked.alias("linked"),
                                        (1 - F.col("common") / F.col("total")).alias("distance"))
     most = F.least(F.lit(1.0), F.col("ratio"), F.col("seen") + _slack(0.5))
-    return exact.unionByName(judged.where(~likely).select(
-        "a", "b", F.lit(False).alias("linked"), (1 - most).alias("distance")))
+    return stored(spark, exact.unionByName(judged.where(~likely).select(
+        "a", "b", F.lit(False).alias("linked"), (1 - most).alias("distance"))), "duplicate-pairs")
+
+
+def _connect(names: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+    """Links between similar sets, but none between sets that others already connect."""
+    sizes = np.array([len(s) for s in sets])
+    values, places = np.unique(np.concatenate(sets), return_inverse=True)
+    starts = np.cumsum(sizes) - sizes
+    group = np.arange(len(sets))
+    held = np.zeros(len(values), dtype=np.int64)
+    for one in range(len(sets) - 1):
+        mine = places[starts[one]:starts[one] + sizes[one]]
+        held[mine] = 1
+        common = np.add.reduceat(held[places[starts[one + 1]:]], starts[one + 1:] - starts[one + 1])
+        held[mine] = 0
+        similar = 100 * common >= percent * (sizes[one] + sizes[one + 1:] - common)
+        for other in np.flatnonzero(similar) + one + 1:
+            if group[other] != group[one]:
+                group[group == group[other]] = group[one]
+                yield names[one], names[other]
+
+
+def _compare_lists(lists: DataFrame, classes: DataFrame, docs: DataFrame, size: int,
+                   percent: int) -> DataFrame:
+    """Links within lists, compared block by block: ``a``, ``b``. Equal lists are compared once."""
+    members = lists.groupBy("value").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("same"))
+    once = members.where("n > 1").groupBy("n", "same").agg(F.min("value").alias("value"))
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    dealt = lists.join(once.select("value", blocks.alias("blocks")), "value").withColumn(
+        "block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        F.xxhash64("value", F.least("block", "other"), F.greatest("block", "other")).alias("meeting"),
+        "set_id")
+    sets = _sets_of(met.select("set_id").distinct(), classes, docs, size)
+    sorted_in = met.join(sets, "set_id").repartition("meeting").sortWithinPartitions("meeting")
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, names, held = None, [], []
+
+        def links() -> pa.RecordBatch:
+            found = list(_connect(np.array(names), held, percent)) if len(held) > 1 else []
+            return pa.RecordBatch.from_arrays(
+                [pa.array([pair[side] for pair in found], pa.int64()) for side in (0, 1)],
+                names=["a", "b"])
+
+        for batch in batches:
+            for meeting, name, shingles in zip(*(batch.column(c).to_pylist() for c in (
+                    "meeting", "set_id", "shingles"))):
+                if meeting != now:
+                    yield links()
+                    now, names, held = meeting, [], []
+                names.append(name)
+                held.append(np.frombuffer(shingles, dtype=np.int64))
+        yield links()
+
+    return sorted_in.mapInArrow(run, "a long, b long")
 
 
 def _links(classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links that join all similar classes, though not every pair of a group of copies."""
+    """Links that connect all similar classes, though not every pair of a group of copies."""
     spark = classes.sparkSession
-    links = None
     lists = stored(spark, _rare_lists(classes, percent / 100), "duplicate-lists")
-    compared = 1
-    while True:
-        nearest = Window.partitionBy("value").orderBy("set_id")
-        heads = lists.withColumn("place", F.row_number().over(nearest)).where(
-            F.col("place") <= compared).select(F.col("value").alias("of"), F.col("set_id").alias("b"))
-        met = lists.join(heads, (F.col("value") == F.col("of")) & (F.col("set_id") > F.col("b"))
-                         ).select("value", F.col("set_id").alias("a"), "b")
-        judged = stored(spark, _judge(met.select("a", "b").distinct(), classes, docs, size, percent),
-                        "duplicate-pairs")
-        found = judged.where("linked").select("a", "b")
-        links = found if links is None else links.unionByName(found)
-
-        # A class linked to a head can leave the list unless another one, not linked to that
-        # head, is near enough to the head to be linked with the class.
-        known = met.join(judged, ["a", "b"])
-        others = known.where(~F.col("linked")).groupBy("value", "b").agg(
-            F.min("distance").alias("next"))
-        settled = known.where("linked").join(others, ["value", "b"], "left").where(
-            F.col("next").isNull() | (F.col("distance") + (1 - percent / 100) < F.col("next")))
-        gone = settled.select("value", F.col("a").alias("set_id")).union(
-            heads.select("of", "b")).distinct()
-        rest = lists.join(gone, ["value", "set_id"], "left_anti")
-        open_lists = rest.groupBy("value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-        lists = stored(spark, rest.join(open_lists, "value", "left_semi"), "duplicate-lists")
-        if lists.isEmpty():
-            return links
-        compared = max(SHORT_LIST, 2 * compared)
+    heads = lists.groupBy(F.col("value").alias("of")).agg(
+        F.max(F.struct("usual", "set_id")).alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    met = lists.join(heads, F.col("value") == F.col("of")).select(
+        "value", F.col("set_id").alias("a"), F.col("head.set_id").alias("b"))
+    judged = _judge(met.where("a != b").select("a", "b").distinct(), classes, docs, size, percent)
+
+    known = met.where("a != b").join(judged, ["a", "b"])
+    nearest = known.where(~F.col("linked")).groupBy(F.col("value").alias("of")).agg(
+        F.min("distance").alias("nearest"))
+    reach = F.col("distance") + (1 - percent / 100)
+    rest = known.join(nearest, F.col("value") == F.col("of")).where(
+        ~F.col("linked") | (reach >= F.col("nearest"))).select("value", F.col("a").alias("set_id"))
+    rest = stored(spark, rest, "duplicate-lists")
+    return judged.where("linked").select("a", "b").unionByName(
+        _compare_lists(rest, classes, docs, size, percent))
 
 
 def find_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, text: str = "text",

@@ -98,9 +98,12 @@ class Words:
     hashes: np.ndarray
 
 
-def find_words(part: TextSlice, fold_case: bool = False) -> Words:
-    """All words of a slice. ``fold_case`` makes A-Z equal to a-z in the hashes."""
-    inside = ~IS_SPACE[part.data]
+def find_words(part: TextSlice, fold_case: bool = False, between: np.ndarray = IS_SPACE) -> Words:
+    """All words of a slice. ``fold_case`` makes A-Z equal to a-z in the hashes.
+
+    ``between`` marks the bytes that separate words.
+    """
+    inside = ~between[part.data]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
     firsts = part.bounds[:-1][part.bounds[:-1] < part.bounds[1:]]
@@ -109,7 +112,8 @@ def find_words(part: TextSlice, fold_case: bool = False) -> Words:
     closes[:-1] &= ~inside[1:] | opens[1:]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     rows = np.searchsorted(part.bounds, starts, side="right") - 1
-    return Words(starts, ends, rows, hash_ranges(part.data, starts, ends, FOLDED_LETTERS if fold_case else LETTERS))
+    letters = FOLDED_LETTERS if fold_case else LETTERS
+    return Words(starts, ends, rows, hash_ranges(part.data, starts, ends, letters))
 
 
 def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
