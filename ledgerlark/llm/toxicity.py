@@ -1,8 +1,9 @@
 """Toxic spans by a linear-chain conditional random field, and document scores from them.
 
-Only whole documents are labelled, so tokens get their labels first: in toxic documents, words
-that occur in clearly more toxic than clean documents. The field then learns how strongly each
-word, and the state of its neighbour, speaks for a toxic token. Forward-backward marginals give
+Only whole documents are labelled, so tokens get their labels first: in toxic documents, those with
+a word or word stem that occurs in clearly more toxic than clean documents. The field then learns
+how strongly each word, each stem, and the state of the neighbour speak for a toxic token; stems
+carry over to forms that training never saw. Forward-backward marginals give
 every token a probability; their sum and their share of a text make the document's score, and the
 tokens that are more likely toxic than not are the offending spans.
 """
@@ -22,11 +23,13 @@ from ledgerlark.llm.storage import extended, table
 
 #: Labelled documents of each class that the field is fitted to, drawn by a hash of their id.
 TRAINING_DOCUMENTS = 1000
-#: A toxic word is this much more usual in toxic documents, and occurs in this share of them.
+#: A toxic feature is this much more usual in toxic documents, and occurs in this share of them.
 ODDS = 8.0
-LEAST_SHARE = 0.03
-#: Word weights; words share them by hash.
-BUCKETS = 1 << 18
+LEAST_SHARE = 0.02
+#: Feature weights; features share them by hash. A token's features are its word, and the word's
+#: first bytes in these lengths.
+BUCKETS = 1 << 20
+STEMS = (4, 5, 6)
 STEPS = 60
 RATE = 0.3
 SHRINKAGE = 0.01
@@ -77,6 +80,13 @@ def _messages(odds: np.ndarray, opens: np.ndarray, moves: np.ndarray,
     return out.transpose(2, 1, 0).reshape(-1, 2)[:count]
 
 
+def _document_features(marginals: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
+    """For each text a constant, its toxic tokens, and their share as if it had 50 more words."""
+    total = W.per_row(rows, count, marginals)
+    share = total / (W.per_row(rows, count) + 50)
+    return np.column_stack([np.ones(count), np.log1p(total), np.log1p(100 * share)])
+
+
 @dataclass
 class ToxicField:
     """Weights of the field, and of the logistic step from marginals to a document's score."""
@@ -88,7 +98,7 @@ class ToxicField:
     scoring: np.ndarray
 
     def _chain(self, words: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
-        odds = np.exp(np.clip(self.bias + self.weights[words], -30, 30))
+        odds = np.exp(np.clip(self.bias + self.weights[words].sum(axis=1), -30, 30))
         edge = rows[1:] != rows[:-1]
         opens, closes = np.append(True, edge), np.append(edge, True)
         ahead = _messages(odds, opens, self.moves, self.start)
@@ -105,45 +115,52 @@ class ToxicField:
 
     def score(self, marginals: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
         """A score from 0 to 1 for each text, from the sum and the share of toxic tokens."""
-        total = W.per_row(rows, count, marginals)
-        share = total / np.maximum(W.per_row(rows, count), 1)
-        features = np.column_stack([np.ones(count), np.log1p(total), np.log1p(100 * share)])
+        features = _document_features(marginals, rows, count)
         return 1 / (1 + np.exp(-np.clip(features @ self.scoring, -30, 30)))
 
 
-def _buckets(part: W.TextSlice) -> tuple[W.Words, np.ndarray]:
+def _features(part: W.TextSlice) -> tuple[W.Words, np.ndarray]:
+    """The words of a slice, and a row of feature numbers for each."""
     found = W.find_words(part, fold_case=True, between=BETWEEN)
-    return found, (found.hashes % np.uint64(BUCKETS)).astype(np.int64)
+    hashes = [found.hashes]
+    for length in STEMS:
+        ends = np.minimum(found.starts + length, found.ends)
+        hashes.append(W.mix(W.hash_ranges(part.data, found.starts, ends, W.FOLDED_LETTERS)
+                            + np.uint64(length)))
+    return found, np.column_stack([h % np.uint64(BUCKETS) for h in hashes]).astype(np.int32)
 
 
 def _label_tokens(words: np.ndarray, rows: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Mark the toxic words of toxic documents.
+    """Mark the tokens of toxic documents that have a toxic feature.
 
-    A word counts once for each document, and only where its neighbours are new: otherwise copies
-    of one toxic document would make all of its words toxic.
+    A feature counts once for each document, and only where the word's neighbours are new:
+    otherwise copies of one toxic document would make all of its words toxic.
     """
-    around = np.stack([np.roll(words, 1), words, np.roll(words, -1)]).astype(np.uint64)
-    window = W.mix(W.mix(W.mix(around[0]) + around[1]) + around[2])
+    word = words[:, 0].astype(np.uint64)
+    window = W.mix(W.mix(W.mix(np.roll(word, 1)) + word) + np.roll(word, -1))
     _, new = np.unique(window, return_index=True)
-    _, once = np.unique(rows[new] * BUCKETS + words[new], return_index=True)
-    new = new[once]
-    bad = toxic[rows[new]]
-    in_toxic = np.bincount(words[new][bad], minlength=BUCKETS)
-    in_clean = np.bincount(words[new][~bad], minlength=BUCKETS)
     documents = max(int(toxic.sum()), 1), max(int((~toxic).sum()), 1)
-    likely = (in_toxic / documents[0] > ODDS * (in_clean + 0.5) / documents[1]) & (
-        in_toxic >= max(3, LEAST_SHARE * documents[0]))
-    return likely[words] & toxic[rows]
+    marked = np.zeros(len(words), dtype=bool)
+    for feature in words.T:
+        _, once = np.unique(rows[new] * BUCKETS + feature[new], return_index=True)
+        some = new[once]
+        bad = toxic[rows[some]]
+        in_toxic = np.bincount(feature[some][bad], minlength=BUCKETS)
+        in_clean = np.bincount(feature[some][~bad], minlength=BUCKETS)
+        likely = (in_toxic / documents[0] > ODDS * (in_clean + 0.5) / documents[1]) & (
+            in_toxic >= max(3, LEAST_SHARE * documents[0]))
+        marked |= likely[feature]
+    return marked & toxic[rows]
 
 
 def fit_field(texts: pa.Array, toxic: np.ndarray) -> ToxicField:
     """Fit the field to labelled texts by gradient steps on its likelihood."""
     tokens, owners = [], []
     for part in W.text_slices(texts):
-        found, words = _buckets(part)
+        found, words = _features(part)
         tokens.append(words)
         owners.append(found.rows + part.first_row)
-    words = np.concatenate([np.zeros(0, dtype=np.int64), *tokens])
+    words = np.concatenate([np.zeros((0, 1 + len(STEMS)), dtype=np.int32), *tokens])
     rows = np.concatenate([np.zeros(0, dtype=np.int64), *owners])
     field = ToxicField(np.zeros(BUCKETS), -3.0, np.full((2, 2), 0.5), np.array([0.5, 0.5]), np.zeros(3))
     if not len(words):
@@ -153,15 +170,16 @@ def fit_field(texts: pa.Array, toxic: np.ndarray) -> ToxicField:
     inside = rows[1:] == rows[:-1]
     wanted = np.zeros((2, 2))
     np.add.at(wanted, (labels[:-1][inside].astype(int), labels[1:][inside].astype(int)), 1)
-    seen = np.bincount(words, minlength=BUCKETS)
+    seen = np.bincount(words.ravel(), minlength=BUCKETS)
     for step in range(STEPS):
         odds, opens, ahead, back = field._chain(words, rows)
         toxic_part = ahead[:, 1] * back[:, 1] / odds
         marginal = toxic_part / (toxic_part + ahead[:, 0] * back[:, 0])
         missing = labels - marginal
         # Each weight moves by its mean error, so that rare words learn as fast as usual ones.
-        change = np.bincount(words, weights=missing, minlength=BUCKETS) / (seen + 5)
-        field.weights += RATE * 20 * (change - SHRINKAGE * field.weights / 20)
+        change = np.bincount(words.ravel(), weights=np.repeat(missing, words.shape[1]),
+                             minlength=BUCKETS) / (seen + 5)
+        field.weights += RATE * (8 * change - SHRINKAGE * field.weights)
         field.bias += RATE * missing.sum() / (labels.sum() + 5)
         pairs = ahead[:-1, :, None] * field.moves * back[1:, None, :]
         pairs = (pairs / pairs.sum(axis=(1, 2), keepdims=True))[inside].sum(axis=0)
@@ -174,10 +192,7 @@ def fit_field(texts: pa.Array, toxic: np.ndarray) -> ToxicField:
 def _fit_scoring(field: ToxicField, words: np.ndarray, rows: np.ndarray,
                  toxic: np.ndarray) -> np.ndarray:
     """Logistic regression of the label on a document's marginals, by Newton steps."""
-    marginals = field.marginals(words, rows)
-    total = W.per_row(rows, len(toxic), marginals)
-    share = total / np.maximum(W.per_row(rows, len(toxic)), 1)
-    features = np.column_stack([np.ones(len(toxic)), np.log1p(total), np.log1p(100 * share)])
+    features = _document_features(field.marginals(words, rows), rows, len(toxic))
     scoring = np.zeros(3)
     for _ in range(30):
         guess = 1 / (1 + np.exp(-np.clip(features @ scoring, -30, 30)))
@@ -218,7 +233,7 @@ def score_toxicity(docs: DataFrame, field: ToxicField, text: str = "text") -> Da
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in W.text_slices(batch.column(place)):
-                found, words = _buckets(part)
+                found, words = _features(part)
                 marginals = shared.value.marginals(words, found.rows)
                 bad = marginals > 0.5
                 # Continuation bytes do not start a character.
