@@ -18,6 +18,7 @@ Links are joined into connected components.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -34,7 +35,7 @@ SKETCH = 64
 #: Standard errors by which a pair at the threshold may fall short in a sketch.
 ERRORS = 3.5
 #: Classes of a list that are compared with each other, or with as many others, in one place.
-BLOCK = 256
+BLOCK = 512
 
 
 def _shingle_sets(part: W.TextSlice, size: int) -> Iterator[np.ndarray]:
@@ -217,7 +218,16 @@ def _connect(names: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterato
 
 def _compare_lists(lists: DataFrame, classes: DataFrame, docs: DataFrame, size: int,
                    percent: int) -> DataFrame:
-    """Links within lists, compared block by block: ``a``, ``b``. Equal lists are compared once."""
+    """Links within lists, compared block by block: ``a``, ``b``. Equal lists are compared once.
+
+    Similar sets have similar sizes, so lists are first split by size. A class takes part in its own
+    range of sizes and the next, where it meets the classes of both.
+    """
+    step = -math.log(percent / 100) * 1.0001
+    span = F.floor(F.log("n_shingles") / step)
+    lists = lists.join(classes.select("set_id", "n_shingles"), "set_id").withColumn(
+        "span", F.explode(F.array(span, span + 1))).select(
+        F.xxhash64("value", "span").alias("value"), "set_id")
     members = lists.groupBy("value").agg(
         F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("same"))
     once = members.where("n > 1").groupBy("n", "same").agg(F.min("value").alias("value"))
