@@ -11,12 +11,14 @@ and cleanup jobs against the store (seeded from ``--tables``) and prints the
 log rows they appended. ``stream`` keeps one table current from its change
 feed: each round processes the feed files that arrived (resuming from the
 checkpoint in ``--work``), then refreshes the summary, alerts or merged
-table; ``--rounds`` bounds the loop (0 runs until stopped).
+table; ``--rounds`` bounds the loop (0 runs until stopped). Both run at the
+current time, taken anew each round, unless ``--as-of`` fixes it.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 import time
@@ -67,6 +69,11 @@ STREAM_FEEDS = {
 }
 
 
+def now() -> dt.datetime:
+    """The time at which a tick or a round runs unless ``--as-of`` fixes it."""
+    return dt.datetime.now(dt.timezone.utc)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m ledgerlark")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -108,14 +115,15 @@ def main(argv: list[str] | None = None) -> int:
         from ledgerlark.plans.runlog import run_tick
         from ledgerlark.sources.store import TableStore
         store = TableStore(spark, args.store, seed=args.tables)
-        for entry in run_tick(store, queries.clock(spark, args.as_of), parallel=args.parallel):
+        for entry in run_tick(store, args.as_of or now(), parallel=args.parallel):
             print(f"{entry.job_name}\t{entry.status}\t{entry.message}")
         return 0
 
     if args.command == "stream":
         done = 0
         while True:
-            result = STREAM_TARGETS[args.target](spark, args.tables, args.work, args.as_of)
+            result = STREAM_TARGETS[args.target](spark, args.tables, args.work,
+                                                 args.as_of or now())
             done += 1
             print(f"round {done}: {result.count()} rows current", flush=True)
             if args.compact_every and done % args.compact_every == 0:

@@ -146,12 +146,20 @@ def daily_sales_summary(orders: DataFrame, summary: DataFrame, as_of: Clock,
 
 # -- invoices ----------------------------------------------------------------------
 
+def _is_due(as_of: Clock):
+    return (F.col("status") == "pending") & (F.col("due_date") < today(as_of))
+
+
+def due_invoices(invoices: DataFrame, as_of: Clock) -> DataFrame:
+    """The invoices that the overdue job would change."""
+    return invoices.filter(_is_due(as_of))
+
+
 def mark_overdue(invoices: DataFrame, as_of: Clock) -> DataFrame:
     """Invoices with exactly 'pending' status and a due date before today become
     'overdue', marked in ``__changed``. Due today, null due dates and every
     other status stay as they are."""
-    cond = (F.col("status") == "pending") & (F.col("due_date") < today(as_of))
-    return update_where(invoices, cond, {"status": F.lit("overdue")}, mark=True)
+    return update_where(invoices, _is_due(as_of), {"status": F.lit("overdue")}, mark=True)
 
 
 def mark_overdue_invoices(invoices: DataFrame, as_of: Clock) -> JobOutput:

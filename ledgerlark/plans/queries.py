@@ -4,8 +4,8 @@ Each function takes a session and the folder that holds the tables as
 ``<name>.parquet`` and returns a DataFrame, reading only the tables it needs
 with their declared schemas. Jobs run at ``as_of``; when it is not given, the
 session setting ``ledgerlark.as_of`` is used, else the snapshot clock.
-These functions compute what a job would write; :mod:`ledgerlark.plans.runlog`
-performs the writes and logging against a table store.
+Jobs and merges write their tables and log rows to ``store``, by default a new
+one below the session's checkpoint folder; ``tables_dir`` is only read.
 """
 
 from __future__ import annotations
@@ -13,14 +13,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlark.functions.clock import SNAPSHOT_CLOCK, Clock, to_instant
+from ledgerlark.operators.ids import max_id
 from ledgerlark.operators.relational import stock_positions as positions
 from ledgerlark.plans import jobs as J
 from ledgerlark.plans import merges as M
 from ledgerlark.plans import replays as P
 from ledgerlark.plans import reports as R
-from ledgerlark.plans.runlog import log_rows, run_tick
+from ledgerlark.plans import runlog as L
 from ledgerlark.session import work_folder
 from ledgerlark.sources.scan import read_table, read_tables
 from ledgerlark.sources.store import TableStore
@@ -41,47 +43,69 @@ def _t(spark, folder, name):
 
 # -- jobs ------------------------------------------------------------------------------
 
-def update_exchange_rates(spark: SparkSession, tables_dir: str, as_of: Clock | None = None) -> DataFrame:
-    """The rate rows one run appends: one per pair, stamped with the run time."""
-    t = read_tables(spark, tables_dir, "exchange_rates", "rate_adjustments")
-    return J.update_exchange_rates(t["exchange_rates"], t["rate_adjustments"],
-                                   clock(spark, as_of)).result
+def _store(spark: SparkSession, tables_dir: str, purpose: str) -> TableStore:
+    """A new store below the checkpoint folder that reads ``tables_dir`` and never writes there."""
+    return TableStore(spark, work_folder(spark, purpose), seed=tables_dir)
 
 
-def daily_sales_summary(spark: SparkSession, tables_dir: str, as_of: Clock | None = None) -> DataFrame:
-    """The whole summary after upserting the recent days."""
-    t = read_tables(spark, tables_dir, "sales_orders", "daily_sales_summary")
-    return J.daily_sales_summary(t["sales_orders"], t["daily_sales_summary"],
-                                 clock(spark, as_of)).result
+def update_exchange_rates(spark: SparkSession, tables_dir: str, as_of: Clock | None = None,
+                          store: TableStore | None = None) -> DataFrame:
+    """Run the rate job; the rows it appended: one per pair, stamped with the run time."""
+    store = store or _store(spark, tables_dir, "rates")
+    top = max_id(store.read("exchange_rates"))
+    L.run_update_exchange_rates(store, clock(spark, as_of))
+    return store.read("exchange_rates").filter(F.col("id") > top)
 
 
-def mark_overdue_invoices(spark: SparkSession, tables_dir: str, as_of: Clock | None = None) -> DataFrame:
-    """The whole invoice table after marking overdue invoices."""
-    return J.mark_overdue_invoices(_t(spark, tables_dir, "invoices"), clock(spark, as_of)).result
+def daily_sales_summary(spark: SparkSession, tables_dir: str, as_of: Clock | None = None,
+                        store: TableStore | None = None) -> DataFrame:
+    """Run the summary job; the whole summary after upserting the recent days."""
+    store = store or _store(spark, tables_dir, "summary")
+    L.run_daily_sales_summary(store, clock(spark, as_of))
+    return store.read("daily_sales_summary")
 
 
-def check_low_stock(spark: SparkSession, tables_dir: str, as_of: Clock | None = None) -> DataFrame:
-    """The alerts one run opens, with ids above the stored maximum."""
-    t = read_tables(spark, tables_dir, "inventory", "products", "stock_alerts")
-    return J.check_low_stock(t["inventory"], t["products"], t["stock_alerts"],
-                             clock(spark, as_of)).result
+def mark_overdue_invoices(spark: SparkSession, tables_dir: str, as_of: Clock | None = None,
+                          store: TableStore | None = None) -> DataFrame:
+    """Run the overdue job; the whole invoice table afterwards."""
+    store = store or _store(spark, tables_dir, "overdue")
+    L.run_mark_overdue_invoices(store, clock(spark, as_of))
+    return store.read("invoices")
+
+
+def check_low_stock(spark: SparkSession, tables_dir: str, as_of: Clock | None = None,
+                    store: TableStore | None = None) -> DataFrame:
+    """Run the low-stock job; the alerts it opened, with ids above the stored maximum."""
+    store = store or _store(spark, tables_dir, "alerts")
+    top = max_id(store.read("stock_alerts"))
+    L.run_check_low_stock(store, clock(spark, as_of))
+    return store.read("stock_alerts").filter(F.col("id") > top)
 
 
 def assign_alert_ids(spark: SparkSession, tables_dir: str, as_of: Clock | None = None) -> DataFrame:
     """New low-stock alerts numbered above the greatest alert id, in key order."""
-    return check_low_stock(spark, tables_dir, as_of).select(
+    t = read_tables(spark, tables_dir, "inventory", "products", "stock_alerts")
+    return J.check_low_stock(t["inventory"], t["products"], t["stock_alerts"],
+                             clock(spark, as_of)).result.select(
         "id", "product_id", "warehouse", "current_qty")
 
 
-def cleanup(spark: SparkSession, tables_dir: str, as_of: Clock | None = None) -> DataFrame:
-    """Rows the retention trim keeps and deletes in the job log and rate history."""
-    t = read_tables(spark, tables_dir, "cron_job_logs", "exchange_rates")
-    return J.cleanup(t["cron_job_logs"], t["exchange_rates"], clock(spark, as_of)).result
+def cleanup(spark: SparkSession, tables_dir: str, as_of: Clock | None = None,
+            store: TableStore | None = None) -> DataFrame:
+    """Run the cleanup job; rows it kept and deleted in the job log and rate history."""
+    store = store or _store(spark, tables_dir, "cleanup")
+    now = clock(spark, as_of)
+    counts = J.cleanup(store.read("cron_job_logs"), store.read("exchange_rates"), now).result
+    L.run_cleanup(store, now)
+    return counts
 
 
-def purge_run_details(spark: SparkSession, tables_dir: str, as_of: Clock | None = None) -> DataFrame:
-    """The scheduler run history without runs that ended over seven days ago."""
-    return J.purge_run_details(_t(spark, tables_dir, "job_run_details"), clock(spark, as_of))
+def purge_run_details(spark: SparkSession, tables_dir: str, as_of: Clock | None = None,
+                      store: TableStore | None = None) -> DataFrame:
+    """Write the scheduler run history without runs that ended over seven days ago."""
+    store = store or _store(spark, tables_dir, "runs")
+    L.run_purge_run_details(store, clock(spark, as_of))
+    return store.read("job_run_details")
 
 
 def trim_job_logs(spark: SparkSession, tables_dir: str, as_of: Clock | None = None) -> DataFrame:
@@ -101,16 +125,20 @@ def scan_sales_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- merges and latest rows ----------------------------------------------------------------
 
-def merge_order_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The order table after the newest change of each order (greatest seq) is applied."""
-    t = read_tables(spark, tables_dir, "sales_orders", "order_changes")
-    return M.merge_order_changes(t["sales_orders"], t["order_changes"])
+def merge_order_changes(spark: SparkSession, tables_dir: str,
+                        store: TableStore | None = None) -> DataFrame:
+    """Write the order table with the newest change of each order (greatest seq) applied."""
+    store = store or _store(spark, tables_dir, "orders")
+    L.run_merge_order_changes(store)
+    return store.read("sales_orders")
 
 
-def merge_stock_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Inventory after the newest level of each product and warehouse is applied."""
-    t = read_tables(spark, tables_dir, "inventory", "stock_changes")
-    return M.merge_stock_changes(t["inventory"], t["stock_changes"])
+def merge_stock_changes(spark: SparkSession, tables_dir: str,
+                        store: TableStore | None = None) -> DataFrame:
+    """Write inventory with the newest level of each product and warehouse applied."""
+    store = store or _store(spark, tables_dir, "inventory")
+    L.run_merge_stock_changes(store)
+    return store.read("inventory")
 
 
 def latest_rate_per_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,8 +229,8 @@ def swallowed_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def overdue_after_marking(spark: SparkSession, tables_dir: str, as_of: Clock | None = None) -> DataFrame:
     """Invoices that are overdue once the overdue job has run at the clock."""
-    marked = mark_overdue_invoices(spark, tables_dir, as_of)
-    return R.overdue_invoices(marked)
+    marked = J.mark_overdue_invoices(_t(spark, tables_dir, "invoices"), clock(spark, as_of))
+    return R.overdue_invoices(marked.result)
 
 
 def pairs_lost_by_cleanup(spark: SparkSession, tables_dir: str, as_of: Clock | None = None) -> DataFrame:
@@ -237,8 +265,8 @@ def run_all_jobs(spark: SparkSession, tables_dir: str, as_of: Clock | None = Non
     defaults to a new folder below the session's checkpoint folder.
     """
     store = TableStore(spark, store_root or work_folder(spark, "tick"), seed=tables_dir)
-    entries = run_tick(store, clock(spark, as_of), parallel=parallel)
-    return log_rows(spark, entries)
+    entries = L.run_tick(store, clock(spark, as_of), parallel=parallel)
+    return L.log_rows(spark, entries)
 
 
 # -- replays of the schedules -------------------------------------------------------------
@@ -286,28 +314,30 @@ def replay_sales_summary_daily(spark: SparkSession, tables_dir: str,
 
 # -- streams -----------------------------------------------------------------------------
 
-def _stream_work(spark: SparkSession, purpose: str) -> str:
-    return work_folder(spark, purpose)
+def _stream_store(spark: SparkSession, tables_dir: str, work: str) -> TableStore:
+    return TableStore(spark, f"{work}/tables", seed=tables_dir)
 
 
 def stream_order_merge(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """The order table kept current from the order change feed read as a stream."""
-    versions = S.order_versions(spark, tables_dir, work_dir or _stream_work(spark, "order-merge"))
+    work = work_dir or work_folder(spark, "order-merge")
+    versions = S.order_versions(spark, tables_dir, work)
     versions.run_available()
-    return S.merged_orders(_t(spark, tables_dir, "sales_orders"), versions)
+    return S.refresh_orders(_stream_store(spark, tables_dir, work), versions)
 
 
 def stream_inventory_merge(spark: SparkSession, tables_dir: str,
                            work_dir: str | None = None) -> DataFrame:
     """Inventory kept current from the stock change feed read as a stream."""
-    levels = S.stock_levels(spark, tables_dir, work_dir or _stream_work(spark, "inventory-merge"))
+    work = work_dir or work_folder(spark, "inventory-merge")
+    levels = S.stock_levels(spark, tables_dir, work)
     levels.run_available()
-    return S.merged_inventory(_t(spark, tables_dir, "inventory"), levels)
+    return S.refresh_inventory(_stream_store(spark, tables_dir, work), levels)
 
 
 def stream_latest_rates(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """The current rate of every pair from the rate history read as a stream."""
-    rates = S.rate_observations(spark, tables_dir, work_dir or _stream_work(spark, "latest-rates"))
+    rates = S.rate_observations(spark, tables_dir, work_dir or work_folder(spark, "latest-rates"))
     rates.run_available()
     return S.current_rates(rates)
 
@@ -315,23 +345,20 @@ def stream_latest_rates(spark: SparkSession, tables_dir: str, work_dir: str | No
 def stream_sales_summary(spark: SparkSession, tables_dir: str, as_of: Clock | None = None,
                          work_dir: str | None = None) -> DataFrame:
     """The recent days of the summary, kept current as order changes stream in."""
-    work = work_dir or _stream_work(spark, "sales-summary")
+    work = work_dir or work_folder(spark, "sales-summary")
     versions = S.order_versions(spark, tables_dir, work)
     versions.run_available()
-    store = TableStore(spark, f"{work}/tables", seed=tables_dir)
-    return S.refresh_sales_summary(store, _t(spark, tables_dir, "sales_orders"), versions,
+    return S.refresh_sales_summary(_stream_store(spark, tables_dir, work), versions,
                                    clock(spark, as_of))
 
 
 def stream_low_stock_alerts(spark: SparkSession, tables_dir: str, as_of: Clock | None = None,
                             work_dir: str | None = None) -> DataFrame:
     """Low positions of the stream-merged inventory and their open-alert cover."""
-    work = work_dir or _stream_work(spark, "low-stock")
+    work = work_dir or work_folder(spark, "low-stock")
     levels = S.stock_levels(spark, tables_dir, work)
     levels.run_available()
-    store = TableStore(spark, f"{work}/tables", seed=tables_dir)
-    t = read_tables(spark, tables_dir, "inventory", "products")
-    return S.refresh_low_stock_alerts(store, t["inventory"], t["products"], levels,
+    return S.refresh_low_stock_alerts(_stream_store(spark, tables_dir, work), levels,
                                       clock(spark, as_of))
 
 

@@ -9,7 +9,8 @@ from ledgerlark.functions.clock import (Clock, days_before, instant,
                                         midnight_days_before_today, today)
 from ledgerlark.operators.latest import latest_observation, newest_by_seq
 from ledgerlark.operators.relational import broadcast_if_small, daily_rollup, most_recent
-from ledgerlark.plans.jobs import PAIR, counted_orders, low_positions, open_alert_filter
+from ledgerlark.plans.jobs import (PAIR, counted_orders, low_positions, mark_overdue,
+                                   open_alert_filter)
 
 
 #: Largest list of summary dates broadcast to the order scan (one row per day).
@@ -121,9 +122,8 @@ def summary_drift(summary: DataFrame, orders: DataFrame) -> DataFrame:
     """
     dates = summary.select(F.col("summary_date").alias("__d")).distinct()
     dates, _ = broadcast_if_small(dates, DATE_LIST_LIMIT)
-    counted = counted_orders(orders)
-    on_dates = counted.join(dates, F.to_date("order_date") == F.col("__d"), "left_semi")
-    actual = daily_rollup(on_dates, "order_date", "total_amount")
+    on_dates = orders.join(dates, F.to_date("order_date") == F.col("__d"), "left_semi")
+    actual = daily_rollup(counted_orders(on_dates), "order_date", "total_amount")
     joined = summary.join(actual.select(
         "summary_date", F.col("total_orders").alias("actual_orders"),
         F.col("total_revenue").alias("actual_revenue"),
@@ -143,18 +143,22 @@ def summary_drift(summary: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def stale_rate_pairs(rates: DataFrame, as_of: Clock, max_age_hours: int = 24) -> DataFrame:
-    """Pairs whose latest observation is older than ``max_age_hours`` at the clock.
+    """Pairs whose rate has not changed for more than ``max_age_hours`` at the clock.
 
-    A pair stops updating when its feed dies; the rate job keeps copying its
-    last rate forward, and after the 30-day trim the pair disappears. This
-    report catches it first: pair, last observation, its age in hours, and
-    the pair's stored rows.
+    The rate job stamps a new row for every pair at each run, so a dead feed does not show in the
+    times of the rows, only in a rate that stays the same. Output per pair: its rate, the first
+    observation since which it is unchanged, and the hours since then.
     """
-    per_pair = rates.groupBy(*PAIR).agg(F.max("fetched_at").alias("last_fetched_at"),
-                                        F.count(F.lit(1)).alias("rows"))
-    age = (F.unix_micros(instant(as_of)) - F.unix_micros("last_fetched_at")) / 3.6e9
-    return per_pair.filter(F.col("last_fetched_at") < days_before_hours(as_of, max_age_hours)) \
-        .select(*PAIR, "last_fetched_at", age.alias("age_hours"), "rows")
+    latest = latest_observation(rates, PAIR, "fetched_at", "id").select(
+        *PAIR, F.col("rate").alias("now"))
+    seen = rates.join(latest, PAIR).groupBy(*PAIR, "now", F.col("rate").eqNullSafe(F.col("now")).alias(
+        "same"), "fetched_at").agg(F.count(F.lit(1)).alias("rows"))
+    other = seen.filter(~F.col("same")).groupBy(*PAIR).agg(F.max("fetched_at").alias("other_at"))
+    since = seen.filter("same").join(other, PAIR, "left").filter(
+        F.col("other_at").isNull() | (F.col("fetched_at") >= F.col("other_at"))).groupBy(
+        *PAIR, F.col("now").alias("rate")).agg(F.min("fetched_at").alias("unchanged_since"))
+    hours = (F.unix_micros(instant(as_of)) - F.unix_micros("unchanged_since")) / 3.6e9
+    return since.filter(hours > max_age_hours).select("*", hours.alias("hours_unchanged"))
 
 
 def rate_moves(rates: DataFrame) -> DataFrame:
@@ -165,9 +169,8 @@ def rate_moves(rates: DataFrame) -> DataFrame:
     shuffle, so a pair holding a large share of the history sends only its
     local winners. Pairs with one observation have no previous rate.
     """
-    distinct = rates.dropDuplicates(["id"])
     window = Window.partitionBy(*PAIR).orderBy(F.col("fetched_at").desc(), F.col("id").desc())
-    top = distinct.withColumn("__n", F.row_number().over(window)).filter(F.col("__n") <= 2)
+    top = rates.withColumn("__n", F.dense_rank().over(window)).filter(F.col("__n") <= 2)
     pairs = top.groupBy(*PAIR).agg(
         F.max(F.when(F.col("__n") == 1, F.struct("fetched_at", "rate"))).alias("last"),
         F.max(F.when(F.col("__n") == 2, F.struct("fetched_at", "rate"))).alias("prev"))
@@ -181,10 +184,6 @@ def rate_moves(rates: DataFrame) -> DataFrame:
          .cast("double").alias("change_pct"))
 
 
-def days_before_hours(as_of: Clock, hours: int):
-    return instant(as_of) - F.make_dt_interval(hours=F.lit(hours))
-
-
 def open_alert_backlog(alerts: DataFrame, inventory: DataFrame, products: DataFrame,
                        as_of: Clock) -> DataFrame:
     """Open alerts per warehouse: how many, how old, and how many are still low.
@@ -214,17 +213,16 @@ def overdue_aging(invoices: DataFrame, as_of: Clock) -> DataFrame:
     """Overdue invoices once the overdue job has run, by days past due.
 
     Buckets are 1-30, 31-60, 61-90 and over 90 days past the due date at
-    the clock's date. Output per bucket: invoices and their total amount.
+    the clock's date, and one for overdue invoices without a due date.
+    Output per bucket: invoices and their total amount.
     """
-    from ledgerlark.plans.jobs import mark_overdue
-
-    overdue = mark_overdue(invoices, as_of).filter(F.col("status") == "overdue") \
-        .filter(F.col("due_date").isNotNull())
+    overdue = mark_overdue(invoices, as_of).filter(F.col("status") == "overdue")
     days = F.datediff(today(as_of), F.col("due_date"))
     bucket = F.lit("over 90")
     for low, high, label in reversed(AGING_BUCKETS):
         bucket = F.when(days.between(low, high), F.lit(label)).otherwise(bucket)
     bucket = F.when(days < 1, F.lit("not yet due")).otherwise(bucket)
+    bucket = F.when(days.isNull(), F.lit("no due date")).otherwise(bucket)
     return overdue.groupBy(bucket.alias("days_past_due")).agg(
         F.count(F.lit(1)).alias("invoices"),
         F.sum("amount").cast("decimal(18,2)").alias("total_amount"))
@@ -244,7 +242,7 @@ def swallowed_errors(runs: DataFrame, logs: DataFrame) -> DataFrame:
     The jobs catch their own failures, so the scheduler sees success while
     the job log holds an error. Each error row is matched to the run of its
     schedule that was the latest to start at or before the error (an as-of
-    join). To keep every group small, the join runs per job and hour:
+    join), and counts only if that run had not ended by then. To keep every group small, the join runs per job and hour:
     runs and errors are unioned and the newest earlier run is carried
     forward within the hour by a window; an error with no run earlier that
     hour takes the hour's predecessor run, looked up from a per-hour summary of
@@ -282,7 +280,8 @@ def swallowed_errors(runs: DataFrame, logs: DataFrame) -> DataFrame:
     resolved = errors.join(prior, ["job_name", "hour"], "left").select(
         "job_name", "err", F.coalesce("same_hour_run", "prior_run").alias("run"))
     matched = resolved.filter(F.col("run").isNotNull())
-    return matched.filter(F.col("run.status") == "succeeded").select(
+    during = F.col("err.run_at") <= F.col("run.end_time")
+    return matched.filter((F.col("run.status") == "succeeded") & during).select(
         F.col("run.runid").alias("runid"), F.col("run.jobid").alias("jobid"),
         F.col("run.jobname").alias("jobname"), F.col("run.start_time").alias("start_time"),
         F.col("run.end_time").alias("end_time"),

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from ledgerlark.functions.clock import Clock, to_instant
 from ledgerlark.operators.ids import max_id
 from ledgerlark.plans import jobs as J
+from ledgerlark.plans import merges as M
 from ledgerlark.sources.schemas import CRON_JOB_LOGS
 from ledgerlark.sources.store import TableStore
 
@@ -115,7 +116,7 @@ def execute_job(store: TableStore, build: Callable[[TableStore], J.JobOutput], j
     try:
         output = build(store)
         n = write_outputs(store, output)
-        return LogEntry(job_name, run_at, "success", output.message.format(n=n))
+        return LogEntry(job_name, run_at, "success", output.message.format(n=n or 0))
     except Exception as exc:
         if not catches_errors:
             raise
@@ -143,7 +144,13 @@ def _summary(as_of):
 
 
 def _overdue(as_of):
-    return lambda s: J.mark_overdue_invoices(s.read("invoices"), as_of)
+    """The overdue job; when no invoice is due it writes no new version of the table."""
+    def build(store):
+        output = J.mark_overdue_invoices(store.read("invoices"), as_of)
+        if J.due_invoices(store.read("invoices"), as_of).isEmpty():
+            return J.JobOutput(output.job_name, output.result, [], output.message)
+        return output
+    return build
 
 
 def _low_stock(as_of):
@@ -185,6 +192,18 @@ def run_purge_run_details(store: TableStore, as_of: Clock) -> str:
     return store.replace("job_run_details", kept)
 
 
+def run_merge_order_changes(store: TableStore) -> str:
+    """Apply the order change feed and write the new order table."""
+    return store.replace("sales_orders", M.merge_order_changes(
+        store.read("sales_orders"), store.read("order_changes")))
+
+
+def run_merge_stock_changes(store: TableStore) -> str:
+    """Apply the stock change feed and write the new inventory."""
+    return store.replace("inventory", M.merge_stock_changes(
+        store.read("inventory"), store.read("stock_changes")))
+
+
 #: One scheduler tick, in order; each job sees the tables as the earlier left them.
 TICK = (run_update_exchange_rates, run_daily_sales_summary, run_mark_overdue_invoices,
         run_check_low_stock, run_cleanup)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerlark.functions.clock import SNAPSHOT_CLOCK, Clock
 from ledgerlark.operators import quality as Q
-from ledgerlark.sources.scan import read_raw, read_table
+from ledgerlark.sources.scan import (SchemaMismatch, file_schemas, read_raw, read_table, retyped,
+                                     table_path)
 from ledgerlark.sources.schemas import SCHEMA_TABLES, TableSpec
 from ledgerlark.sources.store import TableStore
 
@@ -62,8 +63,20 @@ def _raw_checked(spark: SparkSession, tables_dir: str, spec: TableSpec,
     """A table as stored; omitted columns take their declared defaults.
 
     A column without a default that a file omits fails the load, as an
-    insert without a value for a required column would.
+    insert without a value for a required column would. So does a column
+    stored with another type, unless both are numbers: a text that should
+    be a time may not parse, and would load as a null. All files of a table
+    must hold the same declared columns.
     """
+    problems = set()
+    schemas = file_schemas(spark, table_path(tables_dir, spec.name))
+    for schema in schemas:
+        problems.update(retyped(schema, spec))
+    held = {frozenset(c for c in spec.columns if c in schema.names) for schema in schemas}
+    for column in sorted(frozenset.union(*held) - frozenset.intersection(*held)):
+        problems.add(f"{spec.name}.{column} is missing in some files")
+    if problems:
+        raise SchemaMismatch("; ".join(sorted(problems)))
     raw = read_raw(spark, tables_dir, spec.name)
     absent = [c for c in spec.columns if c not in raw.columns]
     if not absent:

@@ -8,6 +8,8 @@ types; values are never trimmed, case-folded or filtered.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -36,29 +38,57 @@ def schema_problems(found: T.StructType, spec: TableSpec) -> list[str]:
     return problems
 
 
-def scan_table(spark: SparkSession, spec: TableSpec | str, path: str,
-               verify_all_files: bool = False) -> DataFrame:
+def retyped(found: T.StructType, spec: TableSpec) -> list[str]:
+    """Declared columns stored with another type, numbers for numbers excepted."""
+    declared = {f.name: f.dataType for f in spec.schema.fields}
+    return [f"{spec.name}.{f.name} is {f.dataType.simpleString()}, "
+            f"declared {declared[f.name].simpleString()}"
+            for f in found.fields if f.name in declared and f.dataType != declared[f.name]
+            and not (isinstance(f.dataType, T.NumericType)
+                     and isinstance(declared[f.name], T.NumericType))]
+
+
+def file_schemas(spark: SparkSession, path: str) -> list[T.StructType]:
+    """Every schema that occurs among the files of ``path``.
+
+    Spark infers a table's schema from one file and fills columns that another lacks with nulls, so
+    each file's own footer is read. Files with equal footers are looked at once.
+    """
+    read = spark.read.parquet(path)
+    files = read.inputFiles()
+    if len(files) < 2:
+        return [read.schema]
+    parquet = spark.sparkContext._jvm.org.apache.parquet.hadoop
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def footer(file: str) -> str:
+        source = parquet.util.HadoopInputFile.fromPath(
+            spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+                spark.sparkContext._jvm.java.net.URI(file)), conf)
+        reader = parquet.ParquetFileReader.open(source)
+        try:
+            return reader.getFileMetaData().getSchema().toString()
+        finally:
+            reader.close()
+
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        one_of_each = dict(zip(pool.map(footer, files), files))
+    return [spark.read.parquet(file).schema for file in one_of_each.values()]
+
+
+def scan_table(spark: SparkSession, spec: TableSpec | str, path: str) -> DataFrame:
     """Read ``path`` with the declared schema of ``spec``.
 
-    The file footers are compared with the declaration first. With
-    ``verify_all_files`` every footer is read (a distributed job over the
-    files); otherwise Spark's usual single-footer inference is used and any
-    other file with a conflicting type fails when it is read.
+    Fails if any file lacks a declared column or holds it with another type.
     """
     if isinstance(spec, str):
         spec = spec_for(spec)
-    reader = spark.read.option("mergeSchema", "true") if verify_all_files else spark.read
-    problems = schema_problems(reader.parquet(path).schema, spec)
+    problems = {p for schema in file_schemas(spark, path) for p in schema_problems(schema, spec)}
     if problems:
-        raise SchemaMismatch("; ".join(problems))
+        raise SchemaMismatch("; ".join(sorted(problems)))
     return spark.read.schema(spec.schema).parquet(path)
 
 
-def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table as its files hold it, types as stored (for the type checks)."""
-    return spark.read.parquet(table_path(folder, name))
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan table ``name`` of ``folder`` with its declared schema."""
     return scan_table(spark, spec_for(name), table_path(folder, name))

@@ -1,23 +1,29 @@
 """A folder of tables whose new states are always written to new locations.
 
-Parquet files cannot be changed in place, and overwriting a folder while it is
-being read empties it. So a table ``t`` of the store lives at
-``<root>/t/v00000001``, ``v00000002``, ... and its current state is the highest
-version that Spark's committer finished (it holds ``_SUCCESS``). A job writes
-a whole new version (``replace``) or adds files to the current one
-(``append``); readers never see a half-written version. Tables not yet
-written are read from a read-only ``seed`` folder of ``<name>.parquet``
-files, and the first append copies the seed once into version 1.
+Parquet files cannot be changed in place, and overwriting a folder while it is being read empties
+it. So a table ``t`` of the store lives at ``<root>/t/v00000001``, ``v00000002``, ... and its current
+state is the highest version that Spark's committer finished (it holds ``_SUCCESS``). A job writes a
+whole new version (``replace``) or adds files to the current one (``append``); readers never see a
+half-written version.
+
+Tables not yet replaced are read from a read-only ``seed`` folder of ``<name>.parquet`` files. Rows
+appended to such a table lie in version 0 and are read together with the seed.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlark.sources.scan import read_table, scan_table
 from ledgerlark.sources.schemas import spec_for
 
 
+#: A version folder: its number, and the key of a write that happens once.
+VERSION = re.compile(r"v(\d{8})(?:-(.+))?")
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str, seed: str | None = None):
         self.spark = spark
@@ -32,22 +38,27 @@ class TableStore:
     def version_path(self, table: str, version: int) -> str:
         return f"{self.root}/{table}/v{version:08d}"
 
-    def versions(self, table: str) -> list[int]:
-        """Committed versions of ``table``, oldest first."""
+    def _folders(self, table: str, committed: bool = True) -> dict[int, tuple[str, str | None]]:
+        """Path and key of each version, finished ones only or all."""
         folder = self._Path(f"{self.root}/{table}")
         if not self._fs.exists(folder):
-            return []
-        found = []
+            return {}
+        found = {}
         for status in self._fs.listStatus(folder):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
-                if self._fs.exists(self._Path(status.getPath(), "_SUCCESS")):
-                    found.append(int(name[1:]))
-        return sorted(found)
+            match = VERSION.fullmatch(status.getPath().getName())
+            if match and (not committed or self._fs.exists(
+                    self._Path(status.getPath(), "_SUCCESS"))):
+                found[int(match[1])] = (f"{self.root}/{table}/{match[0]}", match[2])
+        return found
+
+    def versions(self, table: str) -> list[int]:
+        """Committed versions of ``table``, oldest first; 0 holds rows added to the seed."""
+        return sorted(self._folders(table))
 
     def current_path(self, table: str) -> str | None:
-        versions = self.versions(table)
-        return self.version_path(table, versions[-1]) if versions else None
+        """Folder of the newest state written, or None while the seed is part of it."""
+        folders = self._folders(table)
+        return folders[max(folders)][0] if folders and max(folders) > 0 else None
 
     # -- reads ------------------------------------------------------------
     def read(self, table: str) -> DataFrame:
@@ -56,7 +67,15 @@ class TableStore:
             return scan_table(self.spark, spec_for(table), path)
         if self.seed is None:
             raise FileNotFoundError(f"table {table!r} has no version in {self.root}")
-        return read_table(self.spark, self.seed, table)
+        seed = read_table(self.spark, self.seed, table)
+        return seed.unionByName(self.added(table)) if self._folders(table) else seed
+
+    def added(self, table: str) -> DataFrame:
+        """The rows appended to the seed so far."""
+        spec = spec_for(table)
+        if 0 not in self._folders(table):
+            return self.spark.createDataFrame([], spec.schema)
+        return scan_table(self.spark, spec, self.version_path(table, 0))
 
     def tables(self, *names: str) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in names}
@@ -73,16 +92,9 @@ class TableStore:
         writer.parquet(path)
 
     def _next_version(self, table: str) -> int:
-        """One above every version folder, finished or not, so a folder left
-        by a failed run is never reused."""
-        folder = self._Path(f"{self.root}/{table}")
-        highest = 0
-        if self._fs.exists(folder):
-            for status in self._fs.listStatus(folder):
-                name = status.getPath().getName()
-                if name.startswith("v") and name[1:].isdigit():
-                    highest = max(highest, int(name[1:]))
-        return highest + 1
+        """One above every version folder, finished or not, so a folder left by a failed run is
+        never reused."""
+        return max(self._folders(table, committed=False), default=0) + 1
 
     def replace(self, table: str, df: DataFrame) -> str:
         """Write ``df`` as the next version of ``table`` and return its path.
@@ -95,9 +107,9 @@ class TableStore:
     def replace_together(self, frames: dict[str, DataFrame]) -> dict[str, str]:
         """Write new versions of several tables, then publish them all.
 
-        Each version is written without its ``_SUCCESS`` marker; the markers
-        are created only after every write succeeded, so either all tables
-        switch to their new state or none does.
+        Each version is written without its ``_SUCCESS`` marker; the markers are created, one
+        after the other, once every write succeeded. A failed write therefore switches no table. A
+        crash between two markers switches only the tables that have theirs.
         """
         staged = {}
         for table, df in frames.items():
@@ -108,29 +120,21 @@ class TableStore:
             self._fs.create(self._Path(path, "_SUCCESS"), False).close()
         return staged
 
-    def replace_at(self, table: str, version: int, df: DataFrame) -> tuple[str, bool]:
-        """Write ``df`` as exactly ``version`` of ``table`` unless it is committed.
+    def replace_once(self, table: str, key: str, df: DataFrame) -> bool:
+        """Write ``df`` as the next version unless a finished one bears ``key``.
 
-        Returns the path and whether it was written. A caller that derives
-        the version from its input (a stream's batch id) makes a repeated
-        call a no-op, so a replayed batch changes nothing.
+        A caller that derives the key from its input (a stream's batch) makes a repeated call a
+        no-op, so a replayed batch changes nothing. A retry after a failed write takes a new folder.
+        Returns whether it wrote.
         """
-        path = self.version_path(table, version)
-        if version in self.versions(table):
-            return path, False
-        if self._fs.exists(self._Path(path)):
-            raise FileExistsError(f"{path} holds an unfinished write; it is left for inspection")
-        self._write(df, spec_for(table), path, "errorifexists", mark=False)
-        self._fs.create(self._Path(path, "_SUCCESS"), False).close()
-        return path, True
+        if any(found == key for _, found in self._folders(table).values()):
+            return False
+        path = f"{self.version_path(table, self._next_version(table))}-{key}"
+        self._write(df, spec_for(table), path, "errorifexists")
+        return True
 
     def append(self, table: str, rows: DataFrame) -> str:
-        """Add ``rows`` to the current version of ``table``."""
-        spec = spec_for(table)
-        rows = rows.select(*spec.columns)
-        path = self.current_path(table)
-        if path is None:
-            return self.replace(table, self.read(table).unionByName(rows))
-        self._write(rows, spec, path, "append")
+        """Add ``rows`` to the current state of ``table``; nothing that is stored is copied."""
+        path = self.current_path(table) or self.version_path(table, 0)
+        self._write(rows, spec_for(table), path, "append")
         return path
-

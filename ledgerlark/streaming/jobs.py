@@ -1,24 +1,24 @@
 """The refresh jobs driven by arriving change rows.
 
-Each feed is read as a file stream with its declared schema and reduced to
-the newest version per key by :mod:`ledgerlark.streaming.versions`. The
-tables are then the stored tables merged with those versions: a run of a
-stream (``trigger(availableNow=True)``) commits the new versions exactly
-once, and the summary upsert or alert check runs over the merged state after
-each run. A run without ``max_files_per_trigger`` commits exactly one
-micro-batch, so then the refresh follows every micro-batch; with a rate
-limit a run may commit several and the refresh follows the last. The
-refreshed table is written as the store version of the last committed
-batch, so re-running with nothing new changes nothing, and a stopped stream
-resumes from its checkpoint.
+Each feed is read as a file stream with its declared schema and reduced to the newest version per
+key by :mod:`ledgerlark.streaming.versions`. After each run of a stream (``trigger(availableNow=True)``)
+the stored table is merged with those versions and written, and the summary upsert or alert check
+runs over it. A run without ``max_files_per_trigger`` commits exactly one micro-batch, so then the
+tables follow every micro-batch; with a rate limit a run may commit several and they follow the last.
+
+Tables are written once per committed batch, so re-running with nothing new changes nothing, and a
+stopped stream resumes from its checkpoint. Each merge starts from the table as the last one left it:
+a position keeps the id that it got when it first appeared.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlark.functions.clock import Clock, instant
+from ledgerlark.functions.clock import Clock, instant, to_instant
 from ledgerlark.operators.ids import max_id
 from ledgerlark.plans import jobs as J
 from ledgerlark.plans.merges import POSITION, apply_order_versions, apply_stock_levels
@@ -58,56 +58,58 @@ def rate_observations(spark: SparkSession, feed_dir: str, work_dir: str,
                          stateful=True)
 
 
-def merged_orders(orders: DataFrame, versions: VersionStream) -> DataFrame:
-    return apply_order_versions(orders, versions.latest())
+def current_rates(rates: VersionStream) -> DataFrame:
+    return rates.latest().select(*J.PAIR, "id", "rate", "fetched_at")
 
 
-def merged_inventory(inventory: DataFrame, levels: VersionStream) -> DataFrame:
-    return apply_stock_levels(inventory, levels.latest(), max_id(inventory))
+def _batch_key(stream: VersionStream) -> str | None:
+    """Names the state of the stream up to its last committed batch."""
+    batch = stream.last_committed_batch()
+    return None if batch is None else f"batch{batch}"
 
 
-def current_rates(rates: VersionStream) -> DataFrame:
-    return rates.latest().select(*J.PAIR, "id", "rate", "fetched_at")
+def refresh_orders(store: TableStore, versions: VersionStream) -> DataFrame:
+    """Write the order table merged with the newest versions, and return it."""
+    key = _batch_key(versions)
+    if key is not None:
+        store.replace_once("sales_orders", key, apply_order_versions(
+            store.read("sales_orders"), versions.latest()))
+    return store.read("sales_orders")
 
 
-def _batch_version(stream: VersionStream) -> int | None:
-    """Store version that reflects the stream up to its last committed batch."""
-    batch = stream.last_committed_batch()
-    return None if batch is None else batch + 2   # version 1 is the state before any batch
+def refresh_inventory(store: TableStore, levels: VersionStream) -> DataFrame:
+    """Write inventory merged with the newest levels, and return it."""
+    key = _batch_key(levels)
+    if key is not None:
+        stored = store.read("inventory")
+        store.replace_once("inventory", key, apply_stock_levels(
+            stored, levels.latest(), max_id(stored)))
+    return store.read("inventory")
 
 
-def refresh_sales_summary(store: TableStore, orders: DataFrame, versions: VersionStream,
-                          as_of: Clock) -> DataFrame:
-    """Upsert the recent days from the merged orders into the store's summary.
+def refresh_sales_summary(store: TableStore, versions: VersionStream, as_of: Clock) -> DataFrame:
+    """Write the merged orders, then upsert the recent days into the summary.
 
-    The new summary is written as the store version of the stream's last
-    committed batch; if that version exists (a replayed run) nothing is
-    written. Returns the window's rows: one per date with a counted order,
-    measured over the current order state.
+    The summary is written once per committed batch and date, so it also moves on when a day passes
+    without changes. Returns the window's rows: one per date with a counted order.
     """
-    current = merged_orders(orders, versions)
-    totals = J.recent_daily_totals(current, as_of)
-    version = _batch_version(versions)
-    if version is not None:
-        summary = store.read("daily_sales_summary")
-        store.replace_at("daily_sales_summary", version,
-                         J.upsert_summary(summary, totals, as_of))
+    totals = J.recent_daily_totals(refresh_orders(store, versions), as_of)
+    day = to_instant(as_of).astimezone(dt.timezone.utc).date()
+    store.replace_once("daily_sales_summary", f"{_batch_key(versions) or 'stored'}-{day}",
+                       J.upsert_summary(store.read("daily_sales_summary"), totals, as_of))
     return totals.withColumn("generated_at", instant(as_of))
 
 
-def refresh_low_stock_alerts(store: TableStore, inventory: DataFrame, products: DataFrame,
-                             levels: VersionStream, as_of: Clock) -> DataFrame:
-    """Open alerts for low positions of the merged inventory without repeats.
+def refresh_low_stock_alerts(store: TableStore, levels: VersionStream, as_of: Clock) -> DataFrame:
+    """Write the merged inventory, then open alerts for its low positions without repeats.
 
-    Alerts already open block new ones. The alert table with the new alerts
-    is written as the store version of the stream's last committed batch, so
-    a replayed run adds no alert. Returns the low positions and whether an
-    open alert covers them afterwards.
+    Alerts already open block new ones, so a replayed run adds none. Returns the low positions and
+    whether an open alert covers them afterwards.
     """
-    current = merged_inventory(inventory, levels)
-    version = _batch_version(levels)
-    if version is not None:
+    inventory, products = refresh_inventory(store, levels), store.read("products")
+    key = _batch_key(levels)
+    if key is not None:
         alerts = store.read("stock_alerts")
-        new = J.check_low_stock(current, products, alerts, as_of).result
-        store.replace_at("stock_alerts", version, alerts.unionByName(new))
-    return low_stock_positions(current, products, store.read("stock_alerts"))
+        new = J.check_low_stock(inventory, products, alerts, as_of).result
+        store.replace_once("stock_alerts", key, alerts.unionByName(new))
+    return low_stock_positions(inventory, products, store.read("stock_alerts"))

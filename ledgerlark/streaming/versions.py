@@ -36,9 +36,6 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from ledgerlark.operators.latest import latest_per_key
 
 ORDER_COLS = ("__order_0", "__order_1")
-#: Time of the micro-batch that emitted a row (``current_timestamp()`` is
-#: fixed per micro-batch); compaction uses it to tell old rows from new.
-BATCH_AT = "__batch_at"
 
 # The per-batch functions below run in Python workers; shipping them by value
 # means executors need pandas but not this package on their path.
@@ -47,7 +44,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def _with_order(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     cols = [c.cast("long").alias(ORDER_COLS[i]) for i, c in enumerate(order)]
-    return df.select("*", *cols, F.current_timestamp().alias(BATCH_AT))
+    return df.select("*", *cols)
 
 
 def _newest_in_frame(pdf: pd.DataFrame, keys: list[str], order: list[str]) -> pd.DataFrame:
@@ -68,7 +65,7 @@ def newest_versions(stream: DataFrame, keys: Sequence[str], order: Sequence[Colu
 
     ``order`` holds one or two integer-valued columns; a row is newer when
     its order tuple is greater. The result has the input's columns plus the
-    order columns and the emitting batch's time.
+    order columns.
     """
     keys = list(keys)
     ordered = _with_order(stream, order)
@@ -151,7 +148,7 @@ class VersionStream:
         return max(ids) if ids else None
 
     def emitted(self) -> DataFrame:
-        """Every committed version row, order columns and batch time included."""
+        """Every committed version row, order columns included."""
         schema = _with_order(self.feed, self.order).schema
         return self.spark.read.schema(schema).parquet(self.sink)
 
@@ -165,7 +162,7 @@ class VersionStream:
         path = jvm.org.apache.hadoop.fs.Path(self._snapshots)
         return jvm, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _snapshot_numbers(self) -> list[int]:
+    def _snapshot_numbers(self, finished: bool = True) -> list[int]:
         jvm, fs = self._fs()
         folder = jvm.org.apache.hadoop.fs.Path(self._snapshots)
         if not fs.exists(folder):
@@ -173,22 +170,32 @@ class VersionStream:
         found = []
         for status in fs.listStatus(folder):
             name = status.getPath().getName()
-            if name.startswith("v") and name[1:].isdigit() and fs.exists(
-                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            if not finished:
+                name = name.removesuffix(".files")
+            if name.startswith("v") and name[1:].isdigit() and (not finished or fs.exists(
+                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
                 found.append(int(name[1:]))
         return sorted(found)
 
-    def _current(self) -> DataFrame:
-        """Rows a reader needs: the newest snapshot and the rows emitted after it."""
+    def _current(self) -> tuple[DataFrame, list[str]]:
+        """Rows a reader needs, and the sink's files that they cover.
+
+        These are the newest snapshot and the sink's files that it did not read, told by their
+        names: clocks of two machines may differ.
+        """
         emitted = self.emitted()
+        files = emitted.inputFiles()
         numbers = self._snapshot_numbers()
         if not numbers:
-            return emitted
-        snapshot = self.spark.read.schema(emitted.schema).parquet(
-            f"{self._snapshots}/v{numbers[-1]:08d}")
-        cutoff = snapshot.agg(F.max(BATCH_AT)).first()[0]
-        newer = emitted if cutoff is None else emitted.filter(F.col(BATCH_AT) > F.lit(cutoff))
-        return snapshot.unionByName(newer)
+            return emitted, files
+        path = f"{self._snapshots}/v{numbers[-1]:08d}"
+        snapshot = self.spark.read.schema(emitted.schema).parquet(path)
+        covered = {row.value for row in self.spark.read.text(f"{path}.files").collect()}
+        unread = [file for file in files if file not in covered]
+        if not unread:
+            return snapshot, files
+        return snapshot.unionByName(
+            self.spark.read.schema(emitted.schema).parquet(*unread)), files
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         order_cols = [c for c in ORDER_COLS if c in rows.columns]
@@ -202,11 +209,14 @@ class VersionStream:
         Rows emitted while compacting are read again later, which changes
         nothing as the newest row per key is idempotent.
         """
-        numbers = self._snapshot_numbers()
-        path = f"{self._snapshots}/v{(numbers[-1] + 1) if numbers else 1:08d}"
-        self._newest(self._current()).write.parquet(path)
+        path = f"{self._snapshots}/v{max(self._snapshot_numbers(finished=False), default=0) + 1:08d}"
+        rows, files = self._current()
+        # The list comes first: a snapshot counts only once it is finished.
+        self.spark.createDataFrame([(file,) for file in files], "value string").write.text(
+            f"{path}.files")
+        self._newest(rows).write.parquet(path)
         return path
 
     def latest(self) -> DataFrame:
         """The newest version per key, without the helper columns."""
-        return self._newest(self._current()).drop(*ORDER_COLS, BATCH_AT)
+        return self._newest(self._current()[0]).drop(*ORDER_COLS)

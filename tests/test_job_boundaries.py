@@ -31,10 +31,10 @@ def frame(spark, spec, rows):
 
 def test_rates_tie_takes_higher_id_and_missing_adjustment_keeps_rate(spark):
     rates = frame(spark, EXCHANGE_RATES, [
-        (1, "USD", "THB", D("36.250000"), ts(2024, 3, 15, 11)),
-        (2, "USD", "THB", D("36.300000"), ts(2024, 3, 15, 11)),
-        (3, "EUR", "THB", D("39.480000"), ts(2024, 3, 15, 10)),
-        (3, "EUR", "THB", D("39.480000"), ts(2024, 3, 15, 10)),   # exact repeat
+        (1, "USD", "THB", D("33.100000"), ts(2024, 3, 15, 11)),
+        (2, "USD", "THB", D("33.400000"), ts(2024, 3, 15, 11)),
+        (3, "EUR", "THB", D("41.020000"), ts(2024, 3, 15, 10)),
+        (3, "EUR", "THB", D("41.020000"), ts(2024, 3, 15, 10)),   # exact repeat
         (4, "usd", "thb", D("1.000000"), ts(2024, 3, 16, 0)),     # stamped after the clock
     ])
     adj = frame(spark, RATE_ADJUSTMENTS, [("USD", "THB", D("0.00500000")),
@@ -42,18 +42,18 @@ def test_rates_tie_takes_higher_id_and_missing_adjustment_keeps_rate(spark):
     out = J.update_exchange_rates(rates, adj, AS_OF).result
     got = {(r.base_currency, r.quote_currency): (r.id, r.rate, r.fetched_at)
            for r in out.collect()}
-    assert got[("USD", "THB")][1] == D("36.481500")
-    assert got[("EUR", "THB")][1] == D("39.480000")
+    assert got[("USD", "THB")][1] == D("33.567000")
+    assert got[("EUR", "THB")][1] == D("41.020000")
     assert got[("usd", "thb")][1] == D("0.995000")
     assert sorted(v[0] for v in got.values()) == [5, 6, 7]
     assert all(v[2] == AS_OF.replace(tzinfo=None) for v in got.values())
 
 
 def test_rates_round_half_away_from_zero(spark):
-    rates = frame(spark, EXCHANGE_RATES, [(1, "JPY", "THB", D("0.243100"), ts(2024, 3, 1))])
+    rates = frame(spark, EXCHANGE_RATES, [(1, "JPY", "THB", D("0.318700"), ts(2024, 3, 1))])
     adj = frame(spark, RATE_ADJUSTMENTS, [("JPY", "THB", D("-0.00500000"))])
     (row,) = J.update_exchange_rates(rates, adj, AS_OF).result.collect()
-    assert row.rate == D("0.241885")  # 0.2418845 rounds up
+    assert row.rate == D("0.317107")  # 0.3171065 rounds up
 
 
 def test_rates_empty_history(spark):

@@ -30,3 +30,15 @@ def test_scan_fails_on_missing_or_retyped_column(spark, sf0001):
         scan_table(spark, SALES_ORDERS, missing)
     with pytest.raises(SchemaMismatch, match="total_amount is double"):
         scan_table(spark, SALES_ORDERS, retyped)
+
+
+def test_scan_looks_at_every_file(spark, sf0001):
+    # The second files are broken on purpose for the test.
+    orders = read_table(spark, sf0001, "sales_orders").limit(5)
+    for broken, problem in ((orders.drop("currency"), "currency is missing"),
+                            (orders.withColumn("customer_id", F.lit(1)), "customer_id is int")):
+        folder = os.path.join(tempfile.mkdtemp(prefix="scan-", dir="/tmp"), "orders")
+        orders.coalesce(1).write.parquet(folder)
+        broken.coalesce(1).write.mode("append").parquet(folder)
+        with pytest.raises(SchemaMismatch, match=problem):
+            scan_table(spark, SALES_ORDERS, folder)

@@ -21,14 +21,16 @@ def test_reads_the_seed_until_written(spark, store, sf0001):
     assert store.current_path("invoices") is None
 
 
-def test_first_append_copies_the_seed_once(spark, store):
+def test_append_adds_to_the_seed_without_copying_it(spark, store):
     rows = store.read("cron_job_logs").limit(2).withColumn("id", F.col("id") + 10**9)
     before = store.read("cron_job_logs").count()
     store.append("cron_job_logs", rows)
-    assert store.versions("cron_job_logs") == [1]
     store.append("cron_job_logs", rows.withColumn("id", F.col("id") + 1))
-    assert store.versions("cron_job_logs") == [1]
+    assert store.versions("cron_job_logs") == [0]
+    assert store.added("cron_job_logs").count() == 4
     assert store.read("cron_job_logs").count() == before + 4
+    store.replace("cron_job_logs", rows)
+    assert store.read("cron_job_logs").count() == 2
 
 
 def test_replace_numbers_versions_and_skips_unfinished(spark, store):
@@ -42,9 +44,18 @@ def test_replace_numbers_versions_and_skips_unfinished(spark, store):
     assert store.read("cron_job_logs").count() == 3
 
 
-def test_replace_at_is_repeat_safe(spark, store):
+def test_a_keyed_write_happens_once(spark, store):
     summary = store.read("daily_sales_summary")
-    _, wrote = store.replace_at("daily_sales_summary", 5, summary)
-    _, again = store.replace_at("daily_sales_summary", 5, summary.limit(1))
-    assert wrote and not again
+    assert store.replace_once("daily_sales_summary", "batch5", summary)
+    assert not store.replace_once("daily_sales_summary", "batch5", summary.limit(1))
     assert store.read("daily_sales_summary").count() == summary.count()
+
+
+def test_a_keyed_write_can_be_retried_after_a_failure(spark, store):
+    summary = store.read("daily_sales_summary")
+    with pytest.raises(Exception, match="boom"):
+        store.replace_once("daily_sales_summary", "batch5", summary.withColumn(
+            "total_orders", F.raise_error(F.lit("boom")).cast("int")))
+    assert store.read("daily_sales_summary").count() == summary.count()
+    assert store.replace_once("daily_sales_summary", "batch5", summary.limit(3))
+    assert store.read("daily_sales_summary").count() == 3

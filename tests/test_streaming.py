@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from ledgerlark.plans import merges as M
 from ledgerlark.plans import jobs as J
 from ledgerlark.plans.jobs import latest_rates
 from ledgerlark.sources.scan import read_table
+from ledgerlark.sources.store import TableStore
 from ledgerlark.streaming import jobs as S
 from tests.compare import spark_rows
 
@@ -67,62 +69,73 @@ def test_late_rows_never_undo_newer_rates(spark, odd):
     assert spark_rows(S.current_rates(stream)) == spark_rows(expected)
 
 
-def test_stream_merge_equals_batch_merge(spark, odd):
-    feed, parts = split_feed(odd, "stock_changes", 3)
-    for i, part in enumerate(parts):
-        deliver(feed, "stock_changes", i, part)
+def run_parts(spark, source, name, build, refresh, parts=3):
+    """Deliver a feed part by part and refresh after each; returns the store and every result."""
+    feed, slices = split_feed(source, name, parts)
     work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
-    levels = S.stock_levels(spark, feed, work, max_files_per_trigger=1)
-    levels.run_available()
+    store = TableStore(spark, os.path.join(work, "tables"), seed=source)
+    results = []
+    for i, part in enumerate(slices):
+        deliver(feed, name, i, part)
+        stream = build(spark, feed, work)
+        stream.run_available()
+        results.append(refresh(store, stream))
+    return store, stream, results
+
+
+def test_stream_merge_equals_batch_merge_and_keeps_ids(spark, odd):
+    store, levels, results = run_parts(spark, odd, "stock_changes", S.stock_levels,
+                                       S.refresh_inventory)
     inventory = read_table(spark, odd, "inventory")
-    streamed = S.merged_inventory(inventory, levels)
     batch = M.merge_stock_changes(inventory, read_table(spark, odd, "stock_changes"))
-    assert spark_rows(streamed) == spark_rows(batch)
+    assert spark_rows(results[-1].drop("id")) == spark_rows(batch.drop("id"))
+    first, last = (r.select("id", "product_id", "warehouse") for r in (results[0], results[-1]))
+    assert first.exceptAll(last).count() == 0                  # an id once given stays
+    assert store.versions("inventory") == [1, 2, 3]            # one version per batch
+    S.refresh_inventory(store, levels)
+    assert store.versions("inventory") == [1, 2, 3]            # a replay writes nothing
 
 
-def test_summary_refresh_per_run_and_replay(spark, odd):
-    from ledgerlark.sources.store import TableStore
-    feed, parts = split_feed(odd, "order_changes", 3)
+def test_late_order_change_changes_nothing(spark, odd):
+    feed, (part,) = split_feed(odd, "order_changes", 1)
     work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     store = TableStore(spark, os.path.join(work, "tables"), seed=odd)
-    orders = read_table(spark, odd, "sales_orders")
-    as_of = "2026-07-01 12:00:00+00:00"
-    for i, part in enumerate(parts):
-        deliver(feed, "order_changes", i, part)
-        versions = S.order_versions(spark, feed, work, max_files_per_trigger=1)
-        versions.run_available()
-        S.refresh_sales_summary(store, orders, versions, as_of)
-    written = store.versions("daily_sales_summary")
-    assert written == [2, 3, 4]                      # one version per committed batch
+    deliver(feed, "order_changes", 0, part)
+    versions = S.order_versions(spark, feed, work)
+    versions.run_available()
+    before = spark_rows(S.refresh_orders(store, versions))
+    # A late row made up for the test: an old sequence number with another amount.
+    late = part.slice(0, 1).to_pylist()[0] | {"seq": -1, "total_amount": 0, "status": "late"}
+    deliver(feed, "order_changes", 1, pa.Table.from_pylist([late], schema=part.schema))
     again = S.order_versions(spark, feed, work)
     again.run_available()
-    S.refresh_sales_summary(store, orders, again, as_of)
-    assert store.versions("daily_sales_summary") == written
-    batch = J.daily_sales_summary(M.merge_order_changes(orders, read_table(spark, odd, "order_changes")),
-                                  read_table(spark, odd, "daily_sales_summary"), as_of).result
+    assert spark_rows(S.refresh_orders(store, again)) == before
+
+
+def test_summary_refresh_per_run_and_replay(spark, odd):
+    as_of = "2026-07-01 12:00:00+00:00"
+    store, versions, _ = run_parts(spark, odd, "order_changes", S.order_versions,
+                                   lambda store, s: S.refresh_sales_summary(store, s, as_of))
+    assert store.versions("daily_sales_summary") == [1, 2, 3]
+    S.refresh_sales_summary(store, versions, as_of)
+    assert store.versions("daily_sales_summary") == [1, 2, 3]
+    orders = M.merge_order_changes(read_table(spark, odd, "sales_orders"),
+                                   read_table(spark, odd, "order_changes"))
+    batch = J.daily_sales_summary(orders, read_table(spark, odd, "daily_sales_summary"), as_of).result
     assert spark_rows(store.read("daily_sales_summary").drop("id")) == spark_rows(batch.drop("id"))
+    S.refresh_sales_summary(store, versions, "2026-07-02 00:10:00+00:00")
+    assert store.versions("daily_sales_summary") == [1, 2, 3, 4]     # a new day, no new rows
 
 
 def test_alert_refresh_covers_every_low_row(spark, odd):
-    from ledgerlark.sources.store import TableStore
-    feed, parts = split_feed(odd, "stock_changes", 2)
-    work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
-    store = TableStore(spark, os.path.join(work, "tables"), seed=odd)
-    inventory = read_table(spark, odd, "inventory")
-    products = read_table(spark, odd, "products")
-    for i, part in enumerate(parts):
-        deliver(feed, "stock_changes", i, part)
-        levels = S.stock_levels(spark, feed, work)
-        levels.run_available()
-        out = S.refresh_low_stock_alerts(store, inventory, products, levels, "2026-07-01 12:00:00")
-    assert out.filter(~F.col("has_open_alert")).count() == 0
+    as_of = "2026-07-01 12:00:00"
+    store, levels, results = run_parts(spark, odd, "stock_changes", S.stock_levels,
+                                       lambda store, s: S.refresh_low_stock_alerts(store, s, as_of), 2)
+    assert results[-1].filter(~F.col("has_open_alert")).count() == 0
     before = store.read("stock_alerts").count()
-    replay = S.stock_levels(spark, feed, work)
-    replay.run_available()
-    S.refresh_low_stock_alerts(store, inventory, products, replay, "2026-07-01 12:00:00")
-    assert store.read("stock_alerts").count() == before
+    S.refresh_low_stock_alerts(store, levels, as_of)
     alerts = store.read("stock_alerts")
-    assert alerts.select("id").distinct().count() == alerts.count()
+    assert alerts.count() == before == alerts.select("id").distinct().count()
 
 
 def test_rate_stream_emits_only_when_latest_changes(spark, odd):
@@ -164,8 +177,11 @@ def test_compaction_keeps_the_newest_versions(spark, odd):
         levels.run_available()
     expected = M.latest_stock_levels(read_table(spark, odd, "stock_changes"))
     assert spark_rows(levels.latest().select(*expected.columns)) == spark_rows(expected)
+    # Compacting again reads the old snapshot and the files that it does not cover.
     levels.compact()
     assert spark_rows(levels.latest().select(*expected.columns)) == spark_rows(expected)
+    covered = spark.read.text(f"{levels._snapshots}/v00000002.files")
+    assert {r.value for r in covered.collect()} == set(levels.emitted().inputFiles())
 
 
 def test_feed_file_with_another_type_fails_the_stream(spark, odd):
