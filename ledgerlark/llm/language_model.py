@@ -143,7 +143,8 @@ def count_filter(docs: DataFrame, text: str = "text") -> CountFilter:
     block = F.shiftrightunsigned("gram", 64 - BLOCK_DIGITS).cast("int")
     counts = both.select(block.alias("block"), "gram", "n").repartition("block").groupBy(
         "block", "gram").agg(F.sum("n").alias("n")).sortWithinPartitions("block", F.desc("n"))
-    return CountFilter((row.block, row.bits) for row in _fill_blocks(counts).toLocalIterator())
+    filled = _fill_blocks(counts).toArrow()
+    return CountFilter(zip(filled["block"].to_pylist(), filled["bits"].to_pylist()))
 
 
 def score_texts(docs: DataFrame, training: Column, text: str = "text",
@@ -154,12 +155,12 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text",
     that token alone. New columns: ``n_tokens``, ``n_known`` (tokens that training has),
     ``train_tokens``, ``base_score`` (exact, single words with one added to every count) and
     ``score`` (word pairs and words from the filter). Without training rows every token is
-    unknown. Repeated rows score alike; columns with these names are replaced; an empty table
-    stays empty.
+    unknown. Repeated rows score alike; columns with these names, ``row_id`` and ``rare`` are
+    replaced; an empty table stays empty.
     """
     spark = docs.sparkSession
     made = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
-    docs = docs.drop(*made, "row_id", "rare", "gram", "n")
+    docs = docs.drop(*made, "row_id", "rare")
     learned = docs.where(F.coalesce(training, F.lit(False)))
     known = stored(spark, _counted(learned, lambda tokens: tokens, text).groupBy("gram").agg(
         F.sum("n").alias("n")), "word-counts")
