@@ -1,9 +1,13 @@
 """The command line: listing, running a query and writing its result."""
 
+import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from ledgerlark.__main__ import available, main
+from ledgerlark.sources.store import TableStore
 
 
 def test_every_query_is_listed_with_a_summary(capsys):
@@ -23,6 +27,15 @@ def test_run_shows_and_writes(spark, sf0001, capsys):
     assert main(["run", "no_such_query", "--tables", sf0001]) == 2
 
 
+def test_tick_runs_at_the_current_time(spark, sf0001):
+    store = tempfile.mkdtemp(prefix="cli-store-", dir="/tmp")
+    before = dt.datetime.now(dt.timezone.utc)
+    assert main(["tick", "--tables", sf0001, "--store", store]) == 0
+    runs = TableStore(spark, store, seed=sf0001).read("cron_job_logs").where(
+        F.col("run_at") >= F.lit(before))
+    assert runs.count() == 5
+
+
 def test_tick_prints_the_five_log_rows(spark, sf0001, capsys):
     store = tempfile.mkdtemp(prefix="cli-store-", dir="/tmp")
     assert main(["tick", "--tables", sf0001, "--store", store, "--parallel",
