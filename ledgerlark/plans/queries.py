@@ -23,6 +23,7 @@ from ledgerlark.plans import merges as M
 from ledgerlark.plans import replays as P
 from ledgerlark.plans import reports as R
 from ledgerlark.plans import runlog as L
+from ledgerlark.plans import trade
 from ledgerlark.session import work_folder
 from ledgerlark.sources.scan import read_table, read_tables
 from ledgerlark.sources.store import TableStore
@@ -384,3 +385,47 @@ def overdue_aging(spark: SparkSession, tables_dir: str, as_of: Clock | None = No
 def rate_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each pair's latest rate, its previous observation and the move between them."""
     return R.rate_moves(_t(spark, tables_dir, "exchange_rates"))
+
+
+# -- customers, purchases and payments --------------------------------------------------------
+
+def reconcile_payments(spark: SparkSession, tables_dir: str, as_of: Clock | None = None) -> DataFrame:
+    """Invoices whose status contradicts their payments, such as overdue ones that are paid."""
+    t = read_tables(spark, tables_dir, "invoices", "payments")
+    return trade.reconcile_payments(t["invoices"], t["payments"], clock(spark, as_of))
+
+
+def customers_over_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers who owe more on open invoices than their credit limit."""
+    t = read_tables(spark, tables_dir, "customers", "sales_orders", "invoices", "payments")
+    return trade.customers_over_credit(t["customers"], t["sales_orders"], t["invoices"], t["payments"])
+
+
+def plan_replenishment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What to buy per product: stock missing in low positions less what is on order."""
+    t = read_tables(spark, tables_dir, "inventory", "products", "purchase_orders",
+                    "purchase_order_items")
+    return trade.plan_replenishment(t["inventory"], t["products"], t["purchase_orders"],
+                                    t["purchase_order_items"])
+
+
+def daily_revenue_in_thb(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's revenue in one currency, at the rates valid when the orders were placed."""
+    t = read_tables(spark, tables_dir, "sales_orders", "exchange_rates")
+    return trade.daily_revenue_in_thb(t["sales_orders"], t["exchange_rates"])
+
+
+def resolve_recovered_alerts(spark: SparkSession, tables_dir: str, as_of: Clock | None = None,
+                             store: TableStore | None = None) -> DataFrame:
+    """Resolve alerts of positions that are above their level again; the whole alert table."""
+    store = store or _store(spark, tables_dir, "resolve")
+    L.run_resolve_recovered_alerts(store, clock(spark, as_of))
+    return store.read("stock_alerts")
+
+
+def archive_rate_history(spark: SparkSession, tables_dir: str,
+                         store: TableStore | None = None) -> DataFrame:
+    """Archive each pair's first, last, lowest and highest rate of every day."""
+    store = store or _store(spark, tables_dir, "rate-archive")
+    L.run_archive_rate_history(store)
+    return store.read("rate_archive")

@@ -22,7 +22,8 @@ from ledgerlark.functions.clock import Clock, to_instant
 from ledgerlark.operators.ids import max_id
 from ledgerlark.plans import jobs as J
 from ledgerlark.plans import merges as M
-from ledgerlark.sources.schemas import CRON_JOB_LOGS
+from ledgerlark.plans import trade
+from ledgerlark.sources.schemas import CRON_JOB_LOGS, RATE_ARCHIVE
 from ledgerlark.sources.store import TableStore
 
 MESSAGE_LIMIT = 500
@@ -186,6 +187,19 @@ def run_cleanup(store: TableStore, as_of: Clock) -> LogEntry:
                    J.CLEANUP_JOB, as_of, catches_errors=False)
 
 
+def run_resolve_recovered_alerts(store: TableStore, as_of: Clock) -> LogEntry:
+    return run_job(store, lambda s: trade.resolve_recovered_alerts(
+        s.read("stock_alerts"), s.read("inventory"), s.read("products")), trade.RESOLVE_JOB, as_of)
+
+
+def run_archive_rate_history(store: TableStore) -> str:
+    """Condense the rate history into the archive, which no cleanup trims."""
+    rates = store.read("exchange_rates")
+    archive = (store.read(RATE_ARCHIVE.name) if store.versions(RATE_ARCHIVE.name)
+               else store.spark.createDataFrame([], RATE_ARCHIVE.schema))
+    return store.replace(RATE_ARCHIVE.name, trade.keep_archived(archive, rates))
+
+
 def run_purge_run_details(store: TableStore, as_of: Clock) -> str:
     """Trim the scheduler's run history; this job writes no log row."""
     kept = J.purge_run_details(store.read("job_run_details"), as_of)

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from ledgerlark.functions.clock import SNAPSHOT_CLOCK, Clock
 from ledgerlark.operators import quality as Q
+from ledgerlark.plans.trade import orders_without_customer
+from ledgerlark.session import work_folder
 from ledgerlark.sources.scan import (SchemaMismatch, file_schemas, read_raw, read_table, retyped,
                                      table_path)
-from ledgerlark.sources.schemas import SCHEMA_TABLES, TableSpec
+from ledgerlark.sources.schemas import SCHEMA_TABLES, TRADE_TABLES, TableSpec, spec_for
 from ledgerlark.sources.store import TableStore
 
 PARENTS = ("products", "sales_orders")
@@ -92,12 +94,13 @@ def _raw_checked(spark: SparkSession, tables_dir: str, spec: TableSpec,
                            for c in spec.columns])
 
 
-def _counts_and_raw(spark: SparkSession, tables_dir: str, as_of: Clock | None = None
+def _counts_and_raw(spark: SparkSession, tables_dir: str, as_of: Clock | None = None,
+                    specs: tuple[TableSpec, ...] = SCHEMA_TABLES, parents: tuple[str, ...] = PARENTS
                     ) -> tuple[DataFrame, dict[str, DataFrame]]:
-    raws = {s.name: _raw_checked(spark, tables_dir, s, as_of) for s in SCHEMA_TABLES}
-    parents = {p: Q.conform_types(raws[p], next(s for s in SCHEMA_TABLES if s.name == p))
-               for p in PARENTS}
-    counts = _union([Q.violation_counts(raws[s.name], s, parents) for s in SCHEMA_TABLES])
+    raws = {s.name: _raw_checked(spark, tables_dir, s, as_of) for s in specs}
+    held = {p: Q.conform_types(raws[p] if p in raws else read_raw(spark, tables_dir, p), spec_for(p))
+            for p in parents}
+    counts = _union([Q.violation_counts(raws[s.name], s, held) for s in specs])
     return counts, raws
 
 
@@ -107,7 +110,8 @@ def validate_all_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_tables(spark: SparkSession, tables_dir: str, store: TableStore | None = None,
-                as_of: Clock | None = None) -> DataFrame:
+                as_of: Clock | None = None, specs: tuple[TableSpec, ...] = SCHEMA_TABLES,
+                parents: tuple[str, ...] = PARENTS) -> DataFrame:
     """Read, check and publish the eight schema tables, parents first.
 
     A table is written whole to ``store`` only when its checks find nothing;
@@ -116,19 +120,17 @@ def load_tables(spark: SparkSession, tables_dir: str, store: TableStore | None =
     per-table figures (sixteen numbers) are the only values brought to the
     driver; they decide which tables are written.
     """
-    from ledgerlark.session import work_folder
-
-    counts, raws = _counts_and_raw(spark, tables_dir, as_of)
+    counts, raws = _counts_and_raw(spark, tables_dir, as_of, specs, parents)
     per_table = {r["table_name"]: int(r["n"]) for r in
                  counts.groupBy("table_name").agg(F.sum("violations").alias("n")).collect()}
     read_counts = _union([raws[s.name].agg(F.count(F.lit(1)).alias("n"))
                           .select(F.lit(s.name).alias("table_name"), "n")
-                          for s in SCHEMA_TABLES])
+                          for s in specs])
     rows_read = {r["table_name"]: int(r["n"]) for r in read_counts.collect()}
     if store is None:
         store = TableStore(spark, work_folder(spark, "load-tables"))
     results = []
-    for spec in SCHEMA_TABLES:
+    for spec in specs:
         violations = per_table.get(spec.name, 0)
         status = "loaded" if violations == 0 else "rejected"
         if status == "loaded":
@@ -136,3 +138,19 @@ def load_tables(spark: SparkSession, tables_dir: str, store: TableStore | None =
         results.append((spec.name, rows_read[spec.name], violations, status))
     return spark.createDataFrame(
         results, "table_name string, rows_read bigint, violations bigint, status string")
+
+
+def load_trade_tables(spark: SparkSession, tables_dir: str,
+                      store: TableStore | None = None) -> DataFrame:
+    """Read, check and publish customers, purchase orders, their lines, and payments.
+
+    Works as :func:`load_tables`. The orders whose customer has no row are written beside the tables,
+    in the store's ``orders_without_customer``.
+    """
+    store = store or TableStore(spark, work_folder(spark, "load-trade"))
+    loaded = load_tables(spark, tables_dir, store, specs=TRADE_TABLES,
+                         parents=("purchase_orders", "products", "invoices"))
+    orders_without_customer(read_table(spark, tables_dir, "sales_orders"),
+                            read_table(spark, tables_dir, "customers")).write.mode("append").parquet(
+        f"{store.root}/orders_without_customer")
+    return loaded

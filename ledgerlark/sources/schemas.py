@@ -194,6 +194,51 @@ JOB_RUN_DETAILS = TableSpec(
     sort_by=("start_time",),
 )
 
+CUSTOMERS = TableSpec(
+    name="customers",
+    schema=_schema(("id", LONG), ("code", STR), ("name", STR), ("email", STR), ("phone", STR),
+                   ("credit_limit", DEC(14, 2)), ("created_at", TS)),
+    unique=(("code",),),
+    nullable=frozenset({"email", "phone"}),
+    lengths={"code": 20, "name": 200, "email": 255, "phone": 50},
+)
+
+PURCHASE_ORDERS = TableSpec(
+    name="purchase_orders",
+    schema=_schema(("id", LONG), ("po_no", STR), ("supplier_id", LONG), ("status", STR),
+                   ("order_date", TS), ("total_amount", DEC(14, 2))),
+    unique=(("po_no",),),
+    lengths={"po_no": 30},
+    domains={"status": ("draft", "sent", "received", "cancelled")},
+)
+
+PURCHASE_ORDER_ITEMS = TableSpec(
+    name="purchase_order_items",
+    schema=_schema(("id", LONG), ("po_id", LONG), ("product_id", LONG), ("quantity", INT),
+                   ("unit_cost", DEC(12, 2))),
+    foreign_keys=(ForeignKey("po_id", "purchase_orders"), ForeignKey("product_id", "products")),
+)
+
+PAYMENTS = TableSpec(
+    name="payments",
+    schema=_schema(("id", LONG), ("invoice_id", LONG), ("paid_at", TS), ("amount", DEC(14, 2)),
+                   ("method", STR)),
+    domains={"method": ("transfer", "credit_card", "cash", "cheque")},
+    foreign_keys=(ForeignKey("invoice_id", "invoices"),),
+)
+
+#: Tables of customers, purchases and payments; parents come first.
+TRADE_TABLES: tuple[TableSpec, ...] = (CUSTOMERS, PURCHASE_ORDERS, PURCHASE_ORDER_ITEMS, PAYMENTS)
+
+#: Rates condensed by pair and day, which the cleanup job leaves alone.
+RATE_ARCHIVE = TableSpec(
+    name="rate_archive",
+    schema=_schema(("base_currency", STR), ("quote_currency", STR), ("rate_date", DATE),
+                   ("first_rate", DEC(18, 6)), ("last_rate", DEC(18, 6)), ("low_rate", DEC(18, 6)),
+                   ("high_rate", DEC(18, 6)), ("observations", LONG)),
+    key=("base_currency", "quote_currency", "rate_date"),
+)
+
 #: The eight tables that carry schema rules; parents come first.
 SCHEMA_TABLES: tuple[TableSpec, ...] = (
     PRODUCTS, SALES_ORDERS, INVENTORY, STOCK_ALERTS, INVOICES, EXCHANGE_RATES,
@@ -202,7 +247,8 @@ SCHEMA_TABLES: tuple[TableSpec, ...] = (
 
 ALL_TABLES: dict[str, TableSpec] = {
     spec.name: spec for spec in SCHEMA_TABLES + (
-        STOCK_CHANGES, ORDER_CHANGES, RATE_ADJUSTMENTS, JOB_RUN_DETAILS)
+        STOCK_CHANGES, ORDER_CHANGES, RATE_ADJUSTMENTS, JOB_RUN_DETAILS, RATE_ARCHIVE,
+        *TRADE_TABLES)
 }
 
 
