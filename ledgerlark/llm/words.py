@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 HASH_BLOCK = 1 << 18
 
 IS_SPACE = np.zeros(256, dtype=bool)
