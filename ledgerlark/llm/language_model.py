@@ -34,7 +34,7 @@ BASE = 1.5
 PAIR_WEIGHT = 0.3
 #: Words whose exact counts are broadcast (2 MB).
 COMMON_WORDS = 1 << 17
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 END = W.mix(np.array([7], dtype=np.uint64))[0]
 
