@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlark.plans import queries as Q
 from ledgerlark.plans import jobs as J
+from ledgerlark.plans import merges as M
 from ledgerlark.sources.scan import read_table
 from tests.compare import spark_rows
 
@@ -18,6 +19,28 @@ BATCH_QUERIES = ["daily_sales_summary", "mark_overdue_invoices", "check_low_stoc
                  "summary_drift", "swallowed_errors", "cleanup"]
 
 
+CLOCK = "2026-07-01 12:00:00+00:00"
+
+#: What the jobs and merges compute before it is written.
+COMPUTED = {
+    "daily_sales_summary": lambda t: J.daily_sales_summary(
+        t("sales_orders"), t("daily_sales_summary"), CLOCK).result,
+    "mark_overdue_invoices": lambda t: J.mark_overdue_invoices(t("invoices"), CLOCK).result,
+    "check_low_stock": lambda t: J.check_low_stock(
+        t("inventory"), t("products"), t("stock_alerts"), CLOCK).result,
+    "update_exchange_rates": lambda t: J.update_exchange_rates(
+        t("exchange_rates"), t("rate_adjustments"), CLOCK).result,
+    "merge_order_changes": lambda t: M.merge_order_changes(t("sales_orders"), t("order_changes")),
+    "merge_stock_changes": lambda t: M.merge_stock_changes(t("inventory"), t("stock_changes")),
+}
+
+
+def computed(spark, folder, name):
+    if name in COMPUTED:
+        return COMPUTED[name](lambda table: read_table(spark, folder, table))
+    return getattr(Q, name)(spark, folder)
+
+
 def plan_of(df) -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
@@ -26,7 +49,7 @@ def plan_of(df) -> str:
 
 
 def test_summary_filters_reach_the_scan(spark, sf001):
-    plan = plan_of(Q.daily_sales_summary(spark, sf001))
+    plan = plan_of(computed(spark, sf001, "daily_sales_summary"))
     assert "GreaterThanOrEqual(order_date,2026-06-24 00:00:00.0)" in plan
     assert "Not(EqualTo(status,cancelled))" in plan
     # Only the four order columns the job uses are read.
@@ -34,13 +57,13 @@ def test_summary_filters_reach_the_scan(spark, sf001):
 
 
 def test_overdue_marking_reads_one_pass(spark, sf001):
-    plan = plan_of(Q.mark_overdue_invoices(spark, sf001))
+    plan = plan_of(computed(spark, sf001, "mark_overdue_invoices"))
     assert "Exchange" not in plan
 
 
 @pytest.mark.parametrize("name", BATCH_QUERIES)
 def test_batch_jobs_run_without_python(spark, sf001, name):
-    plan = plan_of(getattr(Q, name)(spark, sf001))
+    plan = plan_of(computed(spark, sf001, name))
     for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert node not in plan
 
@@ -50,6 +73,8 @@ def test_batch_jobs_run_without_python(spark, sf001, name):
 def test_latest_per_key_limits_before_the_shuffle(spark, sf001, name):
     plan = plan_of(getattr(Q, name)(spark, sf001))
     assert plan.count("WindowGroupLimit") >= 2
+    nodes = plan[plan.index("(1) Scan"):]          # listed from the scan upwards
+    assert nodes.index("WindowGroupLimit") < nodes.index("Exchange")
 
 
 @pytest.mark.parametrize("name", ["daily_sales_summary", "merge_order_changes",
