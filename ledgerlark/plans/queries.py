@@ -11,6 +11,7 @@ one below the session's checkpoint folder; ``tables_dir`` is only read.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -270,6 +271,25 @@ def run_all_jobs(spark: SparkSession, tables_dir: str, as_of: Clock | None = Non
     return L.log_rows(spark, entries)
 
 
+#: Tables that the nightly refresh writes.
+REFRESHED = ("sales_orders", "inventory", "exchange_rates", "daily_sales_summary", "invoices",
+             "stock_alerts", "cron_job_logs", "job_run_details")
+
+
+def nightly_refresh(spark: SparkSession, tables_dir: str, as_of: Clock | None = None,
+                    store: TableStore | None = None) -> DataFrame:
+    """Apply both change feeds, run the five jobs and purge old runs; what changed per table."""
+    store = store or _store(spark, tables_dir, "refresh")
+    now = clock(spark, as_of)
+    before = store.tables(*REFRESHED)
+    L.run_merge_order_changes(store)
+    L.run_merge_stock_changes(store)
+    L.run_tick(store, now, parallel=True)
+    L.run_purge_run_details(store, now)
+    changes = [R.table_changes(name, before[name], store.read(name)) for name in REFRESHED]
+    return reduce(DataFrame.unionByName, changes)
+
+
 # -- replays of the schedules -------------------------------------------------------------
 
 def roll_rates_forward(spark: SparkSession, tables_dir: str, as_of: Clock | None = None,

@@ -290,3 +290,18 @@ def swallowed_errors(runs: DataFrame, logs: DataFrame) -> DataFrame:
         F.col("err.message").alias("error_message"),
         ((F.unix_micros(F.col("err.run_at")) - F.unix_micros(F.col("run.start_time"))) / 1e6)
         .alias("seconds_after_start"))
+
+
+def table_changes(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
+    """How many keys (the first column) a table gained, changed in any column, and lost."""
+    key = before.columns[0]
+
+    def states(df: DataFrame, state: str) -> DataFrame:
+        return df.distinct().groupBy(F.col(key).alias("of")).agg(
+            F.bit_xor(F.xxhash64(*df.columns)).alias(state))
+
+    both = states(before, "old").join(states(after, "new"), "of", "full_outer")
+    counts = {"rows_added": F.col("old").isNull(), "rows_removed": F.col("new").isNull(),
+              "rows_changed": F.col("old") != F.col("new")}
+    return both.agg(*[F.count_if(test).alias(column) for column, test in counts.items()]).select(
+        F.lit(name).alias("table_name"), "rows_added", "rows_changed", "rows_removed")

@@ -176,6 +176,19 @@ def test_job_queries_log_their_run(spark, tables, query, job, message):
         assert rows(result, "*") == [("cron_job_logs", 4, 1), ("exchange_rates", 6, 1)]
 
 
+def test_nightly_refresh_counts_changes(spark, tables):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="refresh-", dir="/tmp"), seed=tables)
+    columns = ("table_name", "rows_added", "rows_changed", "rows_removed")
+    assert rows(Q.nightly_refresh(spark, tables, CLOCK, store), *columns) == [
+        ("cron_job_logs", 5, 0, 1), ("daily_sales_summary", 1, 0, 0), ("exchange_rates", 3, 0, 1),
+        ("inventory", 1, 1, 0), ("invoices", 0, 1, 0), ("job_run_details", 0, 0, 0),
+        ("sales_orders", 1, 1, 0), ("stock_alerts", 1, 0, 0)]
+    # At the same clock, a second run only adds rates and log rows.
+    again = rows(Q.nightly_refresh(spark, tables, CLOCK, store), *columns)
+    assert [row for row in again if any(row[1:])] == [
+        ("cron_job_logs", 5, 0, 0), ("exchange_rates", 3, 0, 0)]
+
+
 def test_load_publishes_clean_tables_only(spark):
     clean = {name: TABLES[name] for name in ("products", "daily_sales_summary")}
     clean["inventory"] = TABLES["inventory"][:4]
