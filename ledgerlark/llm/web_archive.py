@@ -249,7 +249,9 @@ def fetch_pages(wanted: DataFrame, index: list[dict]) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(found, schema=schema)
 
     distinct = wanted.select("page_id", "url").distinct()
-    return distinct.repartitionByRange("url", "page_id").mapInArrow(
+    # The names are small but the pages are not: a stated number keeps Spark from joining the tasks.
+    tasks = int(wanted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return distinct.repartitionByRange(tasks, "url", "page_id").mapInArrow(
         run, "page_id long, url string, record_type string, refers_to long, payload binary, "
              "payload_bytes long, payload_digest string")
 
