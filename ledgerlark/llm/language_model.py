@@ -3,8 +3,9 @@
 Spark counts the words and word pairs of the training documents. A count is quantised to a level
 on a logarithmic scale, and the filter gets one entry for each level up to it. Asking for level
 after level until one is missing returns the quantised count, too high now and then but never too
-low. The filter has a fixed size, so it can be broadcast whatever the corpus. It consists of
-blocks that are built apart from each other; when a block is full, its rarest n-grams stay out.
+low. The filter consists of blocks that are built apart from each other, each as large as its
+entries need, so it grows with the corpus and every n-gram is in it. It is broadcast in groups of
+blocks, and a task holds one group at a time.
 
 Exact add-one word probabilities come beside the model's score. The counts of the most frequent
 words are broadcast for them; the others, which are most of the vocabulary but few of the tokens,
@@ -17,17 +18,20 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlark.llm import words as W
 from ledgerlark.llm.storage import extended, stored, table
 
-#: The filter: 4096 blocks of 2^17 bits are 64 MB. Three bits for each entry, eight to share.
+#: The filter: 4096 blocks of at least 2^17 bits (64 MB). Three bits for each entry, eight to share.
 BLOCK_DIGITS = 12
-BLOCK_BITS = 1 << 17
+LEAST_BLOCK_BITS = 1 << 17
 PROBES = 3
-ENTRIES_PER_BLOCK = BLOCK_BITS // 8
+BITS_PER_ENTRY = 8
+#: Blocks that are broadcast together.
+GROUP_BYTES = 128 << 20
 #: Counts within this factor share a level.
 BASE = 1.5
 #: Weight of the word pair against the single word, where the first word of the pair is known.
@@ -69,82 +73,122 @@ def _counted(docs: DataFrame, kinds: Callable[[np.ndarray], np.ndarray], text: s
     return docs.select(docs[text]).mapInArrow(run, "gram long, n long")
 
 
-def _level_bits(grams: np.ndarray, level: np.ndarray | int) -> list[np.ndarray]:
-    """The places within a block that stand for an n-gram at a level."""
+def _level_bits(grams: np.ndarray, level: np.ndarray | int,
+                size: np.ndarray | int) -> Iterator[np.ndarray]:
+    """The places within a block of ``size`` bits that stand for an n-gram at a level."""
     spread = W.mix(grams + np.asarray(level, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    return [(spread >> np.uint64(17 * probe)) & np.uint64(BLOCK_BITS - 1) for probe in range(PROBES)]
+    low, high = spread & np.uint64(0xFFFFFFFF), spread >> np.uint64(32)
+    for probe in range(PROBES):
+        place = (low + np.uint64(probe) * high) & np.uint64(0xFFFFFFFF)
+        yield (place * np.asarray(size, dtype=np.uint64)) >> np.uint64(32)
 
 
-def _fill_blocks(counts: DataFrame) -> DataFrame:
-    """Build the filter's blocks from n-gram counts: ``block``, ``bits``.
+def _block_bits(parts: list[tuple[np.ndarray, np.ndarray]]) -> bytes:
+    """One block with an entry for each n-gram and level, from n-grams and their levels."""
+    entries = sum(int(levels.sum()) for _, levels in parts)
+    bits = np.zeros(max(LEAST_BLOCK_BITS, BITS_PER_ENTRY * entries), dtype=bool)
+    for grams, levels in parts:
+        each = np.repeat(grams, levels)
+        level = np.arange(len(each)) - np.repeat(np.cumsum(levels) - levels, levels) + 1
+        for places in _level_bits(each, level, len(bits)):
+            bits[places] = True
+    return np.packbits(bits, bitorder="little").tobytes()
 
-    Rows arrive by block, most frequent first, so a task holds one block and needs no sorting.
-    """
+
+def _fill_blocks(counts: DataFrame) -> DataFrame:
+    """Build the filter's blocks from n-gram counts that arrive by block: ``block``, ``bits``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, bits, entries = None, None, 0
+        now, parts = None, []
 
         def finished() -> pa.RecordBatch:
-            packed = np.packbits(bits, bitorder="little").tobytes()
-            return pa.RecordBatch.from_pydict({"block": pa.array([now], pa.int32()), "bits": [packed]})
+            return pa.RecordBatch.from_pydict(
+                {"block": pa.array([now], pa.int32()), "bits": [_block_bits(parts)]})
 
         for batch in batches:
             blocks = batch.column("block").to_numpy()
+            grams = batch.column("gram").to_numpy().view(np.uint64)
+            levels = np.searchsorted(_STARTS, batch.column("n").to_numpy(), side="right")
             edges = np.flatnonzero(np.diff(blocks, prepend=-1, append=-1))
             for start, end in zip(edges[:-1], edges[1:]):
                 if blocks[start] != now:
-                    if now is not None:
+                    if parts:
                         yield finished()
-                    now, bits, entries = blocks[start], np.zeros(BLOCK_BITS, dtype=bool), 0
-                grams = batch.column("gram").to_numpy()[start:end].view(np.uint64)
-                levels = np.searchsorted(_STARTS, batch.column("n").to_numpy()[start:end], side="right")
-                room = np.cumsum(levels) + entries <= ENTRIES_PER_BLOCK
-                grams, levels = grams[room], levels[room]
-                entries += int(levels.sum()) if room.all() else ENTRIES_PER_BLOCK
-                each = np.repeat(grams, levels)
-                level = np.arange(len(each)) - np.repeat(np.cumsum(levels) - levels, levels) + 1
-                for places in _level_bits(each, level):
-                    bits[places] = True
-        if now is not None:
+                    now, parts = blocks[start], []
+                parts.append((grams[start:end], levels[start:end]))
+        if parts:
             yield finished()
 
     return counts.mapInArrow(run, "block int, bits binary")
 
 
+def _release(shared: Broadcast) -> None:
+    """Drop this process's copy of a broadcast value, if it can be read again from its file."""
+    if getattr(shared, "_path", None):
+        vars(shared).pop("_value", None)
+
+
 class CountFilter:
-    """Quantised n-gram counts behind membership probes."""
+    """Quantised n-gram counts behind membership probes.
 
-    def __init__(self, blocks: Iterable[tuple[int, bytes]]):
-        self.bits = np.zeros((1 << BLOCK_DIGITS, BLOCK_BITS // 8), dtype=np.uint8)
-        for block, bits in blocks:
-            self.bits[block] = np.frombuffer(bits, dtype=np.uint8)
+    ``sizes`` has the bytes of every block, and ``groups`` the first block, the end and the
+    broadcast bits of each group.
+    """
+
+    def __init__(self, sizes: np.ndarray, groups: list[tuple[int, int, Broadcast]]):
+        self.sizes, self.groups = sizes, groups
+        self.starts = np.cumsum(sizes) - sizes
+        #: With more groups to load for each slice of texts, slices are larger.
+        self.slice_bytes = min(max(len(groups), 1) * W.SLICE_BYTES, SLICE_BYTES)
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
         """The approximate count of each n-gram, by asking for ever higher levels."""
         levels = np.zeros(len(grams), dtype=np.int64)
-        asked = np.arange(len(grams))
-        level = 0
-        while len(asked) and level < len(LEVEL_COUNTS) - 1:
-            level += 1
-            some = grams[asked]
-            blocks = some >> np.uint64(64 - BLOCK_DIGITS)
-            held = np.ones(len(some), dtype=bool)
-            for places in _level_bits(some, level):
-                byte = self.bits[blocks, places >> np.uint64(3)]
-                held &= (byte >> (places & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            asked = asked[held]
-            levels[asked] = level
+        blocks = (grams >> np.uint64(64 - BLOCK_DIGITS)).astype(np.int64)
+        for first, end, shared in self.groups:
+            asked = np.flatnonzero((blocks >= first) & (blocks < end) & (self.sizes[blocks] > 0))
+            bits = shared.value
+            level = 0
+            while len(asked) and level < len(LEVEL_COUNTS) - 1:
+                level += 1
+                within = blocks[asked]
+                start = self.starts[within] - self.starts[first]
+                held = np.ones(len(asked), dtype=bool)
+                for places in _level_bits(grams[asked], level, 8 * self.sizes[within]):
+                    byte = bits[start + (places >> np.uint64(3)).astype(np.int64)]
+                    held &= (byte >> (places & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                asked = asked[held]
+                levels[asked] = level
+            if len(self.groups) > 1:
+                del bits
+                _release(shared)
         return LEVEL_COUNTS[levels]
 
 
+def build_filter(counts: DataFrame) -> CountFilter:
+    """Put n-gram counts (``gram``, ``n``; a gram may have several rows) into a filter."""
+    spark = counts.sparkSession
+    block = F.shiftrightunsigned("gram", 64 - BLOCK_DIGITS).cast("int")
+    by_block = counts.select(block.alias("block"), "gram", "n").repartition("block").groupBy(
+        "block", "gram").agg(F.sum("n").alias("n")).sortWithinPartitions("block")
+    filled = stored(spark, _fill_blocks(by_block), "ngram-filter")
+    found = filled.select("block", F.octet_length("bits").alias("size")).toArrow()
+    sizes = np.zeros(1 << BLOCK_DIGITS, dtype=np.int64)
+    sizes[found["block"].to_numpy()] = found["size"].to_numpy()
+    group_of = np.cumsum(sizes) // GROUP_BYTES
+    edges = np.flatnonzero(np.diff(group_of, prepend=-1, append=-1)).tolist()
+    groups = []
+    for first, end in zip(edges[:-1], edges[1:]):
+        rows = filled.where(F.col("block").between(first, end - 1)).toArrow().sort_by("block")
+        bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), dtype=np.uint8)
+        groups.append((first, end, spark.sparkContext.broadcast(bits)))
+    return CountFilter(sizes, groups)
+
+
 def count_filter(docs: DataFrame, text: str = "text") -> CountFilter:
     """Count the words and word pairs of ``docs`` into a filter."""
-    both = _counted(docs, lambda tokens: np.concatenate([tokens, _pairs(tokens)]), text)
-    block = F.shiftrightunsigned("gram", 64 - BLOCK_DIGITS).cast("int")
-    counts = both.select(block.alias("block"), "gram", "n").repartition("block").groupBy(
-        "block", "gram").agg(F.sum("n").alias("n")).sortWithinPartitions("block", F.desc("n"))
-    filled = _fill_blocks(counts).toArrow()
-    return CountFilter(zip(filled["block"].to_pylist(), filled["bits"].to_pylist()))
+    return build_filter(
+        _counted(docs, lambda tokens: np.concatenate([tokens, _pairs(tokens)]), text))
 
 
 def score_texts(docs: DataFrame, training: Column, text: str = "text",
@@ -166,8 +210,8 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text",
         F.sum("n").alias("n")), "word-counts")
     total, distinct = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     common = known.orderBy(F.desc("n"), "gram").limit(COMMON_WORDS).toArrow().sort_by("gram")
-    model = spark.sparkContext.broadcast(
-        (common["gram"].to_numpy(), common["n"].to_numpy(), count_filter(learned, text)))
+    frequent = spark.sparkContext.broadcast((common["gram"].to_numpy(), common["n"].to_numpy()))
+    filtered = count_filter(learned, text)
     scale = np.log10(total + distinct + 1)
 
     # Every row is named, so that the counts of its rare words find it again.
@@ -178,9 +222,9 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text",
     schema = extended(docs, **fields)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, counts, filtered = model.value
+        grams, counts = frequent.value
         for batch in batches:
-            for part in W.text_slices(batch.column(place)):
+            for part in W.text_slices(batch.column(place), filtered.slice_bytes):
                 tokens, rows = _tokens(part)
                 signed = tokens.view(np.int64)
                 at = np.minimum(np.searchsorted(grams, signed), max(len(grams) - 1, 0))
@@ -188,9 +232,12 @@ def score_texts(docs: DataFrame, training: Column, text: str = "text",
                 exact = np.log10(counts[at[seen]] + 1.0)
 
                 distinct_tokens, places = np.unique(tokens, return_inverse=True)
-                single = filtered.counts(distinct_tokens)[places]
-                before = np.concatenate([filtered.counts(np.array([END])), single[:-1]])
-                pair = np.minimum(filtered.counts(_pairs(tokens)), before)
+                end, single, pair = np.split(
+                    filtered.counts(np.concatenate([[END], distinct_tokens, _pairs(tokens)])),
+                    [1, 1 + len(distinct_tokens)])
+                single = single[places]
+                before = np.concatenate([end, single[:-1]])
+                pair = np.minimum(pair, before)
                 weight = np.where(before > 0, PAIR_WEIGHT, 0.0)
                 probability = (weight * pair / np.maximum(before, 1)
                                + (1 - weight) * (single + 1) / 10 ** scale)

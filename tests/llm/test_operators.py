@@ -178,6 +178,18 @@ def test_base_scores_are_exact_and_the_model_prefers_known_text(spark, monkeypat
     assert rows[6].score > rows[7].score                        # the same words in another order
 
 
+def test_filter_keeps_every_gram_of_a_crowded_block(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "GROUP_BYTES", 40_000)      # several groups to ask
+    crowded = (5 << 52) + np.arange(60_000)
+    others = np.arange(6, 12) << 52
+    grams = np.concatenate([crowded, others])
+    counts = spark.createDataFrame(pa.table({"gram": grams, "n": np.where(grams % 2, 1, 3)}))
+    found = language_model.build_filter(counts)
+    assert len(found.groups) > 2
+    assert (found.counts(grams.astype(np.uint64)) >= np.where(grams % 2, 1, 2.5)).all()
+    assert (found.counts((crowded + 100_000).astype(np.uint64)) > 0).mean() < 0.05
+
+
 # -- toxicity -------------------------------------------------------------------------------
 
 def test_marginals_match_all_labellings():
