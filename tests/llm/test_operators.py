@@ -90,6 +90,21 @@ def test_unusual_text_is_rejected_and_prose_kept(spark):
     assert [i for i, ok in kept.items() if not ok] == [61, 62]
 
 
+def test_marked_up_prose_is_kept_and_symbol_noise_rejected(spark):
+    rng = random.Random(8)
+    vocabulary = ["".join(rng.choices(["lo", "ra", "mi", "ten", "sa"], k=3)) for _ in range(300)]
+    texts = [rng.choices(vocabulary, k=150) for _ in range(100)]
+    plain = [" ".join(words) for words in texts[:60]]
+    marked = [" ".join(f"**{w}**" if i % 8 == 0 else w for i, w in enumerate(words))
+              for words in texts[60:92]]
+    # Made-up noise: every word ends in symbols.
+    noise = [" ".join(w + rng.choice(["###", "$$$", "%%%", "&&&"]) for w in words)
+             for words in texts[92:]]
+    kept = {r.doc_id: r.kept for r in quality.judge_quality(
+        documents(spark, plain + marked + noise)).collect()}
+    assert [i for i, ok in kept.items() if not ok] == list(range(93, 101))
+
+
 # -- encoding -----------------------------------------------------------------------------
 
 def test_byte_pairs_equal_the_tokenizers_library():
