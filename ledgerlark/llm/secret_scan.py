@@ -2,8 +2,10 @@
 
 Known forms are found by pattern. A random string is found by how badly it compresses: a
 vocabulary learned from ordinary text spends a token on one or two of its characters, while words,
-names and paths need far fewer tokens. Digests of the usual lengths, UUIDs and plain numbers look
-random too, but are no secrets in themselves, and are left out of that test.
+names and paths need far fewer tokens. Words joined to a random string, as in addresses and
+settings, would hide it, so the parts between separators are tested as well as the whole. Digests
+of the usual lengths, UUIDs and plain numbers look random too, but are no secrets in themselves,
+and are left out of that test.
 """
 
 from __future__ import annotations
@@ -35,14 +37,59 @@ HEX_STRING = re.compile(r"[0-9a-f]{32,}")
 #: A random string has at least this length, both letters and digits, and fewer characters a token.
 LEAST_RANDOM = 20
 CHARS_PER_TOKEN = 2.0
-#: Hexadecimal digests by length (MD5, SHA-1, SHA-2), UUIDs, and numbers with separators.
-IDENTIFIER = re.compile(
-    r"(?:[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}"
-    r"|[0-9A-Fa-f]{128}|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|[0-9+/_.=-]+)")
+#: Hexadecimal digests by length (MD5, SHA-1, SHA-2) and UUIDs.
+DIGEST = (r"(?:[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}"
+          r"|[0-9A-Fa-f]{128}|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12})")
+#: Digests, and numbers with separators.
+IDENTIFIER = re.compile(rf"{DIGEST}|[0-9+/_.=-]+")
+#: Parts of a string between separators; a digest is one part.
+PART = re.compile(rf"(?P<digest>{DIGEST}(?![A-Za-z0-9]))|[A-Za-z0-9]+")
+#: Shorter parts say little: they neither begin nor end a random string.
+LEAST_PART = 4
 
 Span = tuple[int, int, str]
 
 
+def _compresses_badly(string: str, tokens: tiktoken.Encoding) -> bool:
+    return len(string) < CHARS_PER_TOKEN * len(tokens.encode_ordinary(string))
+
+
+def _looks_random(string: str, tokens: tiktoken.Encoding) -> bool:
+    return (len(string) >= LEAST_RANDOM and any(map(str.isdigit, string))
+            and any(map(str.isalpha, string)) and not IDENTIFIER.fullmatch(string)
+            and _compresses_badly(string, tokens))
+
+
+def _random_strings(text: str, start: int, end: int, taken: list[Span],
+                    tokens: tiktoken.Encoding) -> Iterator[tuple[int, int]]:
+    """The whole of an unbroken string if it looks random, else the stretches of it that do.
+
+    A stretch consists of neighbouring parts that compress badly, since random strings may contain
+    separators. Words, digests and spans that are ``taken`` end it.
+    """
+    string = text[start:end].strip("/_.=-+")
+    if len(string) < LEAST_RANDOM:
+        return
+    start = text.index(string, start)
+    end = start + len(string)
+    taken = [span for span in taken if span[0] < end and start < span[1]]
+    if not taken and _looks_random(string, tokens):
+        yield start, end
+        return
+    stretches: list[tuple[int, int]] = []
+    open_stretch = False
+    for part in PART.finditer(text, start, end):
+        a, b = part.span()
+        if part["digest"] or any(x < b and a < y for x, y, _ in taken):
+            open_stretch = False
+        elif _compresses_badly(part[0], tokens):
+            stretches.append((stretches.pop()[0] if open_stretch else a, b))
+            open_stretch = True
+        elif b - a >= LEAST_PART:
+            open_stretch = False
+    yield from ((a, b) for a, b in stretches if _looks_random(text[a:b], tokens))
+
+
 def find_secrets(text: str, tokens: tiktoken.Encoding) -> list[Span]:
     """Start, end and kind of every secret, in characters, by start and then kind."""
     found: list[Span] = []
@@ -56,14 +103,7 @@ def find_secrets(text: str, tokens: tiktoken.Encoding) -> list[Span]:
             found += [(m.start(), m.end(), kind) for m in pattern.finditer(text, start, end)]
     taken = list(found)
     for start, end in strings:
-        string = text[start:end].strip("/_.=-+")
-        start = text.index(string, start) if string else start
-        end = start + len(string)
-        if (len(string) >= LEAST_RANDOM and any(map(str.isdigit, string))
-                and any(map(str.isalpha, string)) and not IDENTIFIER.fullmatch(string)
-                and not any(a < end and start < b for a, b, _ in taken)
-                and len(string) < CHARS_PER_TOKEN * len(tokens.encode_ordinary(string))):
-            found.append((start, end, "random"))
+        found += [(a, b, "random") for a, b in _random_strings(text, start, end, taken, tokens)]
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[2])))
 
 

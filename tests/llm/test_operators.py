@@ -137,6 +137,21 @@ def test_secrets_of_each_kind():
     assert secret_scan.redact("abcdef", [(0, 4, ""), (2, 5, "")], "*") == "*f"
 
 
+def test_random_strings_joined_to_words():
+    with open(vocabulary("byte_bpe_50k.tiktoken"), "rb") as file:
+        tokens = token_counts.encoding(file.read())
+    rng = random.Random(9)
+    for before in ("connection/credentials=", "example.com/download/reports/"):
+        for _ in range(100):
+            # A made-up key.
+            key = "7k" + "".join(rng.choices("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789", k=22))
+            text = f"see {before}{key}/index.html"
+            assert key not in secret_scan.redact(text, secret_scan.find_secrets(text, tokens), "*")
+    identifiers = ("example.com/items/v1/550E8400-E29B-41D4-A716-446655440000/download "
+                   "reports/archive/2024-01-15/monthly-summary-final.html")
+    assert secret_scan.find_secrets(identifiers, tokens) == []
+
+
 # -- mixing ---------------------------------------------------------------------------------
 
 def test_targets_by_filling_up_step_by_step(spark):
