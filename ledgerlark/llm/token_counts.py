@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import base64
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,13 +28,45 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
 BLOCK = 1024
 
 
-@lru_cache(maxsize=2)
-def encoding(rank_file: bytes) -> tiktoken.Encoding:
+#: White space from this length on is encoded apart: the split pattern steps back through it, and
+#: the tokenizer library runs out of stack on about a million characters.
+LONG_SPACE = 50_000
+LONG_SPACES = regex.compile(rf"\p{{White_Space}}{{{LONG_SPACE},}}")
+
+
+def token_bytes(rank_file: bytes) -> list[bytes]:
+    """The bytes that each token of a tiktoken rank file stands for."""
+    ranks = {int(rank): base64.b64decode(token)
+             for token, rank in map(bytes.split, rank_file.splitlines())}
+    return [ranks.get(i, b"") for i in range(1 + max(ranks))]
+
+
+@lru_cache(maxsize=4)
+def encoding(rank_file: bytes, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     """The encoding of a tiktoken rank file, built once per Python worker."""
-    ranks = {base64.b64decode(token): int(rank)
-             for token, rank in map(bytes.split, rank_file.splitlines()) if token}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                             special_tokens={})
+    ranks = {token: rank for rank, token in enumerate(token_bytes(rank_file)) if token}
+    return tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+def text_encoder(rank_file: bytes) -> Callable[[str], list[int]]:
+    """A function that encodes any text; strings of special tokens in it are plain text."""
+    ordinary = encoding(rank_file).encode_ordinary
+    unsplit = encoding(rank_file, r"(?s).+").encode_ordinary
+
+    def encode(text: str) -> list[int]:
+        if len(text) < LONG_SPACE:
+            return ordinary(text)
+        ids: list[int] = []
+        at = 0
+        for run in LONG_SPACES.finditer(text):
+            # All white space is one piece, but for the last character before other text.
+            end = run.end() - (run.end() < len(text))
+            ids += ordinary(text[at:run.start()])
+            ids += unsplit(text[run.start():end])
+            at = end
+        return ids + ordinary(text[at:])
+
+    return encode
 
 
 def length_histogram(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
@@ -47,7 +80,7 @@ def length_histogram(docs: DataFrame, vocabulary: str, text: str = "text") -> Da
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(ranks.value).encode_ordinary
+        encode = text_encoder(ranks.value)
         for batch in batches:
             lengths = Counter(len(encode(value.as_py() or "")) for value in batch.column(0))
             yield pa.RecordBatch.from_pydict(
