@@ -24,6 +24,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -120,10 +121,10 @@ class Vocabularies:
     def __init__(self, ranks: bytes, model: bytes):
         self.encode_a = text_encoder(ranks)
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.a_tokens, self.b_tokens = token_bytes(ranks), piece_bytes(self.pieces)
-        self.a_lengths = np.array([len(t) for t in self.a_tokens])
+        self.b_tokens = piece_bytes(self.pieces)
+        self.a_lengths = np.array([len(t) for t in token_bytes(ranks)])
         self.b_lengths = np.array([len(t) for t in self.b_tokens])
-        largest = max(len(self.a_tokens), len(self.b_tokens))
+        largest = max(len(self.a_lengths), len(self.b_lengths))
         self.packing = "<u2" if largest <= 1 << 16 else "<u4"
         # A decimal id with each of the signs that may follow it.
         self.decimals = [f"{i}{sign}" for i in range(largest) for sign in SIGNS]
@@ -132,32 +133,38 @@ class Vocabularies:
         """Packed ids of a text after a space; none if the tokens do not spell it."""
         if not text:
             return None, None
+        # Byte-level tokens always spell the text; pieces leave out or change some characters.
         a, b = self.encode_a(" " + text), self.pieces.encode(text)
-        spelt = (" " + text).encode()
-        if (b"".join(map(self.b_tokens.__getitem__, b)) != spelt
-                or b"".join(map(self.a_tokens.__getitem__, a)) != spelt):
+        if b"".join(map(self.b_tokens.__getitem__, b)) != (" " + text).encode():
             return None, None
         return np.array(a, self.packing).tobytes(), np.array(b, self.packing).tobytes()
 
-    def align(self, batch: pa.RecordBatch) -> Iterator[AlignedText]:
-        """Where the tokens of each text end together."""
-        for packed in zip(batch.column("a_ids"), batch.column("b_ids")):
-            a, b = (np.frombuffer(ids.as_buffer() if ids.is_valid else b"", self.packing).astype(np.int64)
-                    for ids in packed)
-            ends = self.a_lengths[a].cumsum(), self.b_lengths[b].cumsum()
-            _, last_a, last_b = np.intersect1d(*ends, assume_unique=True, return_indices=True)
-            yield AlignedText(a, b, last_a, last_b)
-
-    def write_groups(self, text: AlignedText) -> str:
-        """The ids of every group in order: ``a1,a2|b1;a3|b2,b3``."""
+    def align(self, batch: pa.RecordBatch) -> AlignedTexts:
+        """Where the tokens of texts end together. Both sides of a text have equal bytes, so the
+        texts are aligned as one."""
+        ids, texts = [], []
+        for column in (batch.column("a_ids"), batch.column("b_ids")):
+            column = pc.fill_null(column, b"")
+            ids.append(np.frombuffer(b"".join(v.as_buffer() for v in column), self.packing).astype(np.int64))
+            texts.append(np.cumsum(pc.binary_length(column).to_numpy()) // np.dtype(self.packing).itemsize)
+        ends = self.a_lengths[ids[0]].cumsum(), self.b_lengths[ids[1]].cumsum()
+        marks = [np.zeros(int(ends[0][-1]) + 1 if len(ids[0]) else 1, dtype=bool) for _ in ends]
+        for mark, some in zip(marks, ends):
+            mark[some] = True
+        return AlignedTexts(*ids, marks[1][ends[0]], marks[0][ends[1]], *texts)
+
+    def write_groups(self, texts: AlignedTexts) -> Iterator[str]:
+        """The ids of every group of each text in order: ``a1,a2|b1;a3|b2,b3``."""
         codes, groups = [], []
-        for side, (ids, last) in enumerate(((text.a, text.last_a), (text.b, text.last_b))):
-            signs = np.zeros(len(ids), dtype=np.int64)
-            signs[last] = 1 + side
-            codes.append(ids * len(SIGNS) + signs)
-            groups.append(2 * (np.cumsum(signs > 0) - (signs > 0)) + side)
+        for side, (ids, last) in enumerate(((texts.a, texts.last_a), (texts.b, texts.last_b))):
+            codes.append(ids * len(SIGNS) + last * (1 + side))
+            groups.append(2 * (np.cumsum(last) - last) + side)
         order = np.argsort(np.concatenate(groups), kind="stable")
-        return "".join(map(self.decimals.__getitem__, np.concatenate(codes)[order].tolist()))[:-1]
+        written = list(map(self.decimals.__getitem__, np.concatenate(codes)[order].tolist()))
+        start = 0
+        for end in (texts.ends_a + texts.ends_b).tolist():
+            yield "".join(written[start:end])[:-1]
+            start = end
 
 
 #: What follows an id: another of its group, the other side of the group, or the next group.
@@ -165,19 +172,26 @@ SIGNS = ",|;"
 
 
 @dataclass
-class AlignedText:
-    """Ids of both sides, and the positions of the last tokens of each group."""
+class AlignedTexts:
+    """Ids of both sides, whether each is the last of its group, and where each text ends in them."""
 
     a: np.ndarray
     b: np.ndarray
     last_a: np.ndarray
     last_b: np.ndarray
+    ends_a: np.ndarray
+    ends_b: np.ndarray
 
     @property
     def pairs(self) -> np.ndarray:
         """The linked ids, each pair as one number."""
         return self.a[self.last_a] << 32 | self.b[self.last_b]
 
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """Sum of one value per link over each text."""
+        links = np.concatenate([[0], np.cumsum(self.last_a)])[np.concatenate([[0], self.ends_a])]
+        return np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[links])
+
 
 @dataclass
 class PairCounts:
@@ -233,7 +247,9 @@ def _hash_pairs(encoded: DataFrame, files: Broadcast) -> PerfectHash:
         both = vocabularies(*files.value)
         known = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            known = np.unique(np.concatenate([known, *(t.pairs for t in both.align(batch))]))
+            for at in range(0, len(batch), TEXTS_TOGETHER):
+                found = both.align(batch.slice(at, TEXTS_TOGETHER)).pairs
+                known = np.union1d(known, found)
         yield pa.RecordBatch.from_arrays([pa.array(known)], names=["pair"])
 
     pairs = encoded.select("a_ids", "b_ids").mapInArrow(run, "pair long").distinct()
@@ -249,8 +265,9 @@ def _count_pairs(encoded: DataFrame, pairs: PerfectHash, files: Broadcast) -> np
         both, size = vocabularies(*files.value), len(shared.value.keys)
         counts = np.zeros(size, dtype=np.int64)
         for batch in batches:
-            found = np.concatenate([np.zeros(0, np.int64), *(t.pairs for t in both.align(batch))])
-            counts += np.bincount(shared.value.places(found), minlength=size)
+            for at in range(0, len(batch), TEXTS_TOGETHER):
+                found = both.align(batch.slice(at, TEXTS_TOGETHER)).pairs
+                counts += np.bincount(shared.value.places(found), minlength=size)
         lane = TaskContext.get().partitionId() % LANES
         starts = range(0, size, SEGMENT)
         yield pa.RecordBatch.from_arrays(
@@ -301,14 +318,14 @@ def align_tokenizers(docs: DataFrame, ranks: str, model: str, text: str = "text"
         for batch in batches:
             for at in range(0, len(batch), TEXTS_TOGETHER):
                 part = batch.slice(at, TEXTS_TOGETHER)
-                found = []
-                for aligned in both.align(part):
-                    places = held.hash.places(aligned.pairs)
-                    links = len(places)
-                    found.append((len(aligned.a), len(aligned.b), both.write_groups(aligned), links, links,
-                                  int(held.best[places].sum()), int(held.counts[places].sum())))
+                aligned = both.align(part)
+                places = held.hash.places(aligned.pairs)
+                links = aligned.sums(np.ones(len(places)))
+                found = [np.diff(aligned.ends_a, prepend=0), np.diff(aligned.ends_b, prepend=0),
+                         list(both.write_groups(aligned)), links, links,
+                         aligned.sums(held.best[places]), aligned.sums(held.counts[places])]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("row"), *(pa.array(side) for side in zip(*found))],
+                    [part.column("row"), *map(pa.array, found)],
                     names=["row", *results])
 
     schema = extended(encoded.select("row"), **results)
