@@ -73,33 +73,37 @@ def near_words(words: DataFrame) -> DataFrame:
     """
     spark = words.sparkSession
     words = stored(spark, words.select("word").where("word is not null"), "trie-words")
-    level, on_path, found = 0, words, []
+    # A word without its last letter, which no edge below it can lead to.
+    shorter = words.select("word", F.expr("substring(word, 1, length(word) - 1)").alias("near"))
+    found = [shorter.where("word != ''").join(words.select(F.col("word").alias("near")), "near").select(
+        "word", "near")]
+    level, on_path = 0, words
     edited = words.selectExpr("word", "word node", "word rest").limit(0)
     while True:
         longer = on_path.where(F.length("word") > level).select(
             "word", F.substring("word", 1, level).alias("node"),
             F.substring("word", 1, level + 1).alias("own"),
             F.expr(f"substring(word, {level + 2})").alias("rest"))
-        # Words below each edge, and the word itself where there is only one.
+        # Words below each edge, and the first of them: the prefix itself, if that is a word.
         edges = stored(spark, longer.groupBy("node", F.col("own").alias("child")).agg(
-            F.count(F.lit(1)).alias("below"), F.min("word").alias("only")), "trie-edges")
-        edited = edited.unionByName(longer.select("word", "node", "rest"))       # leave a letter out
-        ends = on_path.where(F.length("word") == level).select(F.col("word").alias("near"))
-        found.append(edited.where("rest = ''").join(ends, F.col("node") == F.col("near")).select(
-            "word", "near"))
-        follow = edited.where("rest != ''").select(
+            F.count(F.lit(1)).alias("below"), F.min("word").alias("first")), "trie-edges")
+        follow = edited.unionByName(longer.select("word", "node", "rest")).where("rest != ''").select(
             "word", F.concat("node", F.substring("rest", 1, 1)).alias("child"),
             F.expr("substring(rest, 2)").alias("rest"))
         # Take another letter. The edges after the word's own suffice: pairs count both ways.
         changed = longer.join(edges.select("node", "child"), "node").where("child > own").select(
             "word", "child", "rest")
-        frontier = stored(spark, follow.unionByName(changed).join(edges.drop("node"), "child").where(
-            "below > 1 or only = concat(child, rest)"), "trie-frontier")
-        found.append(frontier.where("below = 1").select("word", F.col("only").alias("near")))
+        reached = F.col("first") == F.concat("child", "rest")
+        goes_on = (F.col("below") > 1) & (F.col("rest") != "")
+        frontier = stored(spark, follow.unionByName(changed).join(edges.drop("node"), "child").select(
+            "word", "child", "rest", reached.alias("reached"), goes_on.alias("goes_on")).where(
+            "reached or goes_on"), "trie-frontier")
+        found.append(frontier.where(F.col("reached")).select(
+            "word", F.concat("child", "rest").alias("near")))
         shared = edges.where("below > 1")
         if shared.isEmpty():
             break
-        edited = frontier.where("below > 1").select("word", F.col("child").alias("node"), "rest")
+        edited = frontier.where("goes_on").select("word", F.col("child").alias("node"), "rest")
         level += 1
         on_path = words.join(shared.select("child"), F.substring("word", 1, level) == F.col("child"),
                              "left_semi")
