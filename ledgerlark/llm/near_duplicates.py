@@ -33,7 +33,7 @@ from ledgerlark.llm.storage import extended, stored, table
 #: Values in a sketch.
 SKETCH = 64
 #: Standard errors by which a pair at the threshold may fall short in a sketch.
-ERRORS = 3.5
+ERRORS = 4.5
 #: Classes of a list that are compared with each other, or with as many others, in one place.
 BLOCK = 512
 
@@ -141,8 +141,9 @@ def _rare_lists(classes: DataFrame, share: float) -> DataFrame:
     values = classes.select("set_id", F.explode("sketch").alias("value"))
     common = values.groupBy("value").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
     size = F.col("held")
-    # A sketch that holds a whole set is exact.
-    least = F.when(size < SKETCH, F.ceil(size * share)).otherwise(
+    # A sketch that holds a whole set shares all that a similar one has, but for what is cut off there.
+    cut = F.greatest(F.lit(0), F.floor(size / share) - SKETCH)
+    least = F.when(size < SKETCH, F.ceil(size * share) - cut).otherwise(
         F.lit(int(SKETCH * (share - _slack(share)))))
     shared = values.join(common, "value").groupBy("set_id").agg(
         F.sort_array(F.collect_list(F.struct("holders", "value"))).alias("shared"))

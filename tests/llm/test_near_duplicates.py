@@ -27,6 +27,17 @@ def brute_force(texts, size, percent):
     return {i + 1: (len(s), root[i] + 1) for i, s in enumerate(sets)}
 
 
+def test_short_texts_within_longer_ones_are_linked(spark):
+    """Sets around the size of a sketch, at the threshold: one sketch is whole, the other is cut."""
+    texts, expected = [], {}
+    for shared, more in [(63, 11)] * 200 + [(n, int(n / 0.85) - n) for n in range(50, 76)] * 4:
+        words = [f"p{len(texts)}x{i}" for i in range(shared + more + 2)]
+        texts += [" ".join(words[:shared + 2]), " ".join(words)]
+        expected |= {len(texts) - 1: len(texts) - 1, len(texts): len(texts) - 1}
+    got = {r.doc_id: r.component_id for r in find_duplicates(documents(spark, texts), 3, 85).collect()}
+    assert got == expected
+
+
 @pytest.mark.parametrize("size,percent", [(3, 85), (5, 80)])
 def test_components_match_all_pairs(spark, size, percent):
     rng = random.Random(3)
