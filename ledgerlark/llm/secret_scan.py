@@ -11,6 +11,7 @@ and are left out of that test.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -60,7 +61,25 @@ def _looks_random(string: str, tokens: tiktoken.Encoding) -> bool:
             and _compresses_badly(string, tokens))
 
 
-def _random_strings(text: str, start: int, end: int, taken: list[Span],
+class Covered:
+    """The stretches of a text that spans cover, joined where they meet."""
+
+    def __init__(self, spans: list[Span]):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for start, end, _ in sorted(spans):
+            if self.ends and start <= self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def meets(self, start: int, end: int) -> bool:
+        place = bisect_right(self.ends, start)
+        return place < len(self.starts) and self.starts[place] < end
+
+
+def _random_strings(text: str, start: int, end: int, taken: Covered,
                     tokens: tiktoken.Encoding) -> Iterator[tuple[int, int]]:
     """The whole of an unbroken string if it looks random, else the stretches of it that do.
 
@@ -72,15 +91,14 @@ def _random_strings(text: str, start: int, end: int, taken: list[Span],
         return
     start = text.index(string, start)
     end = start + len(string)
-    taken = [span for span in taken if span[0] < end and start < span[1]]
-    if not taken and _looks_random(string, tokens):
+    if not taken.meets(start, end) and _looks_random(string, tokens):
         yield start, end
         return
     stretches: list[tuple[int, int]] = []
     open_stretch = False
     for part in PART.finditer(text, start, end):
         a, b = part.span()
-        if part["digest"] or any(x < b and a < y for x, y, _ in taken):
+        if part["digest"] or taken.meets(a, b):
             open_stretch = False
         elif _compresses_badly(part[0], tokens):
             stretches.append((stretches.pop()[0] if open_stretch else a, b))
@@ -101,7 +119,7 @@ def find_secrets(text: str, tokens: tiktoken.Encoding) -> list[Span]:
     for start, end in strings:
         for kind, pattern in (("access", ACCESS_KEY), ("hex", HEX_STRING)):
             found += [(m.start(), m.end(), kind) for m in pattern.finditer(text, start, end)]
-    taken = list(found)
+    taken = Covered(found)
     for start, end in strings:
         found += [(a, b, "random") for a, b in _random_strings(text, start, end, taken, tokens)]
     return sorted(found, key=lambda span: (span[0], KINDS.index(span[2])))

@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -122,6 +123,25 @@ def test_byte_pairs_equal_the_tokenizers_library():
 
 # -- secrets --------------------------------------------------------------------------------
 
+def test_secret_scan_takes_time_in_proportion_to_the_text():
+    """A text of many secrets in one string and in many (made up)."""
+    with open(vocabulary("byte_bpe_50k.tiktoken"), "rb") as file:
+        tokens = token_counts.encoding(file.read())
+    rng = random.Random(12)
+    seconds = []
+    for count in (2000, 16_000):
+        keys = ["".join(rng.choices("0123456789abcdef", k=34)) for _ in range(count)]
+        for between in (" ", "/"):
+            found = secret_scan.find_secrets(between.join(keys), tokens)
+            assert [(a, b) for a, b, kind in found if kind == "hex"] == [
+                (35 * i, 35 * i + 34) for i in range(count)]
+        start = time.process_time()
+        secret_scan.find_secrets(" ".join(keys), tokens)
+        secret_scan.find_secrets("/".join(keys), tokens)
+        seconds.append(time.process_time() - start)
+    assert seconds[1] < 24 * seconds[0]
+
+
 def test_secrets_of_each_kind():
     with open(vocabulary("byte_bpe_50k.tiktoken"), "rb") as file:
         tokens = token_counts.encoding(file.read())
