@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlark.session import work_folder
@@ -30,6 +31,24 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+#: Holds the columns of a row that an operator does not need.
+OTHERS = "other_columns"
+
+
+def narrowed(df: DataFrame, *needed: str) -> DataFrame:
+    """``df`` with the needed columns alone, and all others in one struct.
+
+    An operator can then use any names of its own; :func:`widened` brings the columns back.
+    """
+    others = [df[c] for c in df.columns if c not in needed]
+    return df.select(*(df[c] for c in needed), (F.struct(*others) if others else F.lit(0)).alias(OTHERS))
+
+
+def widened(result: DataFrame, like: DataFrame, *needed: str) -> DataFrame:
+    """The columns of ``like``, from rows that :func:`narrowed` made out of it."""
+    return result.select(*(F.col(c) if c in needed else F.col(OTHERS)[c].alias(c) for c in like.columns))
+
+
 def extended(df: DataFrame, **kinds: str) -> StructType:
     """The schema of ``df`` with more columns, given as name=type."""
     added = StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in kinds.items()))

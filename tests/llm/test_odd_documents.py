@@ -1,5 +1,7 @@
 """Every operator on documents over odd rows and over an empty table: rows and columns stay."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,11 +52,18 @@ def test_counts_and_mix_of_odd_rows(spark):
 
 
 def test_stages_keep_the_columns_of_documents(spark):
-    prose = ["ships carry grain across the northern sea while storms gather over the coast " * 5
-             + f"and captain number {i} writes a long letter home about {i * 7} barrels" for i in range(6)]
-    docs = documents(spark, [None, "", *prose, prose[0]])
+    rng = random.Random(14)
+    words = ["".join(rng.choices(["lo", "ra", "mi", "ten", "sa"], k=3)) for _ in range(300)]
+    prose = [" ".join(rng.choices(words, k=120)) for _ in range(12)]
+    # Names that the operators use inside, and for their results.
+    taken = ("owner", "of_set", "mixed_copies", "mixed_id", "kept", "set_id", "secrets", "n_words",
+             "component_id", "sketch", "value", "other", "band_of", "source_size", "sort_key")
+    docs = documents(spark, [None, "", *prose, prose[0]], clashing=True).selectExpr(
+        "*", *(f"'mine' as `{c}`" for c in taken if c not in CLASHING))
     for name, stage in corpus_pipeline.STAGES[:-1]:
         result = stage(spark, docs, "")
         assert result.columns == docs.columns, name
+        rows = result.collect()
+        assert rows and all(row[c] == "mine" for row in rows for c in (*taken, *CLASHING)), name
         assert stage(spark, docs.limit(0), "").count() == 0, name
     assert "token_ids" in corpus_pipeline.encode_documents(spark, docs, "").columns
