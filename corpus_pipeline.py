@@ -14,7 +14,7 @@ from ledgerlark.llm.mixing import repeat_by_mix
 from ledgerlark.llm.near_duplicates import find_duplicates
 from ledgerlark.llm.quality import judge_quality
 from ledgerlark.llm.secret_scan import scan_secrets
-from ledgerlark.llm.storage import stored, table, vocabulary_path
+from ledgerlark.llm.storage import narrowed, stored, table, vocabulary_path, widened
 
 #: Takes the place of a secret in a text.
 SECRET_MARK = "[secret]"
@@ -25,7 +25,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Null and empty texts go.
     """
-    return judge_quality(docs).where("kept").select(*docs.columns)
+    needed = ("text", "lang")
+    return widened(judge_quality(narrowed(docs, *needed)).where("kept"), docs, *needed)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,21 +35,25 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Documents without words are in no group and stay. Of rows that repeat an id and a text, one
     stays.
     """
-    judged = find_duplicates(docs, size=5, percent=80)
-    return judged.where("kept").dropDuplicates(["doc_id", "set_id"]).select(*docs.columns)
+    needed = ("doc_id", "text")
+    judged = find_duplicates(narrowed(docs, *needed), size=5, percent=80)
+    return widened(judged.where("kept").dropDuplicates(["doc_id", "set_id"]), docs, *needed)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark, and correct the length of texts that had some."""
-    masked = scan_secrets(docs, vocabulary_path("byte_bpe_50k.tiktoken"), mark=SECRET_MARK)
+    needed = ("text", "n_chars")
+    masked = scan_secrets(narrowed(docs, *needed), vocabulary_path("byte_bpe_50k.tiktoken"),
+                          mark=SECRET_MARK)
     length = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return masked.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(
-        *docs.columns)
+    masked = masked.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
+    return widened(masked, docs, *needed)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources have their target weights."""
-    return repeat_by_mix(docs)
+    needed = ("doc_id", "text", "source")
+    return widened(repeat_by_mix(narrowed(docs, *needed)), docs, *needed)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
