@@ -219,6 +219,40 @@ def row_local_violations(raw: DataFrame, spec: TableSpec) -> DataFrame:
                       "value")
 
 
+def fill_omitted(raw: DataFrame, spec: TableSpec, as_of: Clock) -> DataFrame:
+    """All declared columns: those that ``raw`` has as they are stored, the others by default."""
+    omitted = {c: spec.defaults.get(c) for c in spec.columns if c not in raw.columns}
+    return raw.withColumns({c: (instant(as_of) if value == "as_of" else F.lit(value)).cast(
+        spec.type_of(c)) for c, value in omitted.items()}).select(*spec.columns)
+
+
+def row_totals(raw: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows and violations of one table, every stored row counted: ``table_name, n_rows, violations``.
+
+    ``raw`` has all declared columns. Nulls, over-long texts, values outside their lists and numbers
+    that overflow count once per row and column, in the pass that counts the rows. A reference
+    without a parent counts once per row, and a key of several rows once.
+    """
+    faults = [F.col(c).isNull() for c in spec.required]
+    faults += [F.char_length(F.col(c)) > limit for c, limit in spec.lengths.items()]
+    faults += [~F.col(c).isin(*allowed) for c, allowed in spec.domains.items()]
+    fits = [_fits(f.name, raw.schema[f.name].dataType, f.dataType) for f in spec.schema.fields]
+    faults += [~fit for fit in fits if fit is not None]
+    at_fault = reduce(lambda a, b: a + b, [F.coalesce(c.cast("long"), F.lit(0)) for c in faults])
+    typed = conform_types(raw, spec)
+    found = [raw.agg(F.count(F.lit(1)).alias("n_rows"), F.sum(at_fault).alias("violations")),
+             check_unique(typed, spec).agg(F.lit(0).alias("n_rows"), F.count(F.lit(1)).alias("violations"))]
+    for fk in spec.foreign_keys:
+        keys = parents[fk.parent].select(F.col(fk.parent_column).alias("parent")).distinct()
+        held = typed.groupBy(F.col(fk.column).alias("reference")).agg(F.count(F.lit(1)).alias("n"))
+        found.append(held.where("reference is not null").join(
+            keys, F.col("reference") == F.col("parent"), "left_anti").agg(
+            F.lit(0).alias("n_rows"), F.sum("n").alias("violations")))
+    return reduce(DataFrame.unionByName, found).agg(
+        F.lit(spec.name).alias("table_name"), F.sum("n_rows").alias("n_rows"),
+        F.coalesce(F.sum("violations"), F.lit(0)).alias("violations"))
+
+
 def violation_counts(raw: DataFrame, spec: TableSpec,
                      parents: Mapping[str, DataFrame]) -> DataFrame:
     """``table_name, rule, violations`` for one table, absent rules omitted.

@@ -24,7 +24,7 @@ from ledgerlark.plans import merges as M
 from ledgerlark.plans import replays as P
 from ledgerlark.plans import reports as R
 from ledgerlark.plans import runlog as L
-from ledgerlark.plans import trade
+from ledgerlark.plans import settlement, trade
 from ledgerlark.session import work_folder
 from ledgerlark.sources.scan import read_table, read_tables
 from ledgerlark.sources.store import TableStore
@@ -223,6 +223,11 @@ def run_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.run_durations(_t(spark, tables_dir, "job_run_details"))
 
 
+def missed_runs(spark: SparkSession, tables_dir: str, as_of: Clock | None = None) -> DataFrame:
+    """Stretches of the last week in which a scheduled job did not fire."""
+    return R.missed_runs(_t(spark, tables_dir, "job_run_details"), clock(spark, as_of))
+
+
 def swallowed_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Errors the jobs logged during runs the scheduler recorded as succeeded."""
     t = read_tables(spark, tables_dir, "job_run_details", "cron_job_logs")
@@ -443,6 +448,28 @@ def resolve_recovered_alerts(spark: SparkSession, tables_dir: str, as_of: Clock
     return store.read("stock_alerts")
 
 
+def receive_purchase_orders(spark: SparkSession, tables_dir: str, receipts: DataFrame,
+                            as_of: Clock | None = None, store: TableStore | None = None) -> DataFrame:
+    """Book the purchase orders named by ``receipts`` (``po_id``) into stock; the new inventory."""
+    store = store or _store(spark, tables_dir, "receive")
+    L.run_receive_purchase_orders(store, receipts, clock(spark, as_of))
+    return store.read("inventory")
+
+
+def settle_paid_invoices(spark: SparkSession, tables_dir: str, as_of: Clock | None = None,
+                         store: TableStore | None = None) -> DataFrame:
+    """Mark open invoices paid that their payments cover; the whole invoice table."""
+    store = store or _store(spark, tables_dir, "settle")
+    L.run_settle_paid_invoices(store, clock(spark, as_of))
+    return store.read("invoices")
+
+
+def customer_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer's invoices and payments in order, with the balance owed after each."""
+    t = read_tables(spark, tables_dir, "invoices", "payments", "sales_orders")
+    return settlement.customer_statements(t["invoices"], t["payments"], t["sales_orders"])
+
+
 def archive_rate_history(spark: SparkSession, tables_dir: str,
                          store: TableStore | None = None) -> DataFrame:
     """Archive each pair's first, last, lowest and highest rate of every day."""

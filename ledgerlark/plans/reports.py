@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlark.functions.clock import (Clock, days_before, instant,
-                                        midnight_days_before_today, today)
+                                        midnight_days_before_today, to_instant, today)
 from ledgerlark.operators.latest import latest_observation, newest_by_seq
 from ledgerlark.operators.relational import broadcast_if_small, daily_rollup, most_recent
 from ledgerlark.plans.jobs import (PAIR, counted_orders, low_positions, mark_overdue,
@@ -305,3 +305,46 @@ def table_changes(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
               "rows_changed": F.col("old") != F.col("new")}
     return both.agg(*[F.count_if(test).alias(column) for column, test in counts.items()]).select(
         F.lit(name).alias("table_name"), "rows_added", "rows_changed", "rows_removed")
+
+
+#: Seconds between the ticks of each scheduled job, and how long after midnight UTC one of them lies.
+SCHEDULE = {
+    "update-exchange-rates": (60, 0),
+    "daily-sales-summary": (60, 0),
+    "mark-overdue-invoices": (60, 0),
+    "check-low-stock": (60, 0),
+    "cleanup": (3600, 0),
+    "purge-cron-run-details": (86_400, 3 * 3600),
+}
+
+
+def missed_runs(runs: DataFrame, as_of: Clock, days: int = 7) -> DataFrame:
+    """Unbroken stretches of ticks at which a scheduled job did not start.
+
+    Ticks are checked from ``days`` before the clock up to the last one whose successor has come.
+    A job's runs are reduced to the ticks they fall into, and gaps between neighbouring ticks are the
+    stretches; a tick before and one after the checked ones bound them.
+    """
+    now = int(to_instant(as_of).timestamp() * 1_000_000)
+    jobs = []
+    for name, (seconds, offset) in SCHEDULE.items():
+        period, start = seconds * 1_000_000, offset * 1_000_000
+        first = -((start - now + days * 86_400_000_000) // period)
+        jobs.append((name, period, start, first - 1, (now - start) // period))
+    plan = runs.sparkSession.createDataFrame(
+        jobs, "job string, period long, start long, before long, after long")
+    # A run's tick is the last one at or before its start.
+    ran = runs.join(F.broadcast(plan), F.col("jobname") == F.col("job")).select(
+        "job", "period", "start", "before", "after",
+        F.floor((F.unix_micros("start_time") - F.col("start")) / F.col("period")).alias("tick")
+    ).where("tick > before and tick < after").distinct()
+    bounds = plan.select("*", F.explode(F.array("before", "after")).alias("tick"))
+    earlier = F.lag("tick").over(Window.partitionBy("job").orderBy("tick"))
+
+    def time(tick):
+        return F.timestamp_micros(tick * F.col("period") + F.col("start"))
+
+    missed = (F.col("tick") - F.col("earlier") - 1).alias("missed_runs")
+    return ran.unionByName(bounds).withColumn("earlier", earlier).where("tick - earlier > 1").select(
+        F.col("job").alias("jobname"), time(F.col("earlier") + 1).alias("first_missed"),
+        time(F.col("tick") - 1).alias("last_missed"), missed)

@@ -22,7 +22,7 @@ from ledgerlark.functions.clock import Clock, to_instant
 from ledgerlark.operators.ids import max_id
 from ledgerlark.plans import jobs as J
 from ledgerlark.plans import merges as M
-from ledgerlark.plans import trade
+from ledgerlark.plans import settlement, trade
 from ledgerlark.sources.schemas import CRON_JOB_LOGS, RATE_ARCHIVE
 from ledgerlark.sources.store import TableStore
 
@@ -192,6 +192,30 @@ def run_resolve_recovered_alerts(store: TableStore, as_of: Clock) -> LogEntry:
         s.read("stock_alerts"), s.read("inventory"), s.read("products")), trade.RESOLVE_JOB, as_of)
 
 
+def _unless_idle(build: Callable[[TableStore], J.JobOutput]) -> Callable[[TableStore], J.JobOutput]:
+    """A job whose last write marks the rows it changes; without any, it writes no new version."""
+    def built(store):
+        output = build(store)
+        marked = output.writes[-1]
+        if marked.df.where(marked.count).isEmpty():
+            return J.JobOutput(output.job_name, output.result, [], output.message)
+        return output
+    return built
+
+
+def run_receive_purchase_orders(store: TableStore, receipts: DataFrame, as_of: Clock) -> LogEntry:
+    """Book delivered purchase orders into stock."""
+    return run_job(store, _unless_idle(lambda s: settlement.receive_purchase_orders(
+        s.read("purchase_orders"), s.read("purchase_order_items"), receipts, s.read("inventory"),
+        as_of)), settlement.RECEIVE_JOB, as_of)
+
+
+def run_settle_paid_invoices(store: TableStore, as_of: Clock) -> LogEntry:
+    """Mark open invoices paid once their payments cover them."""
+    return run_job(store, _unless_idle(lambda s: settlement.settle_paid_invoices(
+        s.read("invoices"), s.read("payments"))), settlement.SETTLE_JOB, as_of)
+
+
 def run_archive_rate_history(store: TableStore) -> str:
     """Condense the rate history into the archive, which no cleanup trims."""
     rates = store.read("exchange_rates")

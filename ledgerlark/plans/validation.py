@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +14,14 @@ from ledgerlark.plans.trade import orders_without_customer
 from ledgerlark.session import work_folder
 from ledgerlark.sources.scan import (SchemaMismatch, file_schemas, read_raw, read_table, retyped,
                                      table_path)
-from ledgerlark.sources.schemas import SCHEMA_TABLES, TRADE_TABLES, TableSpec, spec_for
+from ledgerlark.sources.schemas import MASTER_TABLES, SCHEMA_TABLES, TRADE_TABLES, TableSpec, spec_for
 from ledgerlark.sources.store import TableStore
 
 PARENTS = ("products", "sales_orders")
+#: Stands for the count of a table's rows among the counts of its violations.
+ALL_ROWS = "rows"
+#: What a checked load reports for each table.
+LOAD_COLUMNS = "table_name string, rows_read bigint, violations bigint, status string"
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -121,23 +126,44 @@ def load_tables(spark: SparkSession, tables_dir: str, store: TableStore | None =
     driver; they decide which tables are written.
     """
     counts, raws = _counts_and_raw(spark, tables_dir, as_of, specs, parents)
-    per_table = {r["table_name"]: int(r["n"]) for r in
-                 counts.groupBy("table_name").agg(F.sum("violations").alias("n")).collect()}
-    read_counts = _union([raws[s.name].agg(F.count(F.lit(1)).alias("n"))
-                          .select(F.lit(s.name).alias("table_name"), "n")
-                          for s in specs])
-    rows_read = {r["table_name"]: int(r["n"]) for r in read_counts.collect()}
+    rows = _union([raws[s.name].agg(F.count(F.lit(1)).alias("violations")).select(
+        F.lit(s.name).alias("table_name"), F.lit(ALL_ROWS).alias("rule"), "violations") for s in specs])
+    is_rule = F.col("rule") != ALL_ROWS
+    figures = {r["table_name"]: r for r in counts.unionByName(rows).groupBy("table_name").agg(
+        F.coalesce(F.sum(F.when(is_rule, F.col("violations"))), F.lit(0)).alias("found"),
+        F.sum(F.when(~is_rule, F.col("violations"))).alias("read")).collect()}
     if store is None:
         store = TableStore(spark, work_folder(spark, "load-tables"))
     results = []
     for spec in specs:
-        violations = per_table.get(spec.name, 0)
+        violations = figures[spec.name]["found"]
         status = "loaded" if violations == 0 else "rejected"
         if status == "loaded":
             store.replace(spec.name, Q.conform_types(raws[spec.name], spec))
-        results.append((spec.name, rows_read[spec.name], violations, status))
-    return spark.createDataFrame(
-        results, "table_name string, rows_read bigint, violations bigint, status string")
+        results.append((spec.name, figures[spec.name]["read"], violations, status))
+    return spark.createDataFrame(results, LOAD_COLUMNS)
+
+
+def load_master_tables(spark: SparkSession, frames: Mapping[str, DataFrame],
+                       parents: Mapping[str, DataFrame], store: TableStore | None = None,
+                       as_of: Clock | None = None) -> DataFrame:
+    """Check and publish departments, categories, employees, suppliers and order lines.
+
+    ``frames`` holds the rows of each table as they came in, without the columns that take their
+    defaults, and ``parents`` the tables that order lines refer to. Every stored row counts, exact
+    repeats too. A table that breaks a rule is not written at all. Returns ``table_name, rows_read,
+    violations, status``.
+    """
+    store = store or TableStore(spark, work_folder(spark, "load-master"))
+    filled = {s.name: Q.fill_omitted(frames[s.name], s, as_of or SNAPSHOT_CLOCK) for s in MASTER_TABLES}
+    totals = _union([Q.row_totals(filled[s.name], s, {**filled, **parents}) for s in MASTER_TABLES])
+    results = []
+    for row in totals.collect():
+        status = "rejected" if row.violations else "loaded"
+        if status == "loaded":
+            store.replace(row.table_name, Q.conform_types(filled[row.table_name], spec_for(row.table_name)))
+        results.append((row.table_name, row.n_rows, row.violations, status))
+    return spark.createDataFrame(results, LOAD_COLUMNS)
 
 
 def load_trade_tables(spark: SparkSession, tables_dir: str,

@@ -230,6 +230,54 @@ PAYMENTS = TableSpec(
 #: Tables of customers, purchases and payments; parents come first.
 TRADE_TABLES: tuple[TableSpec, ...] = (CUSTOMERS, PURCHASE_ORDERS, PURCHASE_ORDER_ITEMS, PAYMENTS)
 
+DEPARTMENTS = TableSpec(
+    name="departments",
+    schema=_schema(("id", LONG), ("name", STR), ("created_at", TS)),
+    unique=(("name",),),
+    lengths={"name": 100},
+    defaults={"created_at": "as_of"},
+)
+
+PRODUCT_CATEGORIES = TableSpec(
+    name="product_categories",
+    schema=_schema(("id", LONG), ("name", STR)),
+    unique=(("name",),),
+    lengths={"name": 100},
+)
+
+EMPLOYEES = TableSpec(
+    name="employees",
+    schema=_schema(("id", LONG), ("department_id", LONG), ("first_name", STR), ("last_name", STR),
+                   ("email", STR), ("position", STR), ("salary", DEC(12, 2)), ("hired_at", DATE),
+                   ("is_active", BOOL)),
+    unique=(("email",),),
+    nullable=frozenset({"position", "hired_at"}),
+    lengths={"first_name": 100, "last_name": 100, "email": 255, "position": 100},
+    foreign_keys=(ForeignKey("department_id", "departments"),),
+    defaults={"salary": 0, "is_active": True},
+)
+
+SUPPLIERS = TableSpec(
+    name="suppliers",
+    schema=_schema(("id", LONG), ("code", STR), ("name", STR), ("email", STR), ("phone", STR),
+                   ("created_at", TS)),
+    unique=(("code",),),
+    nullable=frozenset({"email", "phone"}),
+    lengths={"code": 20, "name": 200, "email": 255, "phone": 50},
+    defaults={"created_at": "as_of"},
+)
+
+SALES_ORDER_ITEMS = TableSpec(
+    name="sales_order_items",
+    schema=_schema(("id", LONG), ("order_id", LONG), ("product_id", LONG), ("quantity", INT),
+                   ("unit_price", DEC(12, 2))),
+    foreign_keys=(ForeignKey("order_id", "sales_orders"), ForeignKey("product_id", "products")),
+)
+
+#: Tables of the organisation and the order lines; parents come first.
+MASTER_TABLES: tuple[TableSpec, ...] = (
+    DEPARTMENTS, PRODUCT_CATEGORIES, EMPLOYEES, SUPPLIERS, SALES_ORDER_ITEMS)
+
 #: Rates condensed by pair and day, which the cleanup job leaves alone.
 RATE_ARCHIVE = TableSpec(
     name="rate_archive",
@@ -248,7 +296,7 @@ SCHEMA_TABLES: tuple[TableSpec, ...] = (
 ALL_TABLES: dict[str, TableSpec] = {
     spec.name: spec for spec in SCHEMA_TABLES + (
         STOCK_CHANGES, ORDER_CHANGES, RATE_ADJUSTMENTS, JOB_RUN_DETAILS, RATE_ARCHIVE,
-        *TRADE_TABLES)
+        *TRADE_TABLES, *MASTER_TABLES)
 }
 
 
