@@ -59,16 +59,6 @@ STREAM_TARGETS = {
 }
 
 
-#: The newest-version stream behind each target, for compaction.
-STREAM_FEEDS = {
-    "summary": S.order_versions,
-    "orders": S.order_versions,
-    "alerts": S.stock_levels,
-    "inventory": S.stock_levels,
-    "rates": S.rate_observations,
-}
-
-
 def now() -> dt.datetime:
     """The time at which a tick or a round runs unless ``--as-of`` fixes it."""
     return dt.datetime.now(dt.timezone.utc)
@@ -97,8 +87,6 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--as-of")
     stream.add_argument("--every", type=float, default=60.0)
     stream.add_argument("--rounds", type=int, default=1)
-    stream.add_argument("--compact-every", type=int, default=0,
-                        help="fold the stream's sink into a snapshot every N rounds")
     for p in (run, tick, stream):
         p.add_argument("--master", default="local[*]")
     args = parser.parse_args(argv)
@@ -126,8 +114,6 @@ def main(argv: list[str] | None = None) -> int:
                                                  args.as_of or now())
             done += 1
             print(f"round {done}: {result.count()} rows current", flush=True)
-            if args.compact_every and done % args.compact_every == 0:
-                STREAM_FEEDS[args.target](spark, args.tables, args.work).compact()
             if args.rounds and done >= args.rounds:
                 return 0
             time.sleep(args.every)

@@ -43,7 +43,12 @@ def daily_rollup(df: DataFrame, ts_col: str, amount_col: str,
     amount = F.col(amount_col)
     grouped = (df.groupBy(F.to_date(F.col(ts_col)).alias(date_col))
                  .agg(F.count(F.lit(1)).alias("__n"), F.sum(amount).alias("__total")))
-    return grouped.select(
+    return rollup_measures(grouped, date_col)
+
+
+def rollup_measures(totals: DataFrame, date_col: str = "summary_date") -> DataFrame:
+    """The measures of each date from its number of rows ``__n`` and their sum ``__total``."""
+    return totals.select(
         date_col,
         F.col("__n").cast("int").alias("total_orders"),
         F.coalesce(F.col("__total"), F.lit(0)).cast("decimal(16,2)").alias("total_revenue"),

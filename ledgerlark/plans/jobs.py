@@ -36,6 +36,9 @@ OVERDUE_JOB = "job_mark_overdue_invoices"
 LOW_STOCK_JOB = "job_check_low_stock"
 CLEANUP_JOB = "job_cleanup"
 
+#: Days before today whose orders the summary counts anew.
+LOOKBACK_DAYS = 7
+
 RATES_MESSAGE = "seeded {n} new rate rows"
 SUMMARY_MESSAGE = "summary upserted for last 7 days"
 OVERDUE_MESSAGE = "{n} invoice(s) marked overdue"
@@ -114,7 +117,7 @@ def counted_orders(orders: DataFrame, since=None) -> DataFrame:
     return kept.dropDuplicates(["id"])
 
 
-def recent_daily_totals(orders: DataFrame, as_of: Clock, lookback_days: int = 7) -> DataFrame:
+def recent_daily_totals(orders: DataFrame, as_of: Clock, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """Count, revenue and average per order date from ``today - lookback_days``."""
     since = midnight_days_before_today(as_of, lookback_days)
     return daily_rollup(counted_orders(orders, since), "order_date", "total_amount")
@@ -137,7 +140,7 @@ def upsert_summary(summary: DataFrame, daily: DataFrame, as_of: Clock) -> DataFr
 
 
 def daily_sales_summary(orders: DataFrame, summary: DataFrame, as_of: Clock,
-                        lookback_days: int = 7) -> JobOutput:
+                        lookback_days: int = LOOKBACK_DAYS) -> JobOutput:
     """Upsert the recent days' measures, keeping every other summary row."""
     new = upsert_summary(summary, recent_daily_totals(orders, as_of, lookback_days), as_of)
     return JobOutput(SUMMARY_JOB, new, [Write("daily_sales_summary", new, "replace")],

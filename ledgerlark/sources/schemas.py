@@ -287,6 +287,21 @@ RATE_ARCHIVE = TableSpec(
     key=("base_currency", "quote_currency", "rate_date"),
 )
 
+#: Orders and their sum for every date, kept by the order stream.
+DAILY_ORDER_TOTALS = TableSpec(
+    name="daily_order_totals",
+    schema=_schema(("summary_date", DATE), ("__n", LONG), ("__total", DEC(30, 2))),
+    key=("summary_date",),
+)
+
+#: The last batch, and the day, up to which a stream has brought each table.
+STREAM_PROGRESS = TableSpec(
+    name="stream_progress",
+    schema=_schema(("table_name", STR), ("batch", LONG), ("day", DATE)),
+    key=("table_name",),
+    nullable=frozenset({"batch", "day"}),
+)
+
 #: The eight tables that carry schema rules; parents come first.
 SCHEMA_TABLES: tuple[TableSpec, ...] = (
     PRODUCTS, SALES_ORDERS, INVENTORY, STOCK_ALERTS, INVOICES, EXCHANGE_RATES,
@@ -296,7 +311,7 @@ SCHEMA_TABLES: tuple[TableSpec, ...] = (
 ALL_TABLES: dict[str, TableSpec] = {
     spec.name: spec for spec in SCHEMA_TABLES + (
         STOCK_CHANGES, ORDER_CHANGES, RATE_ADJUSTMENTS, JOB_RUN_DETAILS, RATE_ARCHIVE,
-        *TRADE_TABLES, *MASTER_TABLES)
+        DAILY_ORDER_TOTALS, STREAM_PROGRESS, *TRADE_TABLES, *MASTER_TABLES)
 }
 
 

@@ -20,8 +20,7 @@ from ledgerlark.sources.scan import read_table, scan_table
 from ledgerlark.sources.schemas import spec_for
 
 
-#: A version folder: its number, and the key of a write that happens once.
-VERSION = re.compile(r"v(\d{8})(?:-(.+))?")
+VERSION = re.compile(r"v(\d{8})")
 
 
 class TableStore:
@@ -38,8 +37,8 @@ class TableStore:
     def version_path(self, table: str, version: int) -> str:
         return f"{self.root}/{table}/v{version:08d}"
 
-    def _folders(self, table: str, committed: bool = True) -> dict[int, tuple[str, str | None]]:
-        """Path and key of each version, finished ones only or all."""
+    def _folders(self, table: str, committed: bool = True) -> dict[int, str]:
+        """Path of each version, finished ones only or all."""
         folder = self._Path(f"{self.root}/{table}")
         if not self._fs.exists(folder):
             return {}
@@ -48,7 +47,7 @@ class TableStore:
             match = VERSION.fullmatch(status.getPath().getName())
             if match and (not committed or self._fs.exists(
                     self._Path(status.getPath(), "_SUCCESS"))):
-                found[int(match[1])] = (f"{self.root}/{table}/{match[0]}", match[2])
+                found[int(match[1])] = f"{self.root}/{table}/{match[0]}"
         return found
 
     def versions(self, table: str) -> list[int]:
@@ -58,7 +57,7 @@ class TableStore:
     def current_path(self, table: str) -> str | None:
         """Folder of the newest state written, or None while the seed is part of it."""
         folders = self._folders(table)
-        return folders[max(folders)][0] if folders and max(folders) > 0 else None
+        return folders[max(folders)] if folders and max(folders) > 0 else None
 
     # -- reads ------------------------------------------------------------
     def read(self, table: str) -> DataFrame:
@@ -120,19 +119,6 @@ class TableStore:
             self._fs.create(self._Path(path, "_SUCCESS"), False).close()
         return staged
 
-    def replace_once(self, table: str, key: str, df: DataFrame) -> bool:
-        """Write ``df`` as the next version unless a finished one bears ``key``.
-
-        A caller that derives the key from its input (a stream's batch) makes a repeated call a
-        no-op, so a replayed batch changes nothing. A retry after a failed write takes a new folder.
-        Returns whether it wrote.
-        """
-        if any(found == key for _, found in self._folders(table).values()):
-            return False
-        path = f"{self.version_path(table, self._next_version(table))}-{key}"
-        self._write(df, spec_for(table), path, "errorifexists")
-        return True
-
     def append(self, table: str, rows: DataFrame) -> str:
         """Add ``rows`` to the current state of ``table``; nothing that is stored is copied."""
         path = self.current_path(table) or self.version_path(table, 0)

@@ -24,6 +24,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -36,6 +37,8 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from ledgerlark.operators.latest import latest_per_key
 
 ORDER_COLS = ("__order_0", "__order_1")
+#: The first batch of the run that emitted a row; no later run starts with a smaller one.
+RUN = "__run"
 
 # The per-batch functions below run in Python workers; shipping them by value
 # means executors need pandas but not this package on their path.
@@ -99,6 +102,13 @@ def newest_versions(stream: DataFrame, keys: Sequence[str], order: Sequence[Colu
         advance, schema, state_schema, "append", GroupStateTimeout.NoTimeout)
 
 
+def matching(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows whose key columns are in ``keys``; with ``left_anti``, the others. Nulls match nulls."""
+    wanted = keys.select(*(F.col(c).alias(f"__wanted_{c}") for c in keys.columns))
+    same = [F.col(c).eqNullSafe(F.col(f"__wanted_{c}")) for c in keys.columns]
+    return rows.join(wanted, reduce(lambda a, b: a & b, same), how)
+
+
 @dataclass
 class VersionStream:
     """A running newest-version stream from a feed into a sink folder.
@@ -118,7 +128,9 @@ class VersionStream:
     stateful: bool = False
 
     def run_available(self, timeout_seconds: float | None = None) -> None:
-        versions = newest_versions(self.feed, self.keys, self.order, self.stateful)
+        last = self.last_committed_batch()
+        versions = newest_versions(self.feed, self.keys, self.order, self.stateful).withColumn(
+            RUN, F.lit(0 if last is None else last + 1).cast("long"))
         query = (versions.writeStream.format("parquet")
                  .option("path", self.sink)
                  .option("checkpointLocation", self.checkpoint)
@@ -148,75 +160,24 @@ class VersionStream:
         return max(ids) if ids else None
 
     def emitted(self) -> DataFrame:
-        """Every committed version row, order columns included."""
-        schema = _with_order(self.feed, self.order).schema
+        """Every committed version row, helper columns included."""
+        schema = _with_order(self.feed, self.order).schema.add(RUN, "long")
         return self.spark.read.schema(schema).parquet(self.sink)
 
-    # -- compaction -----------------------------------------------------------------
-    @property
-    def _snapshots(self) -> str:
-        return f"{self.sink}.snapshots"
+    def changed_keys(self, after: int | None = None) -> DataFrame:
+        """Keys that got a row after batch ``after``, or ever."""
+        rows = self.emitted()
+        return (rows if after is None else rows.where(F.col(RUN) > after)).select(*self.keys).distinct()
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self._snapshots)
-        return jvm, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _snapshot_numbers(self, finished: bool = True) -> list[int]:
-        jvm, fs = self._fs()
-        folder = jvm.org.apache.hadoop.fs.Path(self._snapshots)
-        if not fs.exists(folder):
-            return []
-        found = []
-        for status in fs.listStatus(folder):
-            name = status.getPath().getName()
-            if not finished:
-                name = name.removesuffix(".files")
-            if name.startswith("v") and name[1:].isdigit() and (not finished or fs.exists(
-                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
-                found.append(int(name[1:]))
-        return sorted(found)
-
-    def _current(self) -> tuple[DataFrame, list[str]]:
-        """Rows a reader needs, and the sink's files that they cover.
-
-        These are the newest snapshot and the sink's files that it did not read, told by their
-        names: clocks of two machines may differ.
-        """
-        emitted = self.emitted()
-        files = emitted.inputFiles()
-        numbers = self._snapshot_numbers()
-        if not numbers:
-            return emitted, files
-        path = f"{self._snapshots}/v{numbers[-1]:08d}"
-        snapshot = self.spark.read.schema(emitted.schema).parquet(path)
-        covered = {row.value for row in self.spark.read.text(f"{path}.files").collect()}
-        unread = [file for file in files if file not in covered]
-        if not unread:
-            return snapshot, files
-        return snapshot.unionByName(
-            self.spark.read.schema(emitted.schema).parquet(*unread)), files
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        order_cols = [c for c in ORDER_COLS if c in rows.columns]
-        return latest_per_key(rows, list(self.keys), [F.col(c).desc() for c in order_cols])
-
-    def compact(self) -> str:
-        """Fold everything emitted so far into a snapshot of one row per key.
+    def latest(self, after: int | None = None) -> DataFrame:
+        """The newest version per key, without the helper columns.
 
-        Later reads take the snapshot plus the rows of later batches only, so
-        their cost stays proportional to the keys, not to the feed's history.
-        Rows emitted while compacting are read again later, which changes
-        nothing as the newest row per key is idempotent.
+        With ``after``, only keys that got a row after that batch; what they had before still counts, so
+        a late row does not undo a newer one.
         """
-        path = f"{self._snapshots}/v{max(self._snapshot_numbers(finished=False), default=0) + 1:08d}"
-        rows, files = self._current()
-        # The list comes first: a snapshot counts only once it is finished.
-        self.spark.createDataFrame([(file,) for file in files], "value string").write.text(
-            f"{path}.files")
-        self._newest(rows).write.parquet(path)
-        return path
-
-    def latest(self) -> DataFrame:
-        """The newest version per key, without the helper columns."""
-        return self._newest(self._current()[0]).drop(*ORDER_COLS)
+        rows = self.emitted()
+        if after is not None:
+            rows = matching(rows, self.changed_keys(after))
+        order_cols = [c for c in ORDER_COLS if c in rows.columns]
+        newest = latest_per_key(rows, list(self.keys), [F.col(c).desc() for c in order_cols])
+        return newest.drop(*ORDER_COLS, RUN)

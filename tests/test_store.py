@@ -42,20 +42,3 @@ def test_replace_numbers_versions_and_skips_unfinished(spark, store):
     path = store.replace("cron_job_logs", logs.limit(3))
     assert path.endswith("v00000002") and store.versions("cron_job_logs") == [2]
     assert store.read("cron_job_logs").count() == 3
-
-
-def test_a_keyed_write_happens_once(spark, store):
-    summary = store.read("daily_sales_summary")
-    assert store.replace_once("daily_sales_summary", "batch5", summary)
-    assert not store.replace_once("daily_sales_summary", "batch5", summary.limit(1))
-    assert store.read("daily_sales_summary").count() == summary.count()
-
-
-def test_a_keyed_write_can_be_retried_after_a_failure(spark, store):
-    summary = store.read("daily_sales_summary")
-    with pytest.raises(Exception, match="boom"):
-        store.replace_once("daily_sales_summary", "batch5", summary.withColumn(
-            "total_orders", F.raise_error(F.lit("boom")).cast("int")))
-    assert store.read("daily_sales_summary").count() == summary.count()
-    assert store.replace_once("daily_sales_summary", "batch5", summary.limit(3))
-    assert store.read("daily_sales_summary").count() == 3

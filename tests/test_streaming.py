@@ -164,24 +164,48 @@ def test_rate_stream_emits_only_when_latest_changes(spark, odd):
     assert counts == expected
 
 
-def test_compaction_keeps_the_newest_versions(spark, odd):
-    feed, parts = split_feed(odd, "stock_changes", 3)
+def test_only_changed_positions_are_checked(spark, odd):
+    """A position that has no new level is not looked at again, although its alert was taken away."""
+    as_of = "2026-07-01 12:00:00"
+    feed, parts = split_feed(odd, "stock_changes", 2)
     work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
-    deliver(feed, "stock_changes", 0, parts[0])
-    levels = S.stock_levels(spark, feed, work)
-    levels.run_available()
-    levels.compact()
-    for i, part in enumerate(parts[1:], start=1):
+    store = TableStore(spark, os.path.join(work, "tables"), seed=odd)
+    for i, part in enumerate(parts):
         deliver(feed, "stock_changes", i, part)
         levels = S.stock_levels(spark, feed, work)
         levels.run_available()
-    expected = M.latest_stock_levels(read_table(spark, odd, "stock_changes"))
-    assert spark_rows(levels.latest().select(*expected.columns)) == spark_rows(expected)
-    # Compacting again reads the old snapshot and the files that it does not cover.
-    levels.compact()
-    assert spark_rows(levels.latest().select(*expected.columns)) == spark_rows(expected)
-    covered = spark.read.text(f"{levels._snapshots}/v00000002.files")
-    assert {r.value for r in covered.collect()} == set(levels.emitted().inputFiles())
+        covered = S.refresh_low_stock_alerts(store, levels, as_of)
+        if i == 0:
+            store.replace("stock_alerts", store.read("stock_alerts").limit(0))
+    moved = {tuple(r) for r in levels.changed_keys(0).collect()}
+    low = {(r.product_id, r.warehouse): r.has_open_alert for r in covered.collect()}
+    assert {key for key, alerted in low.items() if alerted} == set(low) & moved
+    assert 0 < len(set(low) & moved) < len(low)
+
+
+def test_totals_of_untouched_dates_stay(spark, odd):
+    """Totals follow the changed orders alone: a date whose total was falsified keeps it."""
+    feed, (part,) = split_feed(odd, "order_changes", 1)
+    work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
+    store = TableStore(spark, os.path.join(work, "tables"), seed=odd)
+    deliver(feed, "order_changes", 0, part)
+    versions = S.order_versions(spark, feed, work)
+    versions.run_available()
+    S.refresh_orders(store, versions)
+    false = store.read("daily_order_totals").withColumn("__n", F.col("__n") + 1000)
+    store.replace("daily_order_totals", false)
+    # A change made up for the test: one order moves to another day and gets another amount.
+    change = max(part.to_pylist(), key=lambda r: r["seq"])
+    moved = change | {"seq": change["seq"] + 1, "order_date": change["order_date"].replace(year=2031),
+                      "status": "shipped", "total_amount": 7}
+    deliver(feed, "order_changes", 1, pa.Table.from_pylist([moved], schema=part.schema))
+    versions = S.order_versions(spark, feed, work)
+    versions.run_available()
+    orders = S.refresh_orders(store, versions)
+    totals = {r.summary_date: r["__n"] for r in store.read("daily_order_totals").collect()}
+    counted = J.counted_orders(orders).groupBy(F.to_date("order_date").alias("d")).count().collect()
+    assert totals == {r.d: r["count"] + 1000 * (r.d.year != 2031) for r in counted} | {
+        d: n for d, n in totals.items() if n == 1000}
 
 
 def test_feed_file_with_another_type_fails_the_stream(spark, odd):
