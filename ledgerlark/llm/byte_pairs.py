@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from ledgerlark.llm.storage import extended, table, vocabulary_path
 from ledgerlark.llm.token_counts import SPLIT_PATTERN
 
-#: Pieces whose ids a Python worker remembers; it then starts anew. About 200 bytes each.
+#: Pieces whose ids a Python worker remembers; it then starts anew. About 200 bytes each, since longer
+#: pieces are forgotten once their texts are encoded.
 PIECES_KEPT = 500_000
+LONGEST_KEPT = 32
 #: Characters of text whose unknown pieces are merged together.
 CHARS_TOGETHER = 1 << 20
 #: Cells of the tree arrays that merge side by side.
@@ -197,9 +199,13 @@ class BytePairs:
         split = [self.pieces.findall(text) for text in texts]
         if len(self.known) > PIECES_KEPT:
             self.known.clear()
-        self._learn({p for pieces in split for p in pieces if p not in self.known})
+        new = {p for pieces in split for p in pieces if p not in self.known}
+        self._learn(new)
         for pieces in split:
             yield b"".join(map(self.known.__getitem__, pieces))
+        for piece in new:
+            if len(piece) > LONGEST_KEPT:
+                del self.known[piece]
 
     def _encode_sections(self, text: str) -> Iterator[bytes]:
         """Ids of a text that is long or holds special tokens, part by part."""

@@ -119,6 +119,7 @@ def test_byte_pairs_equal_the_tokenizers_library():
         ids = library.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(packed, "<u4").tolist() == ids
         assert pairs.decode(packed) == library.decode(ids, skip_special_tokens=False)
+    assert max(map(len, pairs.known)) <= byte_pairs.LONGEST_KEPT
 
 
 # -- secrets --------------------------------------------------------------------------------
