@@ -23,12 +23,12 @@ from ledgerlark.llm.token_counts import SPLIT_PATTERN
 
 #: Pieces whose ids a Python worker remembers; it then starts anew. About 200 bytes each, since longer
 #: pieces are forgotten once their texts are encoded.
-PIECES_KEPT = 500_000
+PIECES_KEPT = 150_000
 LONGEST_KEPT = 32
 #: Characters of text whose unknown pieces are merged together.
-CHARS_TOGETHER = 1 << 20
+CHARS_TOGETHER = 1 << 18
 #: Cells of the tree arrays that merge side by side.
-CELLS_TOGETHER = 1 << 21
+CELLS_TOGETHER = 1 << 18
 #: Bytes from which a piece merges alone, in plain Python, which is then faster than arrays.
 LONG_PIECE = 2048
 
