@@ -34,6 +34,9 @@ from ledgerlark.session import work_folder
 LEAST_REVISITED = 100
 #: Index lines in a compressed block.
 BLOCK_LINES = 500
+#: Bytes of records that are handed on together, and what a record takes besides its payload.
+HELD_BYTES = 8 << 20
+RECORD_BYTES = 1000
 
 #: Stands for a missing page id, which sorts first.
 NO_ID = -(1 << 63)
@@ -241,12 +244,16 @@ def fetch_pages(wanted: DataFrame, index: list[dict]) -> DataFrame:
         for batch in batches:
             asked = sorted({(url_key(url), NO_ID if number is None else number)
                             for number, url in zip(*(c.to_pylist() for c in batch.columns))})
-            for at in range(0, len(asked), BLOCK_LINES):
-                found = [{"page_id": None if number == NO_ID else number}
-                         | read_record(_reader(archive).read_at(length, start))
-                         for place in asked[at:at + BLOCK_LINES]
-                         for _, number, archive, start, length in find_captures(index, tops, place)]
-                yield pa.RecordBatch.from_pylist(found, schema=schema)
+            found, held = [], 0
+            for place in asked:
+                for _, number, archive, start, length in find_captures(index, tops, place):
+                    record = read_record(_reader(archive).read_at(length, start))
+                    found.append({"page_id": None if number == NO_ID else number} | record)
+                    held += len(record["payload"] or b"") + RECORD_BYTES
+                    if held >= HELD_BYTES:
+                        yield pa.RecordBatch.from_pylist(found, schema=schema)
+                        found, held = [], 0
+            yield pa.RecordBatch.from_pylist(found, schema=schema)
 
     distinct = wanted.select("page_id", "url").distinct()
     # The names are small but the pages are not: a stated number keeps Spark from joining the tasks.
