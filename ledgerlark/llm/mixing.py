@@ -21,9 +21,11 @@ WEIGHTS = (3, 1, 2)
 #: Size of the mix against all documents, and the most often that a source may be repeated.
 TOTAL = 1.5
 MOST_EPOCHS = 2
-#: Documents that share one running sum. Ranges of keys are summed first, so that a source with
-#: a large part of all documents is sorted in many tasks.
+#: Documents that share one running sum, about. Ranges of keys are summed first, so that a source
+#: with a large part of all documents is sorted in many tasks.
 RANGE = 5000
+#: Quality weights are counted in steps of this size to find even ranges.
+WEIGHT_STEP = 0.05
 
 
 def quality_weight(text: Column) -> Column:
@@ -63,6 +65,16 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, total:
     return levels.select("source", "source_size", share.alias("target"))
 
 
+def expected_before(sort_key: Column, weight_counts: Column) -> Column:
+    """How many documents of a source may be expected to have smaller keys.
+
+    ``weight_counts`` lists how many documents (``n``) have each ``weight``: keys of one weight are
+    exponential with that rate. The number never falls as keys rise.
+    """
+    return F.aggregate(weight_counts, F.lit(0.0), lambda total, level: total
+                       + level["n"] * (1 - F.exp(-sort_key * level["weight"])))
+
+
 def mix_sources(docs: DataFrame, text: str = "text", source: str = "source",
                 key: str = "doc_id") -> DataFrame:
     """How often a mix to target weights holds each document.
@@ -76,26 +88,31 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source",
     three named columns are read.
     """
     body = F.col(text)
+    weight = quality_weight(body)
     size = F.coalesce(F.regexp_count(body, F.lit(WORD)), F.lit(0)).cast("long")
     bits = F.shiftrightunsigned(F.xxhash64(F.col(key), F.lit("mix")), 11)
     uniform = (bits + F.lit(0.5)) / F.lit(float(1 << 53))
     measured = stored(docs.sparkSession, docs.select(
         F.col(key).alias("doc_id"), F.xxhash64(body).alias("text_hash"),
         F.col(source).alias("source"), size.alias("size"),
-        (-F.ln(uniform) / quality_weight(body)).alias("sort_key")), "mix-sizes")
-
-    totals = measured.groupBy("source").agg(
-        F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("documents"))
-    ranges = F.ceil(F.col("documents") / RANGE)
-    targets = source_targets(totals).join(
-        totals.select(F.col("source").alias("counted"), ranges.alias("ranges")),
+        (F.round(weight / WEIGHT_STEP) * WEIGHT_STEP).alias("weight"),
+        (-F.ln(uniform) / weight).alias("sort_key")), "mix-sizes")
+
+    levels = measured.groupBy("source", "weight").agg(
+        F.sum("size").alias("size"), F.count(F.lit(1)).alias("n"))
+    # Sorted, so that every reading of the plan adds up in the same order.
+    totals = levels.groupBy("source").agg(
+        F.sum("size").alias("source_size"),
+        F.sort_array(F.collect_list(F.struct("weight", "n"))).alias("weight_counts"))
+    targets = source_targets(totals.select("source", "source_size")).join(
+        totals.select(F.col("source").alias("counted"), "weight_counts"),
         F.col("source").eqNullSafe(F.col("counted")))
-    targets = targets.select(F.col("source").alias("from_source"), "source_size", "target", "ranges")
+    targets = targets.select(F.col("source").alias("from_source"), "source_size", "target",
+                             "weight_counts")
 
-    # The distribution function of the exponential spreads the keys evenly over the ranges.
-    key_range = F.floor((1 - F.exp(-F.col("sort_key"))) * F.col("ranges"))
+    key_range = F.floor(expected_before(F.col("sort_key"), F.col("weight_counts")) / RANGE)
     placed = measured.join(targets, F.col("source").eqNullSafe(F.col("from_source"))).withColumn(
-        "key_range", key_range)
+        "key_range", key_range).drop("weight", "weight_counts")
     earlier = Window.partitionBy("in_source").orderBy("in_range").rowsBetween(
         Window.unboundedPreceding, -1)
     starts = placed.groupBy(F.col("source").alias("in_source"),

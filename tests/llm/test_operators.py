@@ -209,6 +209,17 @@ def test_mix_comes_near_its_targets_and_repeats(spark, monkeypatch):
     assert sorted(rows) == sorted(mixing.mix_sources(docs.repartition(5)).collect())
 
 
+def test_light_documents_spread_evenly_over_ranges(spark):
+    rng = np.random.default_rng(11)
+    weights = np.repeat([0.05, 1.0], [9000, 1000])
+    keys = spark.createDataFrame(pa.table({"key": rng.exponential(1 / weights)}))
+    counts = F.array(*[F.struct(F.lit(w).alias("weight"), F.lit(n).alias("n"))
+                       for w, n in ((0.05, 9000), (1.0, 1000))])
+    ranges = keys.groupBy(F.floor(mixing.expected_before(F.col("key"), counts) / 1000)).count()
+    sizes = [row["count"] for row in ranges.collect()]
+    assert len(sizes) == 10 and max(sizes) < 1150
+
+
 # -- language model -------------------------------------------------------------------------
 
 def test_base_scores_are_exact_and_the_model_prefers_known_text(spark, monkeypatch):
