@@ -391,7 +391,7 @@ def stream_low_stock_alerts(spark: SparkSession, tables_dir: str, as_of: Clock |
 # -- further monitoring ---------------------------------------------------------------------
 
 def stale_rate_pairs(spark: SparkSession, tables_dir: str, as_of: Clock | None = None) -> DataFrame:
-    """Pairs whose latest rate is more than a day old at the clock."""
+    """Pairs whose rate has not changed for more than a day at the clock."""
     return R.stale_rate_pairs(_t(spark, tables_dir, "exchange_rates"), clock(spark, as_of))
 
 

@@ -151,8 +151,8 @@ def stale_rate_pairs(rates: DataFrame, as_of: Clock, max_age_hours: int = 24) ->
     """
     latest = latest_observation(rates, PAIR, "fetched_at", "id").select(
         *PAIR, F.col("rate").alias("now"))
-    seen = rates.join(latest, PAIR).groupBy(*PAIR, "now", F.col("rate").eqNullSafe(F.col("now")).alias(
-        "same"), "fetched_at").agg(F.count(F.lit(1)).alias("rows"))
+    seen = rates.join(latest, PAIR).withColumn("same", F.col("rate").eqNullSafe(F.col("now")))
+    # Both totals hold one row per pair, so the history itself need not be shuffled by time.
     other = seen.filter(~F.col("same")).groupBy(*PAIR).agg(F.max("fetched_at").alias("other_at"))
     since = seen.filter("same").join(other, PAIR, "left").filter(
         F.col("other_at").isNull() | (F.col("fetched_at") >= F.col("other_at"))).groupBy(

@@ -79,9 +79,10 @@ def plan_replenishment(inventory: DataFrame, products: DataFrame, purchases: Dat
 def daily_revenue_in_thb(orders: DataFrame, rates: DataFrame) -> DataFrame:
     """Revenue by day in one currency, each order at the rate valid when it was placed.
 
-    Rates and orders of a currency and day form one ordered group, in which the last rate is carried
-    to the orders after it. Orders before the day's first rate take the last one of an earlier day,
-    from a summary of one row per currency and day.
+    Rates and orders of a currency and hour form one ordered group, in which the last rate is carried
+    to the orders after it. Orders before the hour's first rate take the last one of an earlier hour,
+    from a summary of one row per currency and hour. A currency with most of the orders is thereby
+    spread over as many groups as there are hours.
     """
     counted = counted_orders(orders).where("order_date is not null").select(
         "currency", F.col("order_date").alias("t"), "total_amount")
@@ -92,21 +93,22 @@ def daily_revenue_in_thb(orders: DataFrame, rates: DataFrame) -> DataFrame:
     quotes = rates.where(F.col("quote_currency") == HOME_CURRENCY).select(
         F.col("base_currency").alias("currency"), F.col("fetched_at").alias("t"), "rate", "id")
 
-    events = foreign.unionByName(quotes, allowMissingColumns=True).withColumn("day", day)
+    events = foreign.unionByName(quotes, allowMissingColumns=True).withColumn(
+        "hour", F.date_trunc("hour", "t"))
     # At one instant a rate comes before the orders, and of two rates the greater id comes last.
     order = [F.col("t"), F.col("id").isNull(), F.col("id")]
-    so_far = Window.partitionBy("currency", "day").orderBy(*order).rowsBetween(
+    so_far = Window.partitionBy("currency", "hour").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    priced = events.withColumn("today", F.last("rate", ignorenulls=True).over(so_far)).where("id is null")
+    priced = events.withColumn("recent", F.last("rate", ignorenulls=True).over(so_far)).where("id is null")
 
-    days = events.groupBy("currency", "day").agg(
+    hours = events.groupBy("currency", "hour").agg(
         F.max_by("rate", F.when(F.col("id").isNotNull(), F.struct("t", "id"))).alias("last"))
-    earlier = Window.partitionBy("currency").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    before = days.select(F.col("currency").alias("of"), F.col("day").alias("on"),
-                         F.last("last", ignorenulls=True).over(earlier).alias("before"))
-    worth = round_half_up(F.col("total_amount") * F.coalesce("today", "before"), 2, 20)
+    earlier = Window.partitionBy("currency").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    before = hours.select(F.col("currency").alias("of"), F.col("hour").alias("at"),
+                          F.last("last", ignorenulls=True).over(earlier).alias("before"))
+    worth = round_half_up(F.col("total_amount") * F.coalesce("recent", "before"), 2, 20)
     converted = priced.join(before, F.col("currency").eqNullSafe(F.col("of"))
-                            & (F.col("day") == F.col("on"))).select("day", worth.alias("worth"))
+                            & (F.col("hour") == F.col("at"))).select(day.alias("day"), worth.alias("worth"))
     return home.unionByName(converted).groupBy(F.col("day").alias("order_day")).agg(
         F.count(F.lit(1)).cast("int").alias("total_orders"),
         F.count(F.when(F.col("worth").isNull(), 1)).cast("int").alias("unconverted_orders"),
