@@ -49,6 +49,11 @@ def delete_expired(df: DataFrame, ts_col: str, cutoff: Column) -> DataFrame:
     return df.filter(ts.isNull() | (ts >= cutoff))
 
 
+def expired(df: DataFrame, ts_col: str, cutoff: Column) -> DataFrame:
+    """The rows that :func:`delete_expired` deletes; the filter reaches the files' statistics."""
+    return df.filter(F.col(ts_col) < cutoff)
+
+
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
            update_cols: Sequence[str], check_source_keys: bool = True) -> DataFrame:
     """``INSERT ... ON CONFLICT (keys) DO UPDATE SET update_cols``.

@@ -20,7 +20,7 @@ from ledgerlark.functions.clock import (Clock, days_before, instant,
 from ledgerlark.functions.money import round_half_up
 from ledgerlark.operators.ids import assign_ids, max_id
 from ledgerlark.operators.latest import latest_observation
-from ledgerlark.operators.mutations import (CHANGED, INSERTED, delete_expired,
+from ledgerlark.operators.mutations import (CHANGED, INSERTED, delete_expired, expired,
                                             update_where, upsert)
 from ledgerlark.operators.quality import apply_defaults
 from ledgerlark.operators.relational import (daily_rollup, stock_positions,
@@ -56,6 +56,8 @@ class Write:
     #: Boolean column of ``df`` whose true rows are counted and then dropped,
     #: or ``"*"`` to count every written row, or None.
     count: str | None = None
+    #: The stored rows that the write changes or removes; if there are none, nothing is written.
+    affected: DataFrame | None = None
 
 
 @dataclass
@@ -168,7 +170,8 @@ def mark_overdue(invoices: DataFrame, as_of: Clock) -> DataFrame:
 def mark_overdue_invoices(invoices: DataFrame, as_of: Clock) -> JobOutput:
     marked = mark_overdue(invoices, as_of)
     return JobOutput(OVERDUE_JOB, marked.drop(CHANGED),
-                     [Write("invoices", marked, "replace", CHANGED)], OVERDUE_MESSAGE)
+                     [Write("invoices", marked, "replace", CHANGED, due_invoices(invoices, as_of))],
+                     OVERDUE_MESSAGE)
 
 
 # -- low stock ------------------------------------------------------------------------
@@ -227,14 +230,17 @@ def cleanup(logs: DataFrame, rates: DataFrame, as_of: Clock, log_days: int = 7,
     """Trim the log to ``log_days`` and the rate history to ``rate_days``.
 
     Cutoffs are strict instants; a pair's last rate is not spared. The result
-    counts kept and deleted rows of both inputs, repeats included.
+    counts kept and deleted rows of both inputs, repeats included. A table
+    without expired rows is not written again.
     """
-    counts = retention_counts("cron_job_logs", logs, "run_at", days_before(as_of, log_days)) \
-        .unionByName(retention_counts("exchange_rates", rates, "fetched_at",
-                                      days_before(as_of, rate_days)))
+    log_cutoff, rate_cutoff = days_before(as_of, log_days), days_before(as_of, rate_days)
+    counts = retention_counts("cron_job_logs", logs, "run_at", log_cutoff) \
+        .unionByName(retention_counts("exchange_rates", rates, "fetched_at", rate_cutoff))
     return JobOutput(CLEANUP_JOB, counts, [
-        Write("cron_job_logs", trim_job_logs(logs, as_of, log_days), "replace"),
-        Write("exchange_rates", trim_rate_history(rates, as_of, rate_days), "replace"),
+        Write("cron_job_logs", trim_job_logs(logs, as_of, log_days), "replace",
+              affected=expired(logs, "run_at", log_cutoff)),
+        Write("exchange_rates", trim_rate_history(rates, as_of, rate_days), "replace",
+              affected=expired(rates, "fetched_at", rate_cutoff)),
     ], CLEANUP_MESSAGE)
 
 

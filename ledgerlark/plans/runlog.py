@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlark.functions.clock import Clock, to_instant
+from ledgerlark.functions.clock import Clock, days_before, to_instant
 from ledgerlark.operators.ids import max_id
+from ledgerlark.operators.mutations import expired
 from ledgerlark.plans import jobs as J
 from ledgerlark.plans import merges as M
 from ledgerlark.plans import settlement, trade
@@ -84,12 +85,15 @@ def write_outputs(store: TableStore, output: J.JobOutput) -> int | None:
     """Write every table of ``output`` and return the counted rows, if any.
 
     Replaced tables are staged first and published together once all of them
-    are written, so a failure part-way leaves every table as it was.
+    are written, so a failure part-way leaves every table as it was. A table of
+    which no row is affected keeps its files.
     """
     counted: int | None = None
     observations: list[Observation] = []
     staged: list[tuple[str, DataFrame]] = []
     for write in output.writes:
+        if write.affected is not None and write.affected.isEmpty():
+            continue
         df = write.df
         if write.count is not None:
             obs = Observation(f"count_{write.table}")
@@ -145,13 +149,7 @@ def _summary(as_of):
 
 
 def _overdue(as_of):
-    """The overdue job; when no invoice is due it writes no new version of the table."""
-    def build(store):
-        output = J.mark_overdue_invoices(store.read("invoices"), as_of)
-        if J.due_invoices(store.read("invoices"), as_of).isEmpty():
-            return J.JobOutput(output.job_name, output.result, [], output.message)
-        return output
-    return build
+    return lambda s: J.mark_overdue_invoices(s.read("invoices"), as_of)
 
 
 def _low_stock(as_of):
@@ -188,8 +186,8 @@ def run_cleanup(store: TableStore, as_of: Clock) -> LogEntry:
 
 
 def run_resolve_recovered_alerts(store: TableStore, as_of: Clock) -> LogEntry:
-    return run_job(store, lambda s: trade.resolve_recovered_alerts(
-        s.read("stock_alerts"), s.read("inventory"), s.read("products")), trade.RESOLVE_JOB, as_of)
+    return run_job(store, _unless_idle(lambda s: trade.resolve_recovered_alerts(
+        s.read("stock_alerts"), s.read("inventory"), s.read("products"))), trade.RESOLVE_JOB, as_of)
 
 
 def _unless_idle(build: Callable[[TableStore], J.JobOutput]) -> Callable[[TableStore], J.JobOutput]:
@@ -224,10 +222,11 @@ def run_archive_rate_history(store: TableStore) -> str:
     return store.replace(RATE_ARCHIVE.name, trade.keep_archived(archive, rates))
 
 
-def run_purge_run_details(store: TableStore, as_of: Clock) -> str:
-    """Trim the scheduler's run history; this job writes no log row."""
-    kept = J.purge_run_details(store.read("job_run_details"), as_of)
-    return store.replace("job_run_details", kept)
+def run_purge_run_details(store: TableStore, as_of: Clock, days: int = 7) -> None:
+    """Trim the scheduler's run history; this job writes no log row, and without expired runs nothing."""
+    runs = store.read("job_run_details")
+    if not expired(runs, "end_time", days_before(as_of, days)).isEmpty():
+        store.replace("job_run_details", J.purge_run_details(runs, as_of, days))
 
 
 def run_merge_order_changes(store: TableStore) -> str:

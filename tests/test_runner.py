@@ -90,6 +90,22 @@ def test_purge_keeps_unfinished_runs(spark, store):
         F.col("end_time").isNull()).count()
 
 
+def test_second_cleanup_at_one_clock_keeps_all_files(spark, store):
+    trimmed = ("cron_job_logs", "exchange_rates", "job_run_details")
+
+    def clean():
+        L.run_cleanup(store, AS_OF)
+        L.run_purge_run_details(store, AS_OF)
+        return {t: set(store.read(t).inputFiles()) for t in trimmed}
+
+    first, second = clean(), clean()
+    assert store.versions("exchange_rates") == [1] and store.versions("job_run_details") == [1]
+    assert second["exchange_rates"] == first["exchange_rates"]
+    assert second["job_run_details"] == first["job_run_details"]
+    # The log gets the second run's own row, in a new file.
+    assert second["cron_job_logs"] > first["cron_job_logs"]
+
+
 def test_replace_together_publishes_all_or_none(spark, store):
     good = store.read("cron_job_logs")
     bad = store.read("exchange_rates").withColumn("rate", F.raise_error(F.lit("boom")))
