@@ -147,18 +147,19 @@ class VectorGraph:
         return cls(held["vectors"], held["edges"], int(held["entry"]))
 
 
-def usable_vectors(vectors: DataFrame, key: str, vector: str) -> DataFrame:
+def usable_vectors(vectors: DataFrame, key: str, vector: str, length: int | None = None) -> DataFrame:
     """``id`` and ``vector`` (doubles) of the rows whose vector takes part.
 
     Null vectors, zero vectors, and those with a null or non-finite component do not, nor do
-    vectors that differ in length from most.
+    vectors of another ``length``; without one, that of most vectors counts.
     """
     numbers = vectors.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     fit = numbers.where("id is not null and vector is not null").where(
         finite & F.exists("vector", lambda x: x != 0))
-    usual = fit.agg(F.mode(F.size("vector"))).first()[0]
-    return fit.where(F.size("vector") == F.lit(usual or 0))
+    if length is None:
+        length = fit.agg(F.mode(F.size("vector"))).first()[0] or 0
+    return fit.where(F.size("vector") == length)
 
 
 def build_graphs(fit: DataFrame, most: int) -> DataFrame:
@@ -236,11 +237,13 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, most: int = 20, key:
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product in double
     precision; ties go to the smaller id. With fewer candidates, all are returned. Rows named by
     :func:`usable_vectors` take no part on either side; rows that repeat an id and vector count
-    once. Without usable rows the result is empty. Queries meet the shards in blocks.
+    once. Queries have the length of most ``vectors``. Without usable rows the result is empty.
+    Queries meet the shards in blocks.
     """
     fit = usable_vectors(vectors, key, vector)
     graphs = build_graphs(fit, most)
-    asked = _pack_queries(usable_vectors(queries, key, vector).dropDuplicates(["id"]))
+    one = fit.select(F.size("vector")).first()
+    asked = _pack_queries(usable_vectors(queries, key, vector, one[0] if one else 0).dropDuplicates(["id"]))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -320,6 +320,14 @@ def test_neighbours_reach_nine_tenths_of_brute_force(spark, monkeypatch):
     assert vector_graph.nearest_vectors(frame.limit(0), asked).count() == 0
 
 
+def test_queries_of_another_length_than_the_table_take_no_part(spark):
+    vectors = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(1, 6)],
+                                    "vec_id long, embedding array<double>")
+    asked = spark.createDataFrame([(7, [1.0]), (8, [2.0]), (9, [1.0, 0.0])], vectors.schema)
+    found = vector_graph.nearest_vectors(vectors, asked, most=2).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(9, 1, 5, 5.0), (9, 2, 4, 4.0)]
+
+
 # -- archives -------------------------------------------------------------------------------
 
 def test_pages_come_back_from_their_archives(spark, monkeypatch):
