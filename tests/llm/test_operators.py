@@ -81,6 +81,66 @@ def test_trigram_model_is_a_distribution():
         assert total == pytest.approx(1, abs=1e-6)
 
 
+def test_trigrams_count_every_occurrence_in_each_language(spark):
+    docs = documents(spark, ["abababa", "aba", "ab", None]).unionByName(
+        documents(spark, ["abab"], lang="fr")).unionByName(documents(spark, ["aba"], lang=None))
+    got = {(r.language, r.code.to_bytes(3, "big")): r.n for r in quality.trigram_counts(docs).collect()}
+    assert got == {("en", b"aba"): 4, ("en", b"bab"): 2, ("fr", b"aba"): 1, ("fr", b"bab"): 1,
+                   (None, b"aba"): 1}
+
+
+def plain_perplexities(texts):
+    """Log perplexity per word of each text by modified Kneser-Ney trigrams, in plain Python."""
+    grams = [[t.encode()[i:i + 3] for i in range(len(t.encode()) - 2)] for t in texts]
+    counts = {3: Counter(g for found in grams for g in found)}
+    counts[2] = Counter(g[1:] for g in counts[3])
+    counts[1] = Counter(g[1:] for g in counts[2])
+    discounts = {}
+    for size in (2, 3):
+        n = [max(sum(c == k for c in counts[size].values()), 1) for k in (1, 2, 3, 4)]
+        ratio = n[0] / (n[0] + 2 * n[1])
+        discounts[size] = [min(max(k - (k + 1) * ratio * n[k] / n[k - 1], 0.1), k - 0.1)
+                           for k in (1, 2, 3)]
+
+    def probability(gram):
+        size = len(gram)
+        if size == 1:
+            return (counts[1][gram] + 1 / 256) / (counts[1].total() + 1)
+        beside = [c for g, c in counts[size].items() if g[:-1] == gram[:-1]]
+        spare = sum(discounts[size][min(c, 3) - 1] for c in beside)
+        own = counts[size][gram] - discounts[size][min(counts[size][gram], 3) - 1]
+        return (own + spare * probability(gram[1:])) / sum(beside)
+
+    known = {g: math.log(probability(g)) for g in counts[3]}
+    return [-sum(known[g] for g in found) / len(WORD.findall(t)) for t, found in zip(texts, grams)]
+
+
+def test_perplexity_by_brute_force(spark):
+    rng = random.Random(9)
+    texts = {lang: [" ".join("".join(rng.choices(letters, k=rng.randint(1, 6))) for _ in range(12))
+                    for _ in range(8)] for lang, letters in (("en", "abcd"), ("fr", "bcdé"), (None, "xyz"))}
+    for lang, found in texts.items():
+        found.append(found[0] + " " + found[0])
+    docs = [documents(spark, found, lang=lang) for lang, found in texts.items()]
+    docs = docs[0].unionByName(docs[1]).unionByName(docs[2])
+    got = {(r.lang, r.text): r.log_perplexity for r in quality.judge_quality(docs).collect()}
+    for lang, found in texts.items():
+        for text, expected in zip(found, plain_perplexities(found)):
+            assert got[lang, text] == pytest.approx(expected)
+
+
+def test_text_in_another_language_is_rejected(spark):
+    rng = random.Random(10)
+    # Made-up languages of the same letters: the syllables of one are those of the other reversed.
+    syllables = {"en": ["lo", "ra", "mi", "ten", "sa"], "fr": ["ol", "ar", "im", "net", "as"]}
+    texts = {lang: [" ".join("".join(rng.choices(parts, k=3)) for _ in range(120)) for _ in range(61)]
+             for lang, parts in syllables.items()}
+    docs = documents(spark, texts["en"][:60] + texts["fr"][60:]).unionByName(
+        documents(spark, texts["fr"][:60], lang="fr"))
+    rejected = [(r.lang, r.doc_id) for r in quality.judge_quality(docs).collect() if not r.kept]
+    assert rejected == [("en", 61)]
+
+
 def test_unusual_text_is_rejected_and_prose_kept(spark):
     rng = random.Random(5)
     prose = ["".join(rng.choices(["lo", "ra", "mi", "ten", "sa"], k=3)) for _ in range(300)]
