@@ -286,7 +286,7 @@ def nightly_refresh(spark: SparkSession, tables_dir: str, as_of: Clock | None =
     """Apply both change feeds, run the five jobs and purge old runs; what changed per table."""
     store = store or _store(spark, tables_dir, "refresh")
     now = clock(spark, as_of)
-    before = store.tables(*REFRESHED)
+    before = store.snapshot(*REFRESHED)
     L.run_merge_order_changes(store)
     L.run_merge_stock_changes(store)
     L.run_tick(store, now, parallel=True)

@@ -79,6 +79,20 @@ class TableStore:
     def tables(self, *names: str) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in names}
 
+    def snapshot(self, *names: str) -> dict[str, DataFrame]:
+        """The tables as they are now, to be compared with their later states.
+
+        They are read by their present files: within one query Spark takes two reads of a folder
+        for the same rows, even if files were added between them.
+        """
+        found = self.tables(*names)
+        to_uri = self.spark.sparkContext._jvm.java.net.URI
+        for name, df in found.items():
+            files = [self._Path(to_uri(file)).toString() for file in df.inputFiles()]
+            if files:
+                found[name] = self.spark.read.schema(spec_for(name).schema).parquet(*files)
+        return found
+
     # -- writes -----------------------------------------------------------
     @staticmethod
     def _write(df: DataFrame, spec, path: str, mode: str, mark: bool = True) -> None:
